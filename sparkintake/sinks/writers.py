@@ -85,6 +85,16 @@ def overwrite_table(df: DataFrame, table: str) -> None:
     aligned.write.option("partitionOverwriteMode", "static").insertInto(table, overwrite=True)
 
 
+REPLACE_PARTITIONS = "replace_partitions"
+
+
+def replace_partitions(df: DataFrame, table: str) -> None:
+    """Overwrite only the partitions that ``df`` has rows for; others stay."""
+    spark = df.sparkSession
+    aligned = align_to_table(df, spark.table(table).schema)
+    aligned.write.option("partitionOverwriteMode", "dynamic").insertInto(table, overwrite=True)
+
+
 def save_table(
     df: DataFrame,
     table: str,
@@ -95,14 +105,17 @@ def save_table(
 ) -> None:
     """Write to a catalog table, creating it on first use.
 
-    An existing table is appended to or fully overwritten (``mode``); a new
-    one is created with ``df``'s schema, partitioning and format, at ``path``
-    when given.
+    An existing table is appended to, fully overwritten (``overwrite``), or
+    has only the partitions present in ``df`` replaced
+    (``replace_partitions``); a new one is created with ``df``'s schema,
+    partitioning and format, at ``path`` when given.
     """
     spark = df.sparkSession
     if table_exists(spark, table):
         if mode == "overwrite":
             overwrite_table(df, table)
+        elif mode == REPLACE_PARTITIONS:
+            replace_partitions(df, table)
         else:
             append_table(df, table)
         return

@@ -16,9 +16,11 @@ from __future__ import annotations
 import gzip
 import io
 import re
+import sys
 import zipfile
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,6 +28,10 @@ from sparkintake.functions.text import full_match
 
 RECORDS_SCHEMA = "file_path string, pos bigint, value string"
 
+# Ship this module's batch functions with each task, so executors need not
+# have the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 
 def read_binary_files(spark: SparkSession, path: str, glob: str | None = None) -> DataFrame:
     """List and load files as ``(path, modificationTime, length, content)`` rows."""
