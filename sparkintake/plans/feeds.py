@@ -147,3 +147,27 @@ def target_columns(spec: FeedSpec) -> list[str]:
 def raw_columns(spec: FeedSpec) -> list[Column]:
     """The data columns' normalised text, by position (NULL where missing)."""
     return [F.get(F.col("raw_fields"), i).alias(c.flat_name) for i, c in enumerate(spec.data_columns)]
+
+
+def prepare_nested(flat: DataFrame, spec: FeedSpec, corrupt_col: str = "corrupt_record") -> DataFrame:
+    """Flagged frame of flattened documents (text leaves) matched to the target ignoring case.
+
+    A target column takes the flattened column of the same name, or of its
+    source name; absent keys give NULL.  A document that did not parse fails
+    ``corrupt_record``.
+    """
+    by_lower = {c.lower(): c for c in flat.columns}
+
+    def source_of(c):
+        for candidate in (c.flat_name, (c.source_name or "").replace(".", "_")):
+            if candidate and candidate.lower() in by_lower:
+                return F.col(f"`{by_lower[candidate.lower()]}`").cast("string")
+        return F.lit(None).cast("string")
+
+    recs = flat.withColumnRenamed("file_path", "source_file")
+    raws = [source_of(c) for c in spec.data_columns]
+    recs = recs.withColumn("raw_fields", F.array(*raws))
+    columns = [TypedColumn(c.flat_name, F.get(F.col("raw_fields"), i), c.dtype, c.format) for i, c in enumerate(spec.data_columns)]
+    checks = [Check(corrupt_col, F.col(corrupt_col).isNotNull())] if corrupt_col in flat.columns else []
+    keep = KEEP + ([corrupt_col] if corrupt_col in flat.columns else [])
+    return flag(recs, columns, checks, validating=spec.validating, keep=keep)

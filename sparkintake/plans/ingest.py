@@ -27,6 +27,11 @@ from sparkintake.sinks.writers import save_table, table_location, write_files, w
 from sparkintake.spec import FeedSpec
 
 
+# Position of the record in its source file, kept on written rows so that a
+# row can be traced back to (source_file, record_pos).
+RECORD_POS = "record_pos"
+
+
 @dataclass
 class Target:
     """Where a load writes: a catalog ``table``, or files under ``uri``/``key``."""
@@ -78,7 +83,8 @@ def protect(
     if encrypting:
         out = out.withColumns({c: encrypt(F.col(f"`{c}`"), key) for c in spec.encrypt_columns})
     keep = columns + ([spec.hash_column] if spec.hash_column else [])
-    return out.select(*[F.col(f"`{c}`") for c in keep])
+    lineage = [F.col("pos").alias(RECORD_POS)] if "pos" in out.columns else []
+    return out.select(*[F.col(f"`{c}`") for c in keep], *lineage)
 
 
 def reject_frame(rejected: DataFrame, raw_columns: list[Column], key: str | None, spec: FeedSpec) -> DataFrame:

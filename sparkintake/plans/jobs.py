@@ -31,7 +31,7 @@ from sparkintake.operators.validate import FAILED, error_pct, quality_counts as
 from sparkintake.plans.feeds import prepare_delimited, prepare_fixed_width, raw_columns, strip_records
 from sparkintake.plans.landing import Landing
 from sparkintake.functions.text import parse_layout
-from sparkintake.sources.blobs import select_blobs, text_records
+from sparkintake.sources.blobs import gzip_lines, select_blobs, text_records, zip_lines
 
 TXN = "txn"
 LEDGER = "ledger"
@@ -318,3 +318,162 @@ def latest_deliveries(spark: SparkSession, landing_dir: str) -> DataFrame:
         "member_id",
     )
     return ledger.unionByName(snaps)
+
+
+# --- whole-file sources -------------------------------------------------------------
+
+
+def read_policy_records(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Policy files split into records on the literal record delimiter, empty records dropped."""
+    landing = Landing(spark, landing_dir)
+    spec = landing.feed(POLICIES)
+    blobs = select_blobs(landing.source(spec), spec.file_pattern)
+    recs = text_records(blobs, spec.record_delimiter, spec.encoding)
+    return recs.select("file_path", F.col("pos").alias("record_no"), "value")
+
+
+def read_policy_latin1(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Policy records decoded as ISO-8859-1 and split into positional fields, padded to the column count."""
+    landing = Landing(spark, landing_dir)
+    n = len(landing.feed(POLICIES).data_columns)
+    recs = policy_records(landing)
+    padded = F.when(
+        F.size("fields") < n, F.concat("fields", F.array_repeat(F.lit(None).cast("string"), n - F.size("fields")))
+    ).otherwise(F.col("fields"))
+    return recs.select("file_path", F.col("pos").alias("record_no"), "field_count", padded.alias("fields"))
+
+
+def _compressed_blobs(landing: Landing) -> DataFrame:
+    spec = landing.feed("txn_compressed")
+    return select_blobs(landing.source(spec), spec.file_pattern)
+
+
+def read_gzip_txn(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Lines of gzip-compressed txn deliveries, empty lines dropped."""
+    blobs = _compressed_blobs(Landing(spark, landing_dir)).where(F.col("path").endswith(".gz"))
+    return gzip_lines(blobs).select("file_path", F.col("pos").alias("line_no"), "value")
+
+
+def read_zip_txn(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Lines of the first entry of each zipped txn delivery, empty lines dropped."""
+    blobs = _compressed_blobs(Landing(spark, landing_dir)).where(F.col("path").endswith(".zip"))
+    return zip_lines(blobs).select("file_path", "entry_name", F.col("pos").alias("line_no"), "value")
+
+
+# --- CSV from records ----------------------------------------------------------------
+
+
+def parse_csv_positional(records: DataFrame, columns: list[str], options: dict | None = None) -> DataFrame:
+    """CSV records bound by position to all-string ``columns`` (``from_csv``, standard quoting).
+
+    A short record leaves trailing columns NULL, extra fields are ignored
+    and an empty field is NULL.
+    """
+    schema = ", ".join(f"`{c}` STRING" for c in columns)
+    opts = {"sep": ",", "quote": '"', "mode": "PERMISSIVE"}
+    opts.update(options or {})
+    parsed = records.select("file_path", "pos", F.from_csv(F.col("value"), schema, opts).alias("_c"))
+    return parsed.select("file_path", "pos", *[F.col("_c").getField(c).alias(c) for c in columns])
+
+
+def parse_csv_with_header(records: DataFrame, columns: list[str], options: dict | None = None, width: int | None = None) -> DataFrame:
+    """CSV records named by their file's first record (the header), output in ``columns`` order.
+
+    Header names match ignoring case, so field order may differ per file; a
+    column the header lacks, or a short record, gives NULL.  The header is
+    found per file as in header stripping and joined back as one small row
+    per file.
+    """
+    recs = drop_empty(records.select("file_path", "pos", "value"))
+    n = width or 2 * len(columns)
+    positional = [f"_f{i}" for i in range(n)]
+    schema = ", ".join(f"{c} STRING" for c in positional)
+    opts = {"sep": ",", "quote": '"', "mode": "PERMISSIVE"}
+    opts.update(options or {})
+
+    def as_array(text):
+        parsed = F.from_csv(text, schema, opts)
+        return F.array(*[parsed.getField(c) for c in positional])
+
+    edges = file_edges(recs, header=1, with_header_text=True)
+    edges = edges.select(
+        "file_path", "head_cut", F.transform(as_array(F.get("header_lines", 0)), lambda x: F.lower(F.trim(x))).alias("_names")
+    )
+    data = apply_edges(recs, edges).select("file_path", "pos", "_names", as_array(F.col("value")).alias("_values"))
+    out = []
+    for name in columns:
+        idx = F.array_position("_names", name.lower()).cast("int")
+        out.append(F.when(idx > 0, F.element_at("_values", idx)).alias(name))
+    return data.select("file_path", "pos", *out)
+
+
+def read_multi_csv_positional(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Multi-layout records (header included) parsed as CSV into six positional text columns."""
+    landing = Landing(spark, landing_dir)
+    n = len(landing.feed(MULTI).data_columns)
+    recs = drop_empty(_records(landing, MULTI))
+    return parse_csv_positional(recs, [f"c{i}" for i in range(1, n + 1)])
+
+
+def read_multi_csv_header(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Multi-layout records parsed as CSV, columns named by each file's header."""
+    landing = Landing(spark, landing_dir)
+    names = [c.flat_name for c in landing.feed(MULTI).data_columns]
+    return parse_csv_with_header(_records(landing, MULTI), names)
+
+
+# --- protection and reports ------------------------------------------------------------
+
+
+def curated_row_hash(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Row hash of the existing txn target's eight business columns."""
+    from sparkintake.operators.conform import add_row_hash
+
+    landing = Landing(spark, landing_dir)
+    business = [c.flat_name for c in landing.feed(TXN).data_columns]
+    return add_row_hash(landing.table("curated_txns"), business).select("txn_ref", "source_file", "row_hash")
+
+
+VALIDATED = ("txn", "ledger", "policies", "members_json")
+
+
+def quality_report(spark: SparkSession, landing_dir: str, datasets: tuple[str, ...] = VALIDATED) -> DataFrame:
+    """Per dataset: files, records, accepted, rejected, files over threshold and the worst percentage."""
+    from sparkintake.plans.documents import member_json_records
+    from sparkintake.plans.feeds import prepare_nested
+    from sparkintake.plans.loads import flagged_frame
+    from sparkintake.operators.nested import flatten_nested
+    from sparkintake.sources.structured import parse_json_records
+
+    landing = Landing(spark, landing_dir)
+    parts = []
+    for name in datasets:
+        spec = landing.feed(name)
+        if spec.reader_format == "json":
+            flat = flatten_nested(parse_json_records(member_json_records(landing, name), as_text=True), "_")
+            flagged = prepare_nested(flat, spec)
+        else:
+            flagged = flagged_frame(landing, spec)
+        counts = file_quality_counts(flagged)
+        parts.append(
+            counts.agg(
+                F.count(F.lit(1)).alias("files"),
+                F.sum("total").alias("records"),
+                F.sum("valid").alias("accepted"),
+                F.sum("invalid").alias("rejected"),
+                F.count_if(F.col("error_pct") > F.lit(spec.error_threshold_pct)).alias("failing_files"),
+                F.max("error_pct").alias("worst_pct"),
+            ).select(F.lit(name).alias("dataset"), "*")
+        )
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out.select(
+        "dataset",
+        F.col("files").cast("bigint"),
+        F.coalesce("records", F.lit(0)).cast("bigint").alias("records"),
+        F.coalesce("accepted", F.lit(0)).cast("bigint").alias("accepted"),
+        F.coalesce("rejected", F.lit(0)).cast("bigint").alias("rejected"),
+        F.col("failing_files").cast("bigint"),
+        F.coalesce("worst_pct", F.lit(0)).cast("int").alias("worst_pct"),
+    )

@@ -47,8 +47,14 @@ def select_blobs(blobs: DataFrame, pattern: str) -> DataFrame:
 
 
 def decode_text(content, encoding: str | None):
-    """Decode binary content; ISO-8859-1 maps every byte to one character."""
-    return F.decode(content, encoding or "UTF-8")
+    """Decode binary content; ISO-8859-1 maps every byte to one character.
+
+    UTF-8 is read leniently (an invalid byte sequence does not fail the
+    file); other charsets go through ``decode``.
+    """
+    if (encoding or "UTF-8").replace("-", "").upper() == "UTF8":
+        return content.cast("string")
+    return F.decode(content, encoding)
 
 
 def text_records(blobs: DataFrame, delimiter: str, encoding: str | None = "UTF-8", number_from: int = 1) -> DataFrame:
