@@ -6,6 +6,7 @@ All writes keep the input's parallelism; nothing is coalesced to one task.
 from __future__ import annotations
 
 import re
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -74,15 +75,28 @@ def append_table(df: DataFrame, table: str) -> None:
     aligned.write.insertInto(table, overwrite=False)
 
 
+@contextmanager
+def _overwrite_mode(spark: SparkSession, mode: str):
+    """Partition overwrite mode for one insert; the session's setting is restored after."""
+    key = "spark.sql.sources.partitionOverwriteMode"
+    previous = spark.conf.get(key, "static")
+    spark.conf.set(key, mode)
+    try:
+        yield
+    finally:
+        spark.conf.set(key, previous)
+
+
 def overwrite_table(df: DataFrame, table: str) -> None:
     """Replace all contents of a catalog table: every old partition goes.
 
-    Static partition overwrite is requested on the write itself, so the
-    session's dynamic-overwrite setting cannot keep old partitions alive.
+    The insert runs in static partition-overwrite mode, whatever the
+    session's setting, so no old partition survives.
     """
     spark = df.sparkSession
     aligned = align_to_table(df, spark.table(table).schema)
-    aligned.write.option("partitionOverwriteMode", "static").insertInto(table, overwrite=True)
+    with _overwrite_mode(spark, "static"):
+        aligned.write.insertInto(table, overwrite=True)
 
 
 REPLACE_PARTITIONS = "replace_partitions"
@@ -92,7 +106,8 @@ def replace_partitions(df: DataFrame, table: str) -> None:
     """Overwrite only the partitions that ``df`` has rows for; others stay."""
     spark = df.sparkSession
     aligned = align_to_table(df, spark.table(table).schema)
-    aligned.write.option("partitionOverwriteMode", "dynamic").insertInto(table, overwrite=True)
+    with _overwrite_mode(spark, "dynamic"):
+        aligned.write.insertInto(table, overwrite=True)
 
 
 def save_table(

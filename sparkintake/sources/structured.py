@@ -74,13 +74,26 @@ def merge_types(types: list[T.DataType]) -> T.DataType:
     return T.StringType()
 
 
+def positional_type(dtype: T.DataType) -> T.DataType:
+    """The same type with struct fields renamed ``_0, _1, ...`` at every level.
+
+    Casting to it is positional, which makes fields whose names differ only
+    in case addressable without ambiguity.
+    """
+    if isinstance(dtype, T.StructType):
+        return T.StructType([T.StructField(f"_{i}", positional_type(f.dataType)) for i, f in enumerate(dtype.fields)])
+    if isinstance(dtype, T.ArrayType):
+        return T.ArrayType(positional_type(dtype.elementType))
+    return dtype
+
+
 def conform(value: Column, src: T.DataType, dst: T.DataType) -> Column:
-    """Rebuild ``value`` of type ``src`` as ``dst`` (lower-cased, merged names)."""
+    """Rebuild ``value`` (of ``positional_type(src)``) as ``dst`` (lower-cased, merged names)."""
     if isinstance(dst, T.StructType) and isinstance(src, T.StructType):
         fields = []
         for f in dst.fields:
-            variants = [s for s in src.fields if s.name.lower() == f.name]
-            parts = [conform(value.getField(s.name), s.dataType, f.dataType) for s in variants]
+            variants = [(i, s) for i, s in enumerate(src.fields) if s.name.lower() == f.name]
+            parts = [conform(value.getField(f"_{i}"), s.dataType, f.dataType) for i, s in variants]
             if not parts:
                 expr = F.lit(None).cast(f.dataType)
             elif len(parts) == 1:
@@ -100,7 +113,7 @@ def lower_case_columns(df: DataFrame, struct_col: str, keep: list[str]) -> DataF
     """Expand ``struct_col`` into lower-cased, case-merged top-level columns."""
     src = df.schema[struct_col].dataType
     dst = merge_types([src])
-    merged = conform(F.col(struct_col), src, dst)
+    merged = conform(F.col(struct_col).cast(positional_type(src)), src, dst)
     return df.select(*keep, merged.alias("_m")).select(*keep, "_m.*")
 
 
