@@ -22,6 +22,7 @@ from sparkintake.functions.text import (
     cleanse,
     first_match,
     full_match,
+    normalize_field,
     normalize_fields,
     slice_layout,
     split_keep_empty,
@@ -156,21 +157,37 @@ def cleanse_records(records: DataFrame, cleanse_regex: str | None) -> DataFrame:
     return records.withColumn("value", cleanse(F.col("value"), cleanse_regex))
 
 
-def split_delimited(records: DataFrame, delimiter_regex: str) -> DataFrame:
-    """Add ``field_count`` and normalised ``fields`` split on a regex.
+SPLIT = "split_fields"
+
+
+def split_fields(records: DataFrame, delimiter_regex: str) -> DataFrame:
+    """Add ``field_count`` and the raw ``split_fields`` (not yet normalised).
 
     Quotes do not protect delimiters; empty and trailing empty fields are
-    kept.
+    kept.  Consumers normalise only the fields they bind
+    (:func:`field_at`), which keeps the work in generated code.
     """
     raw = split_keep_empty(F.col("value"), delimiter_regex)
-    return records.withColumn("_split", raw).select(
-        *[c for c in records.columns],
-        F.size("_split").cast("int").alias("field_count"),
-        normalize_fields(F.col("_split")).alias("fields"),
-    )
+    return records.withColumn(SPLIT, raw).withColumn("field_count", F.size(SPLIT).cast("int"))
+
+
+def field_at(i: int) -> Column:
+    """The normalised field ``i`` (0-based) of ``split_fields``; NULL when missing."""
+    return normalize_field(F.get(F.col(SPLIT), i))
+
+
+def normalized_split() -> Column:
+    """All fields of ``split_fields``, normalised (an array operation; use on few rows)."""
+    return normalize_fields(F.col(SPLIT))
+
+
+def split_delimited(records: DataFrame, delimiter_regex: str) -> DataFrame:
+    """Add ``field_count`` and normalised ``fields`` split on a regex."""
+    out = split_fields(records, delimiter_regex)
+    return out.withColumn("fields", normalized_split()).drop(SPLIT)
 
 
 def slice_fixed_width(records: DataFrame, layout: list[tuple[int, int]]) -> DataFrame:
     """Add ``fields``: normalised 1-based ``(start, length)`` slices."""
     slices = slice_layout(F.col("value"), layout)
-    return records.withColumn("fields", normalize_fields(F.array(*slices)))
+    return records.withColumn("fields", F.array(*[normalize_field(s) for s in slices]))

@@ -60,10 +60,8 @@ def flag(
         *[c.raw.alias(f"__raw_{i}") for i, c in enumerate(columns)],
         *[chk.fails.alias(f"__chk_{i}") for i, chk in enumerate(checks)],
     )
-    typed = [
-        convert(F.col(f"__raw_{i}"), c.dtype, c.pattern).alias(c.name) for i, c in enumerate(columns)
-    ]
-    out = staged.select(
+    typed = [convert(F.col(f"__raw_{i}"), c.dtype, c.pattern).alias(c.name) for i, c in enumerate(columns)]
+    converted = staged.select(
         *[F.col(f"`{k}`") for k in keep],
         *[F.col(f"__raw_{i}") for i in range(len(columns))],
         *[F.col(f"__chk_{i}") for i in range(len(checks))],
@@ -76,11 +74,15 @@ def flag(
             for i, c in enumerate(columns)
             if c.validate
         ]
-        fails = F.filter(F.array(*reasons), lambda x: x.isNotNull()) if reasons else F.array().cast("array<string>")
+        fails = F.array_compact(F.array(*reasons)) if reasons else F.array().cast("array<string>")
     else:
         fails = F.array().cast("array<string>")
-    out = out.withColumn(FAILED, fails)
-    return out.drop(*[f"__raw_{i}" for i in range(len(columns))], *[f"__chk_{i}" for i in range(len(checks))])
+    out_cols = [k for k in keep] + [c.name for c in columns]
+    # The typed values and their failures leave through a one-row generator.
+    # A filter on them (valid or rejected rows) then stays above it instead of
+    # being pushed down and re-deriving every conversion once per reference.
+    row = F.struct(*[F.col(f"`{c}`") for c in out_cols], fails.alias(FAILED))
+    return converted.select(F.inline(F.array(row)))
 
 
 def is_valid() -> Column:

@@ -17,20 +17,35 @@ from pyspark.sql import types as T
 
 from sparkintake.functions.text import parse_layout
 from sparkintake.operators.records import (
+    SPLIT,
     apply_edges,
     cleanse_records,
     drop_empty,
+    field_at,
     file_edges,
     match_files,
+    normalized_split,
     select_record_type,
     slice_fixed_width,
-    split_delimited,
+    split_fields,
 )
 from sparkintake.operators.tags import header_values
 from sparkintake.operators.validate import FIELD_COUNT, RECORD_LENGTH, Check, TypedColumn, flag
 from sparkintake.spec import ROLE_AUDIT, ROLE_HEADER, ROLE_TAG, FeedSpec
 
-KEEP = ["source_file", "pos", "raw_fields"]
+RAW = "raw_fields"
+KEEP = ["source_file", "pos", RAW]
+
+
+def raw_fields(flagged: DataFrame) -> Column:
+    """The normalised text fields of each record, in field order.
+
+    Delimited feeds keep the raw split and normalise it here, so the array
+    work is done only for the rows a caller selects (typically rejects).
+    """
+    if SPLIT in flagged.columns:
+        return normalized_split()
+    return F.col(RAW)
 
 
 def strip_records(records: DataFrame, spec: FeedSpec) -> DataFrame:
@@ -105,14 +120,14 @@ def prepare_delimited(records: DataFrame, spec: FeedSpec, audit_values: dict | N
     recs = strip_records(records, spec)
     recs = select_record_type(recs, spec.record_format)
     recs = cleanse_records(recs, spec.cleanse_regex)
-    recs = split_delimited(recs, spec.field_delimiter or ",")
+    recs = split_fields(recs, spec.field_delimiter or ",")
     n = len(spec.data_columns)
-    recs = recs.withColumnRenamed("file_path", "source_file").withColumnRenamed("fields", "raw_fields")
+    recs = recs.withColumnRenamed("file_path", "source_file")
     recs = recs.withColumn("file_path", F.col("source_file"))
-    columns = _typed(spec, lambda i, c: F.get(F.col("raw_fields"), i))
+    columns = _typed(spec, lambda i, c: field_at(i))
     columns += _tag_columns(spec) + _header_columns(spec)
     checks = [Check(FIELD_COUNT, F.col("field_count") != n)]
-    flagged = flag(recs, columns, checks, validating=spec.validating, keep=KEEP + ["field_count"])
+    flagged = flag(recs, columns, checks, validating=spec.validating, keep=["source_file", "pos", SPLIT, "field_count"])
     return flagged.select("*", *_audit_columns(spec, audit_values))
 
 
@@ -127,7 +142,7 @@ def prepare_fixed_width(records: DataFrame, spec: FeedSpec, audit_values: dict |
     recs = select_record_type(recs, spec.record_format)
     recs = cleanse_records(recs, spec.cleanse_regex)
     recs = slice_fixed_width(recs, layout)
-    recs = recs.withColumnRenamed("file_path", "source_file").withColumnRenamed("fields", "raw_fields")
+    recs = recs.withColumnRenamed("file_path", "source_file").withColumnRenamed("fields", RAW)
     recs = recs.withColumn("file_path", F.col("source_file")).withColumn("record_length", F.length("value"))
     columns = _typed(spec, lambda i, c: F.get(F.col("raw_fields"), i))
     columns += _tag_columns(spec) + _header_columns(spec)
@@ -146,7 +161,9 @@ def target_columns(spec: FeedSpec) -> list[str]:
 
 def raw_columns(spec: FeedSpec) -> list[Column]:
     """The data columns' normalised text, by position (NULL where missing)."""
-    return [F.get(F.col("raw_fields"), i).alias(c.flat_name) for i, c in enumerate(spec.data_columns)]
+    if spec.reader_format == "fixedwidth":
+        return [F.get(F.col(RAW), i).alias(c.flat_name) for i, c in enumerate(spec.data_columns)]
+    return [field_at(i).alias(c.flat_name) for i, c in enumerate(spec.data_columns)]
 
 
 def prepare_nested(flat: DataFrame, spec: FeedSpec, corrupt_col: str = "corrupt_record") -> DataFrame:
@@ -166,8 +183,8 @@ def prepare_nested(flat: DataFrame, spec: FeedSpec, corrupt_col: str = "corrupt_
 
     recs = flat.withColumnRenamed("file_path", "source_file")
     raws = [source_of(c) for c in spec.data_columns]
-    recs = recs.withColumn("raw_fields", F.array(*raws))
-    columns = [TypedColumn(c.flat_name, F.get(F.col("raw_fields"), i), c.dtype, c.format) for i, c in enumerate(spec.data_columns)]
+    recs = recs.withColumn(RAW, F.array(*raws))
+    columns = [TypedColumn(c.flat_name, F.get(F.col(RAW), i), c.dtype, c.format) for i, c in enumerate(spec.data_columns)]
     checks = [Check(corrupt_col, F.col(corrupt_col).isNotNull())] if corrupt_col in flat.columns else []
     keep = KEEP + ([corrupt_col] if corrupt_col in flat.columns else [])
     return flag(recs, columns, checks, validating=spec.validating, keep=keep)

@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from sparkintake.functions.datetimes import parse_date
-from sparkintake.functions.text import normalize_fields, split_keep_empty
 from sparkintake.functions.types import convert, failed
 from sparkintake.operators.records import (
     apply_edges,
@@ -22,13 +21,15 @@ from sparkintake.operators.records import (
     file_edges,
     match_files,
     select_record_type,
+    field_at,
     slice_fixed_width,
     split_delimited,
+    split_fields,
     strip_header_footer,
 )
 from sparkintake.operators.tags import header_values
-from sparkintake.operators.validate import FAILED, error_pct, quality_counts as file_quality_counts, threshold_breaches
-from sparkintake.plans.feeds import prepare_delimited, prepare_fixed_width, raw_columns, strip_records
+from sparkintake.operators.validate import FAILED, quality_counts as file_quality_counts, threshold_breaches
+from sparkintake.plans.feeds import prepare_delimited, raw_fields, strip_records
 from sparkintake.plans.landing import Landing
 from sparkintake.functions.text import parse_layout
 from sparkintake.sources.blobs import gzip_lines, select_blobs, text_records, zip_lines
@@ -129,11 +130,12 @@ def tag_ledger_from_header(spark: SparkSession, landing_dir: str) -> DataFrame:
 
 
 def _stripped_fields(landing: Landing, dataset: str) -> DataFrame:
+    """Stripped, cleansed records with their raw split (see :func:`field_at`)."""
     spec = landing.feed(dataset)
     recs = strip_records(landing.source(spec), spec)
     recs = select_record_type(recs, spec.record_format)
     recs = cleanse_records(recs, spec.cleanse_regex)
-    return split_delimited(recs, spec.field_delimiter)
+    return split_fields(recs, spec.field_delimiter)
 
 
 def parse_txn_datetimes(spark: SparkSession, landing_dir: str) -> DataFrame:
@@ -145,8 +147,8 @@ def parse_txn_datetimes(spark: SparkSession, landing_dir: str) -> DataFrame:
     return fields.select(
         "file_path",
         "pos",
-        convert(F.get("fields", 0), ts.dtype, ts.format).alias("txn_ts"),
-        convert(F.get("fields", 1), vd.dtype, vd.format).alias("value_date"),
+        convert(field_at(0), ts.dtype, ts.format).alias("txn_ts"),
+        convert(field_at(1), vd.dtype, vd.format).alias("value_date"),
     )
 
 
@@ -155,8 +157,8 @@ def parse_multi_fractional_timestamps(spark: SparkSession, landing_dir: str) ->
     landing = Landing(spark, landing_dir)
     spec = landing.feed(MULTI).with_options(record_format=None)
     col = spec.column("src_timestamp")
-    fields = split_delimited(strip_records(landing.source(spec), spec), spec.field_delimiter)
-    return fields.select("file_path", "pos", convert(F.get("fields", 1), col.dtype, col.format).alias("src_timestamp"))
+    fields = split_fields(strip_records(landing.source(spec), spec), spec.field_delimiter)
+    return fields.select("file_path", "pos", convert(field_at(1), col.dtype, col.format).alias("src_timestamp"))
 
 
 def policy_records(landing: Landing) -> DataFrame:
@@ -187,7 +189,7 @@ def _flag_subset(landing: Landing, names: list[str]) -> DataFrame:
     reasons = []
     for name in names:
         c = spec.column(name)
-        raw = F.get("fields", idx[name])
+        raw = field_at(idx[name])
         reasons.append(F.when(failed(raw, convert(raw, c.dtype, c.format)), F.lit(name)))
     bad = F.filter(F.array(*reasons), lambda x: x.isNotNull())
     return fields.select("file_path", "pos", bad.alias("bad_columns")).select(
@@ -220,7 +222,7 @@ def txn_rejects(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Rejected txn records: raw normalised fields and failing checks, duplicates kept."""
     flagged = prepare_txn(Landing(spark, landing_dir))
     return flagged.where(F.size(FAILED) > 0).select(
-        F.col("source_file").alias("file_path"), "pos", "raw_fields", FAILED
+        F.col("source_file").alias("file_path"), "pos", raw_fields(flagged).alias("raw_fields"), FAILED
     )
 
 
@@ -235,7 +237,7 @@ def txn_frames(spark: SparkSession, landing_dir: str) -> DataFrame:
         *[F.when(ok, F.col(c)).alias(c) for c in typed],
         "source_file",
         ok.alias("is_valid"),
-        F.when(~ok, F.col("raw_fields")).alias("raw_fields"),
+        F.when(~ok, raw_fields(flagged)).alias("raw_fields"),
         F.when(~ok, F.col(FAILED)).alias(FAILED),
     )
 
