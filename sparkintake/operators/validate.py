@@ -80,7 +80,7 @@ def flag(
     out_cols = [k for k in keep] + [c.name for c in columns]
     # The typed values and their failures leave through a one-row generator.
     # A filter on them (valid or rejected rows) then stays above it instead of
-    # being pushed down and re-deriving every conversion once per reference.
+    # being pushed down and re-deriving every conversion at each use.
     row = F.struct(*[F.col(f"`{c}`") for c in out_cols], fails.alias(FAILED))
     return converted.select(F.inline(F.array(row)))
 
