@@ -479,3 +479,46 @@ def quality_report(spark: SparkSession, landing_dir: str, datasets: tuple[str, .
         F.col("failing_files").cast("bigint"),
         F.coalesce("worst_pct", F.lit(0)).cast("int").alias("worst_pct"),
     )
+
+
+# --- manifest reconciliation -------------------------------------------------------------
+
+SOURCE_PATHS = {
+    "landed_lines": "file_path",
+    "json_lines": "file_path",
+    "raw_blobs": "path",
+    "member_snapshots": "snapshot_path",
+}
+
+
+def reconcile_manifest(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Per file: listed in the manifest, content present, its dataset and source row count.
+
+    ``status`` is ``ok`` (listed and present), ``missing`` (listed, no
+    content) or ``unlisted`` (content the manifest does not list).  Each
+    source is reduced to one row per file with partial counts before the
+    outer join, so a very large file costs no more than a small one.
+    """
+    landing = Landing(spark, landing_dir)
+    seen = None
+    for table, col in SOURCE_PATHS.items():
+        part = landing.table(table).groupBy(F.col(col).alias("file_path")).agg(F.count(F.lit(1)).alias("source_rows"))
+        seen = part if seen is None else seen.unionByName(part)
+    seen = seen.groupBy("file_path").agg(F.sum("source_rows").alias("source_rows"))
+    manifest = landing.table("landed_files").select("file_path", F.col("dataset").alias("listed_dataset"), "landed_at")
+    joined = manifest.join(seen, "file_path", "full")
+    by_pattern = None
+    for name in sorted(landing.feeds):
+        cond = F.col("file_path").rlike(f"^(?:{landing.feed(name).file_pattern})$")
+        by_pattern = F.when(cond, F.lit(name)) if by_pattern is None else by_pattern.when(cond, F.lit(name))
+    listed = F.col("listed_dataset").isNotNull()
+    present = F.col("source_rows").isNotNull()
+    return joined.select(
+        "file_path",
+        F.coalesce("listed_dataset", by_pattern).alias("dataset"),
+        listed.alias("in_manifest"),
+        present.alias("has_content"),
+        F.coalesce("source_rows", F.lit(0)).cast("bigint").alias("source_rows"),
+        "landed_at",
+        F.when(listed & present, "ok").when(listed, "missing").otherwise("unlisted").alias("status"),
+    )

@@ -32,3 +32,10 @@ def test_split_of_valid_and_rejected_covers_the_input(spark, small_dir):
     valid = flagged.where(F.size("failed_columns") == 0).count()
     rejected = flagged.where(F.size("failed_columns") > 0).count()
     assert valid + rejected == total and rejected > 0
+
+
+def test_per_dataset_header_counts_keep_the_group_limit(spark, small_dir):
+    from sparkintake.plans.jobs import strip_header
+
+    plan = strip_header(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
+    assert "WindowGroupLimit" in plan
