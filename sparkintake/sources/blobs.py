@@ -7,8 +7,9 @@ Spark's 2 GB value limit.
 
 Text decoding and record splitting stay in Spark expressions.  Only
 decompression and length-prefixed framing, which Spark has no expression
-for, run in Python, batch by batch through Arrow (``mapInPandas``); they
-emit one row per record, so no file is held as a Python list of rows.
+for, run in Python, batch by batch through Arrow (``mapInPandas``); output
+is yielded in bounded batches of records, and one file's decoded content is
+the largest thing a task holds.
 """
 
 from __future__ import annotations

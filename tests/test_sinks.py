@@ -1,6 +1,5 @@
 import uuid
 
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from sparkintake.sinks.writers import append_table, new_changes, replace_partitions, save_table, write_jdbc, write_rejects
