@@ -48,11 +48,23 @@ def raw_fields(flagged: DataFrame) -> Column:
     return F.col(RAW)
 
 
+def _raw_tags(path: Column, spec: FeedSpec) -> list[Column]:
+    """Text of each tag group of the path; a path the pattern misses is an error."""
+    matched = path.rlike(spec.tag_pattern)
+    error = F.raise_error(F.concat(F.lit(f"tag pattern {spec.tag_pattern} does not match "), path))
+    return [
+        F.when(matched, F.regexp_extract(path, spec.tag_pattern, i)).otherwise(error).alias(f"_tag_{i}")
+        for i in range(1, len(spec.tag_columns) + 1)
+    ]
+
+
 def strip_records(records: DataFrame, spec: FeedSpec) -> DataFrame:
     """Matching files, zero-length records removed, header and footer stripped.
 
     When the feed takes values from its header lines, every kept record also
-    carries them as text columns named after the header columns.
+    carries them as text columns named after the header columns.  Path tags
+    are computed on the same one-row-per-file table when there is one, so
+    the path regex runs once per file rather than once per record.
     """
     recs = drop_empty(match_files(records.select("file_path", "pos", "value"), spec.file_pattern))
     want_header = bool(spec.header_pattern and spec.header_columns)
@@ -62,21 +74,22 @@ def strip_records(records: DataFrame, spec: FeedSpec) -> DataFrame:
             *[c for c in edges.columns if c != "header_lines"],
             *header_values(F.col("header_lines"), spec.header_pattern, spec.header_columns),
         )
+    if edges is not None and spec.tag_pattern and spec.tag_columns:
+        edges = edges.select("*", *_raw_tags(F.col("file_path"), spec))
     return apply_edges(recs, edges)
 
 
-def _tag_columns(spec: FeedSpec) -> list[TypedColumn]:
-    cols = []
+def _tag_columns(spec: FeedSpec, records: DataFrame) -> list[TypedColumn]:
+    """Typed tag columns from the per-file tag text, or from each record's path."""
+    if not (spec.tag_pattern and spec.tag_columns):
+        return []
     tag_specs = {c.name: c for c in spec.by_role(ROLE_TAG)}
-    if spec.tag_pattern and spec.tag_columns:
-        for i, name in enumerate(spec.tag_columns, start=1):
-            c = tag_specs.get(name)
-            raw = F.regexp_extract(F.col("file_path"), spec.tag_pattern, i)
-            matched = F.col("file_path").rlike(spec.tag_pattern)
-            raw = F.when(matched, raw).otherwise(
-                F.raise_error(F.concat(F.lit(f"tag pattern {spec.tag_pattern} does not match "), F.col("file_path")))
-            )
-            cols.append(TypedColumn(name, raw, c.dtype if c else T.StringType(), c.format if c else None))
+    per_file = "_tag_1" in records.columns
+    raws = [F.col(f"_tag_{i}") for i in range(1, len(spec.tag_columns) + 1)] if per_file else _raw_tags(F.col("file_path"), spec)
+    cols = []
+    for name, raw in zip(spec.tag_columns, raws):
+        c = tag_specs.get(name)
+        cols.append(TypedColumn(name, raw, c.dtype if c else T.StringType(), c.format if c else None))
     return cols
 
 
@@ -125,7 +138,7 @@ def prepare_delimited(records: DataFrame, spec: FeedSpec, audit_values: dict | N
     recs = recs.withColumnRenamed("file_path", "source_file")
     recs = recs.withColumn("file_path", F.col("source_file"))
     columns = _typed(spec, lambda i, c: field_at(i))
-    columns += _tag_columns(spec) + _header_columns(spec)
+    columns += _tag_columns(spec, recs) + _header_columns(spec)
     checks = [Check(FIELD_COUNT, F.col("field_count") != n)]
     flagged = flag(recs, columns, checks, validating=spec.validating, keep=["source_file", "pos", SPLIT, "field_count"])
     return flagged.select("*", *_audit_columns(spec, audit_values))
@@ -145,7 +158,7 @@ def prepare_fixed_width(records: DataFrame, spec: FeedSpec, audit_values: dict |
     recs = recs.withColumnRenamed("file_path", "source_file").withColumnRenamed("fields", RAW)
     recs = recs.withColumn("file_path", F.col("source_file")).withColumn("record_length", F.length("value"))
     columns = _typed(spec, lambda i, c: F.get(F.col("raw_fields"), i))
-    columns += _tag_columns(spec) + _header_columns(spec)
+    columns += _tag_columns(spec, recs) + _header_columns(spec)
     checks = [Check(RECORD_LENGTH, F.col("record_length") < width)]
     flagged = flag(recs, columns, checks, validating=spec.validating, keep=KEEP)
     return flagged.select("*", *_audit_columns(spec, audit_values))
