@@ -58,6 +58,7 @@ class LoadResult:
     counts: DataFrame
     rows_written: int
     rows_rejected: int
+    files: int = 0
 
 
 def protect(
@@ -111,6 +112,7 @@ def load(
     """Gate every file, then write valid rows and rejects.  Nothing is written on failure."""
     spark = flagged.sparkSession
     flagged = flagged.persist(StorageLevel.MEMORY_AND_DISK)
+    counts = None
     try:
         counts = quality_counts(flagged).persist()
         if spec.validating:
@@ -128,6 +130,9 @@ def load(
         n_valid, n_rejected = int(totals["v"] or 0), int(totals["r"] or 0)
         if n_rejected:
             write_rejects(reject_frame(rejected, raw_columns, key, spec), target.rejects_location(spark))
-        return LoadResult(out, rejected, counts, n_valid, n_rejected)
+        files = counts.count()
+        return LoadResult(out, rejected, counts, n_valid, n_rejected, files)
     finally:
+        if counts is not None:
+            counts.unpersist()
         flagged.unpersist()

@@ -12,6 +12,7 @@ encryption key and the load id.
 from __future__ import annotations
 
 import uuid
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,7 +21,7 @@ from sparkintake.operators.validate import ErrorThresholdExceeded
 from sparkintake.plans.feeds import prepare_delimited, prepare_fixed_width, raw_columns, target_columns
 from sparkintake.plans.ingest import LoadResult, Target, load
 from sparkintake.plans.landing import Landing
-from sparkintake.sinks.writers import REPLACE_PARTITIONS, append_table, new_changes
+from sparkintake.sinks.writers import REPLACE_PARTITIONS, append_table, new_changes, save_table
 from sparkintake.sources.blobs import compressed_lines, select_blobs, text_records
 from sparkintake.spec import FeedSpec
 
@@ -46,6 +47,18 @@ def flagged_frame(landing: Landing, spec: FeedSpec) -> DataFrame:
     return prepare_delimited(source, spec)
 
 
+HISTORY_TABLE = "load_history"
+HISTORY_SCHEMA = (
+    "dataset string, target_table string, load_id string, status string, files bigint, "
+    "rows_written bigint, rows_rejected bigint, started_at timestamp_ntz, finished_at timestamp_ntz"
+)
+
+
+def record_load(spark: SparkSession, database: str, row: tuple) -> None:
+    """Append one run's summary to ``<database>.load_history`` (a few bytes of metadata)."""
+    save_table(spark.createDataFrame([row], HISTORY_SCHEMA), f"{database}.{HISTORY_TABLE}")
+
+
 def load_feed(
     landing: Landing,
     spec: FeedSpec,
@@ -55,19 +68,34 @@ def load_feed(
     flagged: DataFrame | None = None,
     mode: str | None = None,
 ) -> tuple[LoadResult, str]:
-    """Prepare, gate and write one feed; returns the result and the table name."""
+    """Prepare, gate and write one feed; returns the result and the table name.
+
+    Every run, loaded or stopped by the gate, leaves one row in the
+    database's load history.
+    """
+    spark = landing.spark
     table = f"{database}.{spec.target_table}"
     load_id = load_id or new_load_id()
     flagged = flagged if flagged is not None else flagged_frame(landing, spec)
-    result = load(
-        flagged,
-        spec,
-        Target(table=table),
-        target_columns(spec),
-        raw_columns(spec),
-        key=key,
-        audit={LOAD_ID: F.lit(load_id)},
-        mode=mode,
+    started = datetime.now()
+    try:
+        result = load(
+            flagged,
+            spec,
+            Target(table=table),
+            target_columns(spec),
+            raw_columns(spec),
+            key=key,
+            audit={LOAD_ID: F.lit(load_id)},
+            mode=mode,
+        )
+    except ErrorThresholdExceeded as exc:
+        record_load(spark, database, (spec.dataset, spec.target_table, load_id, "gate_failed", len(exc.breaches), 0, 0, started, datetime.now()))
+        raise
+    record_load(
+        spark,
+        database,
+        (spec.dataset, spec.target_table, load_id, "loaded", result.files, result.rows_written, result.rows_rejected, started, datetime.now()),
     )
     return result, table
 
@@ -163,3 +191,8 @@ def append_txn_changes(spark: SparkSession, landing_dir: str, table: str) -> Dat
     fresh = fresh.checkpoint(eager=True)
     append_table(fresh, table)
     return fresh.select(*business, "source_file")
+
+
+def load_history(spark: SparkSession, database: str) -> DataFrame:
+    """The load history of a database: one row per load run."""
+    return spark.table(f"{database}.{HISTORY_TABLE}")
