@@ -126,11 +126,12 @@ def load(
             save_table(out, target.table, write_mode, spec.partition_columns, target.fmt, target.table_path)
         else:
             write_files(out, target.uri, target.key, target.fmt, write_mode, partition_by=spec.partition_columns)
-        totals = counts.agg(F.sum("valid").alias("v"), F.sum("invalid").alias("r")).first()
-        n_valid, n_rejected = int(totals["v"] or 0), int(totals["r"] or 0)
+        totals = counts.agg(
+            F.sum("valid").alias("v"), F.sum("invalid").alias("r"), F.count(F.lit(1)).alias("f")
+        ).first()
+        n_valid, n_rejected, files = int(totals["v"] or 0), int(totals["r"] or 0), int(totals["f"])
         if n_rejected:
             write_rejects(reject_frame(rejected, raw_columns, key, spec), target.rejects_location(spark))
-        files = counts.count()
         return LoadResult(out, rejected, counts, n_valid, n_rejected, files)
     finally:
         if counts is not None:
