@@ -135,23 +135,30 @@ def threshold_breaches(counts: DataFrame, threshold: float) -> DataFrame:
 
 
 class ErrorThresholdExceeded(RuntimeError):
-    """Raised before any write when a file fails its error threshold."""
+    """Raised before any write when files fail their error threshold.
 
-    def __init__(self, breaches: list[tuple[str, int]], threshold: float):
-        self.breaches = breaches
+    ``count`` is the number of breaching files, ``sample`` up to 20 of them
+    (worst first) and ``frame`` all of them as a DataFrame, so callers can
+    exclude them without bringing the list to the driver.
+    """
+
+    def __init__(self, count: int, sample: list[tuple[str, int]], threshold: float, frame: DataFrame | None = None):
+        self.count = count
+        self.sample = sample
         self.threshold = threshold
-        shown = ", ".join(f"{p} ({e}%)" for p, e in breaches[:20])
-        more = "" if len(breaches) <= 20 else f" and {len(breaches) - 20} more"
-        super().__init__(f"error threshold {threshold}% exceeded by {len(breaches)} file(s): {shown}{more}")
+        self.frame = frame
+        shown = ", ".join(f"{p} ({e}%)" for p, e in sample)
+        more = "" if count <= len(sample) else f" and {count - len(sample)} more"
+        super().__init__(f"error threshold {threshold}% exceeded by {count} file(s): {shown}{more}")
 
 
 def enforce_error_threshold(counts: DataFrame, threshold: float) -> DataFrame:
     """Raise :class:`ErrorThresholdExceeded` when any file breaches; else return the (empty) breaches.
 
-    Only the breaching files (one small row each) reach the driver.
+    Only a count and a sample of at most 20 breaching files reach the driver.
     """
     breaches = threshold_breaches(counts, threshold)
-    rows = breaches.select("file_path", "error_pct").collect()
-    if rows:
-        raise ErrorThresholdExceeded(sorted((r[0], r[1]) for r in rows), threshold)
+    sample = breaches.orderBy(F.desc("error_pct"), "file_path").limit(20).collect()
+    if sample:
+        raise ErrorThresholdExceeded(breaches.count(), [(r["file_path"], r["error_pct"]) for r in sample], threshold, breaches)
     return breaches

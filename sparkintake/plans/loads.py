@@ -90,7 +90,7 @@ def load_feed(
             mode=mode,
         )
     except ErrorThresholdExceeded as exc:
-        record_load(spark, database, (spec.dataset, spec.target_table, load_id, "gate_failed", len(exc.breaches), 0, 0, started, datetime.now()))
+        record_load(spark, database, (spec.dataset, spec.target_table, load_id, "gate_failed", exc.count, 0, 0, started, datetime.now()))
         raise
     record_load(
         spark,
@@ -167,10 +167,8 @@ def load_passing_files(spark: SparkSession, landing_dir: str, database: str, dat
     try:
         _, table = load_feed(landing, spec, database, key)
     except ErrorThresholdExceeded as exc:
-        failing = spark.createDataFrame([(p,) for p, _ in exc.breaches], "file_path string")
-        flagged = flagged_frame(landing, spec).join(
-            failing.withColumnRenamed("file_path", "source_file"), "source_file", "left_anti"
-        )
+        failing = exc.frame.select(F.col("file_path").alias("source_file"))
+        flagged = flagged_frame(landing, spec).join(failing, "source_file", "left_anti")
         _, table = load_feed(landing, spec, database, key, flagged=flagged)
     return spark.table(table).select(*target_columns(spec))
 

@@ -42,4 +42,5 @@ def test_floored_percentage_gate(spark):
     assert enforce_error_threshold(counts, 5.0).count() == 0
     with pytest.raises(ErrorThresholdExceeded) as exc:
         enforce_error_threshold(counts, 4.0)
-    assert exc.value.breaches == [("f", 5)]
+    assert exc.value.count == 1 and exc.value.sample == [("f", 5)]
+    assert [r["file_path"] for r in exc.value.frame.collect()] == ["f"]
