@@ -49,6 +49,11 @@ def write_files(
     return path
 
 
+def write_format(df: DataFrame, fmt: str, options: dict | None = None, mode: str = "append") -> None:
+    """Write through any Spark data source by name with options (for connectors that take no path)."""
+    df.write.format(fmt).mode(mode).options(**(options or {})).save()
+
+
 def write_partitioned(df: DataFrame, path: str, column: str, fmt: str = "parquet", mode: str = "append") -> str:
     """Write ``df`` as files in one folder per value of ``column``."""
     df.write.format(fmt).mode(mode).partitionBy(column).save(path)
