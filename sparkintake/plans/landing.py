@@ -25,15 +25,26 @@ class Landing:
         self.spark = spark
         self.root = root.rstrip("/")
 
-    def table(self, name: str) -> DataFrame:
-        return self.spark.read.parquet(f"{self.root}/{name}.parquet")
+    def table(self, name: str, spread: bool = True) -> DataFrame:
+        """One landing table.
+
+        A scan that yields fewer tasks than the session's default
+        parallelism (a small table in one row group) is spread round-robin
+        so parsing uses every core; a large table already scans in many
+        more tasks than cores and is read as it is.
+        """
+        df = self.spark.read.parquet(f"{self.root}/{name}.parquet")
+        cores = self.spark.sparkContext.defaultParallelism
+        if spread and df.rdd.getNumPartitions() < cores:
+            df = df.repartition(cores)
+        return df
 
     @cached_property
     def feeds(self) -> dict[str, FeedSpec]:
         """Every dataset's :class:`FeedSpec` (the configuration tables are small)."""
-        specs = [r.asDict() for r in self.table("feed_specs").collect()]
+        specs = [r.asDict() for r in self.table("feed_specs", spread=False).collect()]
         cols: dict[str, dict[int, dict]] = {}
-        for r in self.table("feed_columns").collect():
+        for r in self.table("feed_columns", spread=False).collect():
             d = r.asDict()
             cols.setdefault(d["dataset"], {}).setdefault(int(d["ordinal"]), d)
         out = {}
