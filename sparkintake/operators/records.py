@@ -39,16 +39,21 @@ def match_files(records: DataFrame, pattern: str, path_col: str = "file_path") -
     return records.where(full_match(F.col(path_col), pattern))
 
 
-def _edge_rows(records: DataFrame, n: int | Column, max_n: int, ascending: bool) -> DataFrame:
-    """The ``n`` smallest (or greatest) distinct positions of every file."""
+def _edge_rows(records: DataFrame, n: int | Column, top: int, ascending: bool) -> DataFrame:
+    """Records among the ``n`` smallest (or greatest) distinct positions of their file.
+
+    ``n`` is a count or a per-record column bounded by ``top``.  The literal
+    ``top`` limit comes first so Spark can apply it on the map side.
+    """
     order = F.col("pos").asc() if ascending else F.col("pos").desc()
     w = Window.partitionBy("file_path").orderBy(order)
-    ranked = records.select("file_path", "pos", "value", F.dense_rank().over(w).alias("_rank"))
-    # Literal limit first (enables the map-side group limit), then the per-file one.
-    limited = ranked.where(F.col("_rank") <= F.lit(max_n))
-    if not isinstance(n, int):
-        limited = limited.where(F.col("_rank") <= n)
-    return limited
+    per_file = not isinstance(n, int)
+    src = records.withColumn("_n", n) if per_file else records
+    ranked = src.select(
+        "file_path", "pos", "value", *(["_n"] if per_file else []), F.dense_rank().over(w).alias("_rank")
+    )
+    limited = ranked.where(F.col("_rank") <= F.lit(top))
+    return limited.where(F.col("_rank") <= F.col("_n")) if per_file else limited
 
 
 def file_edges(
@@ -58,51 +63,28 @@ def file_edges(
     max_header: int | None = None,
     max_footer: int | None = None,
     with_header_text: bool = False,
-) -> DataFrame:
+) -> DataFrame | None:
     """One row per file: ``head_cut``, ``tail_cut`` and optionally ``header_lines``.
 
-    ``head_cut`` is the position of the last header record (NULL without
-    one) and ``tail_cut`` the position of the first footer record.
-    ``header`` and ``footer`` are counts, or columns over ``records`` that
-    give a per-file count (then ``max_header``/``max_footer`` bound them).
+    ``head_cut`` is the position of the last header record and ``tail_cut``
+    the position of the first footer record (NULL when the file has none).
+    ``header`` and ``footer`` are counts, or columns over ``records`` giving
+    a per-file count bounded by ``max_header``/``max_footer``.  Returns None
+    when nothing is stripped.
     """
-    max_h = header if isinstance(header, int) else (max_header or 0)
-    max_f = footer if isinstance(footer, int) else (max_footer or 0)
+    top_h = header if isinstance(header, int) else (max_header or 0)
+    top_f = footer if isinstance(footer, int) else (max_footer or 0)
     files = None
-    if max_h > 0:
-        src = records if isinstance(header, int) else records.withColumn("_n", header)
-        n = header if isinstance(header, int) else F.col("_n")
-        if not isinstance(header, int):
-            src = src.select("file_path", "pos", "value", "_n")
-            w = Window.partitionBy("file_path").orderBy("pos")
-            limited = (
-                src.select("*", F.dense_rank().over(w).alias("_rank"))
-                .where(F.col("_rank") <= F.lit(max_h))
-                .where(F.col("_rank") <= n)
-            )
-        else:
-            limited = _edge_rows(src, header, max_h, ascending=True)
+    if top_h > 0:
         aggs = [F.max("pos").alias("head_cut")]
         if with_header_text:
-            aggs.append(
-                F.transform(
-                    F.array_sort(F.collect_set(F.struct("pos", "value"))),
-                    lambda x: x["value"],
-                ).alias("header_lines")
-            )
-        files = limited.groupBy("file_path").agg(*aggs)
-    if max_f > 0:
-        src = records if isinstance(footer, int) else records.withColumn("_n", footer)
-        if isinstance(footer, int):
-            limited = _edge_rows(src, footer, max_f, ascending=False)
-        else:
-            w = Window.partitionBy("file_path").orderBy(F.col("pos").desc())
-            limited = (
-                src.select("file_path", "pos", "_n", F.dense_rank().over(w).alias("_rank"))
-                .where(F.col("_rank") <= F.lit(max_f))
-                .where(F.col("_rank") <= F.col("_n"))
-            )
-        tails = limited.groupBy("file_path").agg(F.min("pos").alias("tail_cut"))
+            ordered = F.array_sort(F.collect_set(F.struct("pos", "value")))
+            aggs.append(F.transform(ordered, lambda x: x["value"]).alias("header_lines"))
+        files = _edge_rows(records, header, top_h, ascending=True).groupBy("file_path").agg(*aggs)
+    if top_f > 0:
+        tails = _edge_rows(records, footer, top_f, ascending=False).groupBy("file_path").agg(
+            F.min("pos").alias("tail_cut")
+        )
         files = tails if files is None else files.join(tails, "file_path", "full")
     return files
 
