@@ -6,11 +6,16 @@ Python strings.  Words are found and hashed for a whole batch at once.
 
 from __future__ import annotations
 
+import sys
+import unicodedata
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 
+LETTER, NUMBER, SPACE, OTHER = range(4)
+UNICODE_SPACES = [*range(0x9, 0xE), 0x20, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000]
 WHITE_SPACE = b"\x20\x09\x0a\x0b\x0c\x0d"
 BASE = np.uint64(0x9E3779B97F4A7C15)
 BASE_INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 2**64))
@@ -118,3 +123,35 @@ def ragged(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
         return np.empty(0, np.int64)
     begins = np.cumsum(lengths) - lengths
     return np.repeat(starts - begins, lengths) + np.arange(total)
+
+
+@lru_cache(1)
+def _classes() -> np.ndarray:
+    """Letter, number, white space or other for every code point."""
+    kinds = {"L": LETTER, "N": NUMBER}
+    table = np.fromiter((kinds.get(unicodedata.category(chr(c))[0], OTHER) for c in range(sys.maxunicode + 1)), np.uint8, sys.maxunicode + 1)
+    table[UNICODE_SPACES] = SPACE
+    return table
+
+
+def characters(data: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Code point and number of bytes of the UTF-8 characters that begin at the given places."""
+    lead = data[at]
+    size = 1 + (lead >= 0xC0).astype(np.int64) + (lead >= 0xE0) + (lead >= 0xF0)
+    code = np.where(size == 1, lead, lead & (0x7F >> size)).astype(np.int64)
+    for k in range(1, 4):
+        more = size > k
+        code[more] = (code[more] << 6) | (data[at[more] + k] & 0x3F)
+    return code, size
+
+
+def byte_classes(data: np.ndarray) -> np.ndarray:
+    """The class of the character that each byte belongs to."""
+    table = _classes()
+    classes = table[data]
+    leads = np.flatnonzero(data >= 0xC0)
+    if len(leads):
+        code, size = characters(data, leads)
+        for k in range(4):
+            classes[leads[size > k] + k] = table[code[size > k]]
+    return classes
