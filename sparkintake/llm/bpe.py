@@ -229,7 +229,10 @@ class Transducer:
         yield machine.decode(b"", final=True)
 
 
-transducer = lru_cache(2)(Transducer)
+@lru_cache(2)
+def transducer(model: bytes) -> Transducer:
+    """The transducer of a tokenizer file, kept for a worker's next tasks."""
+    return Transducer(model)
 
 
 def tokenizer_model(path: str | None = None) -> bytes:
