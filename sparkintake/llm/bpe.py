@@ -183,8 +183,13 @@ class Transducer:
 
         Special tokens written out in a text become their own id.
         """
+        return self.encode_with_units(data, offsets)[:2]
+
+    def encode_with_units(self, data: np.ndarray, offsets: np.ndarray):
+        """As ``encode``, with the hash of every unit and the offset of each text's first unit."""
         if not len(data):
-            return np.empty(0, np.uint32), np.zeros(len(offsets), np.int64)
+            nothing = np.zeros(len(offsets), np.int64)
+            return np.empty(0, np.uint32), nothing, np.empty(0, np.uint64), nothing
         bounds, whole = offsets, data.tobytes()
         marks = []
         for text in self.special:
@@ -199,7 +204,8 @@ class Transducer:
         for first, end in marks:
             starts = starts[(starts <= first) | (starts >= end)]
         ends = np.append(starts[1:], len(data))
-        codes, values = pd.factorize(tb.span_hashes(tb.prefix_hashes(data), starts, ends))
+        hashes = tb.span_hashes(tb.prefix_hashes(data), starts, ends)
+        codes, values = pd.factorize(hashes)
         example = np.empty(len(values), np.int64)
         example[codes[::-1]] = np.arange(len(codes))[::-1]
         if len(self.slots) > KEPT_UNITS:
@@ -217,8 +223,8 @@ class Transducer:
         packed = np.array(self.encoded)[tb.ragged(begins, sizes)]
         local = np.cumsum(sizes) - sizes
         ids = packed[tb.ragged(local[codes], sizes[codes])]
-        totals = np.append(0, np.cumsum(sizes[codes]))
-        return ids, totals[np.searchsorted(starts, offsets)]
+        totals, firsts = np.append(0, np.cumsum(sizes[codes])), np.searchsorted(starts, offsets)
+        return ids, totals[firsts], hashes, firsts
 
     def decode(self, ids: np.ndarray, block: int = 1 << 16) -> Iterator[str]:
         """Text of ``ids`` in pieces; bytes that are not UTF-8 become replacement characters."""

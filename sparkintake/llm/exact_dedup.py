@@ -124,16 +124,18 @@ def duplicate_groups(docs: DataFrame, id_column: str = "doc_id", text_column: st
 
     Returns ``id, keep_id, group_size, kept, text_sha256``.  Texts are equal when
     their bytes are; a null text counts as empty, so null and empty texts form one
-    group.  Of equal texts the row with the largest id stays.  An empty table gives
-    no rows, and other columns of ``docs`` are not read.
+    group.  Of equal texts the row with the largest id stays; rows that repeat an id
+    and its text stay or go together.  A row without an id stays alone.  An empty
+    table gives no rows, and other columns of ``docs`` are not read.
     """
     texts = docs.select(F.col(id_column).cast("long").alias("id"), F.coalesce(text_column, F.lit("")).alias("text"))
-    marked = keep(suspects(texts.select("id", F.xxhash64("text").alias("print"))), "suspects")
+    marked = keep(suspects(texts.where("id is not null").select("id", F.xxhash64("text").alias("print"))), "suspects")
     compared = keep(texts.join(marked, "id", "left_semi").select("id", "text"), "suspect-texts")
     groups = compared.groupBy("text").agg(F.max("id").alias("keep_id"), F.count("*").alias("group_size")).where("group_size > 1")
-    found = compared.join(groups, "text").select("id", "keep_id", "group_size")
+    digest = F.sha2(F.col("text").cast("binary"), 256).alias("text_sha256")
+    found = compared.join(groups, "text").select("id", digest, "keep_id", "group_size").distinct()
     return (
-        texts.select("id", F.sha2(F.col("text").cast("binary"), 256).alias("text_sha256")).join(found, "id", "left")
+        texts.select("id", digest).join(found, ["id", "text_sha256"], "left")
         .select(
             "id", F.coalesce("keep_id", "id").alias("keep_id"), F.coalesce("group_size", F.lit(1)).cast("long").alias("group_size"),
             F.coalesce(F.col("keep_id") == F.col("id"), F.lit(True)).alias("kept"), "text_sha256",

@@ -164,8 +164,8 @@ def label_spans(docs: DataFrame, model: LanguageModel, penalty: float = SWITCH_P
 
 
 def in_fold(id_column: str, folds: int, fold: int) -> Column:
-    """Whether an id falls into one of ``folds`` parts, dealt by the CRC-32 of its text."""
-    return F.crc32(F.col(id_column).cast("string").cast("binary")) % folds == fold
+    """Whether an id falls into one of ``folds`` parts, dealt by the CRC-32 of its text; a null id into none."""
+    return F.coalesce(F.crc32(F.col(id_column).cast("string").cast("binary")) % folds == fold, F.lit(False))
 
 
 def document_languages(spark, tables: str) -> DataFrame:

@@ -143,13 +143,14 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, id_colum
     components follow links over any number of steps.  Words lie between white
     space, with A-Z lower-cased.  Texts with equal sets stand for each other, so a
     group of copies costs one comparison.  A null, empty or wordless text has no
-    shingles and stays alone.  Ids must be unique; other columns are not read.
+    shingles and stays alone, as does a row without an id.  Different texts need
+    different ids; other columns are not read.
     """
     spark = docs.sparkSession
     texts = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).cast("string").alias("text"))
     sets = keep(texts.mapInArrow(_signatures(words), "id long, n_shingles long, set_a long, set_b long, signature binary"), "signatures")
     distinct = keep(
-        sets.where("n_shingles > 0").groupBy("set_a", "set_b").agg(F.min("id").alias("id"), F.first("signature").alias("signature")), "distinct-sets"
+        sets.where("n_shingles > 0 and id is not null").groupBy("set_a", "set_b").agg(F.min("id").alias("id"), F.first("signature").alias("signature")), "distinct-sets"
     )
     keys = distinct.select("id", "signature").mapInArrow(_keys, "key long, id long")
     met = keys.groupBy("key").agg(F.min("id").alias("least"), F.count("*").alias("n")).where("n > 1")
@@ -170,8 +171,9 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, id_colum
     components = keep(connected_components(links), "components")
 
     known = distinct.join(components, distinct.id == components.node, "left").select("set_a", "set_b", F.coalesce("component", "id").alias("component"))
+    component = F.when(F.col("id").isNotNull(), F.coalesce("component", "id"))
     return sets.drop("signature").join(known, ["set_a", "set_b"], "left").select(
-        "id", "n_shingles", F.coalesce("component", "id").alias("component_id"), (F.coalesce("component", "id") == F.col("id")).alias("kept")
+        "id", "n_shingles", component.alias("component_id"), F.coalesce(component == F.col("id"), F.lit(True)).alias("kept")
     )
 
 

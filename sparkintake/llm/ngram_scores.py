@@ -30,7 +30,7 @@ FILTER_BYTES = 48 << 20
 BITS_PER_PAIR = 14
 PAIR_WEIGHT = 0.1
 
-BLOCK = "block long, ids binary, sizes binary, learn binary, tokens binary, words binary, counts binary, n_words long, n_tokens long"
+BLOCK = "block long, ids array<long>, sizes binary, learn binary, tokens binary, words binary, counts binary, n_words long, n_tokens long"
 
 
 def _blocks(stream):
@@ -46,7 +46,7 @@ def _blocks(stream):
         learn = part.column("learn").to_numpy(zero_copy_only=False).astype(bool)
         counts = np.bincount(local[np.repeat(learn, found + 1)], minlength=len(words))
         yield pa.RecordBatch.from_pydict({
-            "block": [base + made], "ids": [part.column("id").to_numpy().tobytes()], "sizes": [(found + 1).astype(np.uint32).tobytes()],
+            "block": [base + made], "ids": [part.column("id").to_pylist()], "sizes": [(found + 1).astype(np.uint32).tobytes()],
             "learn": [learn.tobytes()], "tokens": [local.astype(np.uint32).tobytes()], "words": [words.tobytes()],
             "counts": [counts.astype(np.uint32).tobytes()], "n_words": [len(words)], "n_tokens": [len(tokens)],
         })
@@ -219,7 +219,7 @@ def score_texts(docs: DataFrame, weight: float = PAIR_WEIGHT, most_bytes: int =
                 joint = pairs.value.counts(_pairs(words[local], pairs.value.width))
                 mixed = weight * np.minimum(joint / before, 1) + (1 - weight) * chance
                 yield pa.RecordBatch.from_arrays([
-                    pa.array(np.frombuffer(row["ids"], np.int64)), pa.array(sizes), pa.array(np.add.reduceat((own > 0).astype(np.int64), firsts)),
+                    pa.array(row["ids"], pa.int64()), pa.array(sizes), pa.array(np.add.reduceat((own > 0).astype(np.int64), firsts)),
                     pa.array(np.full(len(sizes), known)), pa.array(np.add.reduceat(np.log10(chance), firsts)), pa.array(np.add.reduceat(np.log10(mixed), firsts)),
                 ], ["id", "n_tokens", "n_known", "train_tokens", "base_score", "score"])
 

@@ -32,8 +32,3 @@ def keep(df: DataFrame, label: str, compression: str = "zstd") -> DataFrame:
     path = f"{shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
     df.write.option("compression", compression).parquet(path)
     return spark.read.schema(df.schema).parquet(path)
-
-
-def partitions_for(spark: SparkSession, units: float, per_partition: float) -> int:
-    """Partitions that keep ``per_partition`` units each, at least the session's own number."""
-    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), int(units // per_partition) + 1)

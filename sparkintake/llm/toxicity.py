@@ -12,7 +12,7 @@ from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sparkintake.llm import textbytes as tb
@@ -189,12 +189,20 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, id_column: str = "doc_
     return texts.mapInArrow(run, "id long, score double")
 
 
-def threshold_for(model: ToxicityModel, language: Column) -> Column:
-    """The calibrated threshold for a row's language."""
-    chosen = F.lit(model.threshold)
-    for name, value in sorted(model.thresholds.items()):
-        chosen = F.when(language == name, F.lit(value)).otherwise(chosen)
-    return chosen
+def drop_toxic(docs: DataFrame, model: ToxicityModel, text_column: str = "text", language_column: str = "lang") -> DataFrame:
+    """``docs`` without the texts that reach the threshold of their language.
+
+    Rows pass through whole, with all their columns and without a shuffle.
+    Languages that are null or have no threshold of their own use the common one.
+    """
+
+    def run(stream):
+        for part, data, offsets in tb.batches(stream, text_column):
+            scores = score_words(model, *word_buckets(data, offsets))
+            limits = np.array([model.thresholds.get(name, model.threshold) for name in part.column(language_column).to_pylist()])
+            yield part.filter(pa.array(scores < limits))
+
+    return docs.mapInArrow(run, docs.schema)
 
 
 def labelled_texts(docs: DataFrame, labels: DataFrame) -> DataFrame:
