@@ -24,7 +24,7 @@ from sparkintake.llm.language_id import in_fold
 from sparkintake.llm.shared import keep
 
 END = np.uint64(0x5EED0FE17D000001)  # the token after every text's last word
-BLOCK_BYTES = 8 << 20
+BLOCK_BYTES = 4 << 20
 WORDS_PER_OWNER = 2_000_000
 FILTER_BYTES = 48 << 20
 BITS_PER_PAIR = 14

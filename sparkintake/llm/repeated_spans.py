@@ -28,6 +28,7 @@ LENGTH = 100
 ANCHORS_PER_OWNER = 2_000_000
 REGIONS_PER_OWNER = 40_000
 HOT_REGIONS = 40_000
+MESSAGE = pa.struct([("owner", pa.int64()), ("n", pa.int64()), ("code", pa.binary()), ("counts", pa.binary())])
 
 
 def anchors(data: np.ndarray, offsets: np.ndarray, length: int):
@@ -57,26 +58,25 @@ def anchors(data: np.ndarray, offsets: np.ndarray, length: int):
 
 
 def _fingerprints(length: int, owners: int, universe: int):
-    """Messages to owners with the distinct anchors of a part of a partition, and where they stand."""
+    """Where the anchors of a few documents stand, in the order of their prints, and a message to each owner."""
 
     def run(stream):
         base, made = TaskContext.get().partitionId() << 32, 0
-        for part, data, offsets in tb.batches(stream, limit=8 << 20):
+        for part, data, offsets in tb.batches(stream, limit=2 << 20):
             _, _, at, prints = anchors(data, offsets, length)
             rows = np.searchsorted(offsets, at, side="right") - 1
             prints = prints % np.uint64(owners * universe)
             order = np.argsort(prints)
             prints, rows, at = prints[order], rows[order], at[order]
-            ids = part.column(0).to_numpy()
             bounds = np.searchsorted(prints // np.uint64(universe), np.arange(owners + 1, dtype=np.uint64))
-            for owner in np.flatnonzero(np.diff(bounds)):
-                own = slice(bounds[owner], bounds[owner + 1])
-                values, counts = np.unique(prints[own] - np.uint64(int(owner) * universe), return_counts=True)
-                yield pa.RecordBatch.from_pydict({
-                    "sender": [base + made], "owner": pa.array([owner], pa.int64()), "n": [len(values)], "code": [golomb_encode(values, universe)],
-                    "counts": [counts.astype(np.uint32).tobytes()], "ids": [ids.tobytes()],
-                    "rows": [rows[own].astype(np.uint32).tobytes()], "places": [(at[own] - offsets[rows[own]]).astype(np.uint32).tobytes()],
-                })
+            messages = []
+            for owner in np.flatnonzero(np.diff(bounds)).tolist():
+                values, counts = np.unique(prints[bounds[owner] : bounds[owner + 1]] - np.uint64(owner * universe), return_counts=True)
+                messages.append({"owner": owner, "n": len(values), "code": golomb_encode(values, universe), "counts": counts.astype(np.uint32).tobytes()})
+            yield pa.RecordBatch.from_arrays([
+                pa.array([base + made]), pa.array([part.column(0).to_numpy().tobytes()]), pa.array([rows.astype(np.uint32).tobytes()]),
+                pa.array([(at - offsets[rows]).astype(np.uint32).tobytes()]), pa.array([messages], pa.list_(MESSAGE)),
+            ], ["sender", "ids", "rows", "places", "messages"])
             made += 1
 
     return run
@@ -99,11 +99,15 @@ def _answers(hot_regions: int):
 
 
 def _marked(stream):
-    """For each document of a message, the places of its repeated anchors, doubled, plus one for hot ones."""
+    """For each document, the places of its repeated anchors, doubled, plus one for hot ones."""
     for batch in stream:
         for row in batch.to_pylist():
-            counts = np.frombuffer(row["counts"], np.uint32)
-            again, hot = (np.repeat(np.unpackbits(np.frombuffer(row[k], np.uint8), count=len(counts)), counts) for k in ("again", "hot"))
+            answers = sorted(row["answers"], key=lambda a: a["owner"])
+            sent = {m["owner"]: np.frombuffer(m["counts"], np.uint32) for m in row["messages"]}
+            again, hot = (
+                np.concatenate([np.repeat(np.unpackbits(np.frombuffer(a[k], np.uint8), count=len(sent[a["owner"]])), sent[a["owner"]]) for a in answers])
+                for k in ("again", "hot")
+            )
             chosen = np.flatnonzero(again)
             rows = np.frombuffer(row["rows"], np.uint32)[chosen]
             places = np.frombuffer(row["places"], np.uint32)[chosen].astype(np.int64) * 2 + hot[chosen]
@@ -126,9 +130,9 @@ def _regions(length: int, owners: int):
         for part, data, offsets in tb.batches(stream, limit=2 << 20):
             first, last, at, keys = anchors(data, offsets, length)
             rows = np.searchsorted(offsets, at, side="right") - 1
-            places = part.column("places").combine_chunks() if isinstance(part.column("places"), pa.ChunkedArray) else part.column("places")
-            flat = pa.array([x for many in places.to_pylist() for one in many for x in one], pa.int64()).to_numpy()
-            counts = np.array([sum(map(len, many)) for many in places.to_pylist()], np.int64)
+            lists = part.column("places")
+            counts = np.diff(lists.flatten().offsets.to_numpy()[np.append(0, np.cumsum(lists.value_lengths().to_numpy()))])
+            flat = lists.flatten().flatten().to_numpy()
             known = np.sort(np.repeat(offsets[:-1], counts) * 2 + flat)
             found = np.minimum(np.searchsorted(known, at * 2), max(len(known) - 1, 0))
             marked = (known[found] >> 1 == at) if len(known) else np.zeros(len(at), bool)
@@ -145,15 +149,22 @@ def _regions(length: int, owners: int):
             order = np.argsort(owner, kind="stable")
             first, last, at, keys, rows, owner = (x[order] for x in (first, last, at, keys, rows, owner))
             sizes, ids = last - first + length, part.column("id").to_numpy()[rows]
-            text = data[tb.ragged(first, sizes)]
-            cuts, filled = np.append(0, np.cumsum(sizes)), np.unique(owner)
+            # Equal regions of one batch share a copy of their text.
+            whole = tb.span_hashes(tb.prefix_hashes(data), first, last + length) + tb.mix(keys)
+            _, example, entry = np.unique(whole, return_index=True, return_inverse=True)
+            shared = np.minimum(sizes, sizes[example[entry]])
+            own = ~tb.equal_spans(data, first, first[example[entry]], shared) | (sizes != shared)
+            own[example] = True
+            text = tb.gather(data, first[own], sizes[own])
+            cuts, filled = np.append(0, np.cumsum(np.where(own, sizes, 0))), np.unique(owner)
             bounds = np.append(np.searchsorted(owner, filled), len(owner))
             spans = [slice(a, b) for a, b in zip(bounds[:-1], bounds[1:])]
-            begins = first - offsets[rows]
+            begins, places = first - offsets[rows], np.where(own, cuts[:-1], cuts[example[entry]])
             yield pa.RecordBatch.from_pydict({
                 "owner": pa.array(filled), "keys": pa.array([keys[s].tobytes() for s in spans], pa.binary()),
                 "ids": pa.array([ids[s].tobytes() for s in spans], pa.binary()), "begins": pa.array([begins[s].tobytes() for s in spans], pa.binary()),
                 "sizes": pa.array([sizes[s].tobytes() for s in spans], pa.binary()), "anchors": pa.array([(at - first)[s].tobytes() for s in spans], pa.binary()),
+                "places": pa.array([(places[s] - cuts[s.start]).tobytes() for s in spans], pa.binary()),
                 "text": pa.array([text[cuts[s.start] : cuts[s.stop]].tobytes() for s in spans], pa.binary()),
             })
 
@@ -232,7 +243,8 @@ def _repeats(length: int):
     def run(messages: pd.DataFrame) -> pd.DataFrame:
         read = lambda name, kind: np.frombuffer(b"".join(messages[name]), kind)
         keys, ids, begins, sizes, at = read("keys", np.uint64), *(read(n, np.int64) for n in ("ids", "begins", "sizes", "anchors"))
-        data, cuts = read("text", np.uint8), np.cumsum(sizes) - sizes
+        data, texts = read("text", np.uint8), messages["text"].map(len).to_numpy()
+        cuts = read("places", np.int64) + np.repeat(np.cumsum(texts) - texts, messages["ids"].map(len).to_numpy() // 8)
         order = np.lexsort((begins, ids))
         keys, ids, begins, sizes, at, cuts = (x[order] for x in (keys, ids, begins, sizes, at, cuts))
         suffixes = Suffixes(data, length)
@@ -240,9 +252,7 @@ def _repeats(length: int):
         _, firsts, entry = np.unique(whole, return_index=True, return_inverse=True)
         copy_of = firsts[entry]
         later = np.flatnonzero((copy_of != np.arange(len(ids))) & (sizes == sizes[copy_of]))
-        same = data[tb.ragged(cuts[later], sizes[later])] == data[tb.ragged(cuts[copy_of[later]], sizes[later])]
-        if len(later):
-            later = later[np.logical_and.reduceat(same, np.cumsum(sizes[later]) - sizes[later])]
+        later = later[tb.equal_spans(data, cuts[later], cuts[copy_of[later]], sizes[later])]
         rest = np.ones(len(ids), bool)
         rest[later] = False
         rest = np.flatnonzero(rest)
@@ -314,17 +324,18 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH, hot_regions: int = HOT
     expected = 4 * total / length + 1
     owners = max(1, ceil(expected / ANCHORS_PER_OWNER))
     universe = 1 << min(62 - ceil(log2(owners + 1)), ceil(log2(expected / owners + 2)) + 10)
-    columns = "sender long, owner long, n long, code binary, counts binary, ids binary, rows binary, places binary"
-    messages = keep(texts.mapInArrow(_fingerprints(length, owners, universe), columns), "anchors")
-    answers = messages.select("sender", "owner", "n", "code", "counts").groupBy("owner").applyInPandas(_answers(hot_regions), "sender long, owner long, again binary, hot binary")
-    marked = messages.select("sender", "owner", "counts", "ids", "rows", "places").join(answers, ["sender", "owner"]).drop("sender", "owner")
-    places = marked.mapInArrow(_marked, "id long, places array<long>").groupBy("id").agg(F.collect_list("places").alias("places"))
+    columns = "sender long, ids binary, rows binary, places binary, messages array<struct<owner:long,n:long,code:binary,counts:binary>>"
+    senders = keep(texts.mapInArrow(_fingerprints(length, owners, universe), columns), "anchors")
+    messages = senders.select("sender", F.explode("messages").alias("m")).select("sender", "m.*")
+    answers = messages.groupBy("owner").applyInPandas(_answers(hot_regions), "sender long, owner long, again binary, hot binary")
+    answered = answers.groupBy("sender").agg(F.collect_list(F.struct("owner", "again", "hot")).alias("answers"))
+    places = senders.join(answered, "sender").mapInArrow(_marked, "id long, places array<long>").groupBy("id").agg(F.collect_list("places").alias("places"))
 
     firsts = prints.groupBy("print").agg(F.min("id").alias("first"), F.count("*").alias("n")).where("n > 1").select("print", "first")
     copies = keep(prints.join(firsts, "print").where("id > first").select("id", "bytes"), "later-copies")
     suspects = keep(texts.join(places.join(copies, "id", "left_anti"), "id").dropDuplicates(["id"]), "suspect-texts")
     owners = max(1, ceil(suspects.agg(F.sum(F.aggregate("places", F.lit(0).cast("long"), lambda n, p: n + F.size(p)))).first()[0] or 0) // REGIONS_PER_OWNER + 1)
-    regions = suspects.mapInArrow(_regions(length, owners), "owner long, keys binary, ids binary, begins binary, sizes binary, anchors binary, text binary")
+    regions = suspects.mapInArrow(_regions(length, owners), "owner long, keys binary, ids binary, begins binary, sizes binary, anchors binary, places binary, text binary")
     spans = regions.groupBy("owner").applyInPandas(_repeats(length), "id long, start long, end long")
     per_text = spans.groupBy("id").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
     cut = suspects.select("id", "text").join(per_text, "id").mapInArrow(_cut, "id long, kept binary, n_removed long, n_spans long")

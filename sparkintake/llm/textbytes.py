@@ -31,7 +31,7 @@ def powers(base: np.uint64, count: int) -> np.ndarray:
     """``base ** i`` modulo 2**64 for i below ``count``, kept between batches."""
     known = _powers.get(int(base))
     if known is None or len(known) < count:
-        size = max(count, 1 << 20)
+        size = 1 << max(20, count.bit_length())
         known = np.full(size, base, dtype=np.uint64)
         known[0] = 1
         known = np.multiply.accumulate(known)
@@ -125,6 +125,22 @@ def ragged(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     return np.repeat(starts - begins, lengths) + np.arange(total)
 
 
+def gather(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray, block: int = 4096) -> np.ndarray:
+    """The given spans of ``data``, one after the other, copied a block of spans at a time."""
+    parts = [data[ragged(starts[i : i + block], lengths[i : i + block])] for i in range(0, len(starts), block)]
+    return np.concatenate([*parts, data[:0]])
+
+
+def equal_spans(data: np.ndarray, a: np.ndarray, b: np.ndarray, lengths: np.ndarray, block: int = 4096) -> np.ndarray:
+    """Whether the spans that start at ``a`` and ``b`` hold the same bytes; no length may be 0."""
+    parts = [np.empty(0, bool)]
+    for i in range(0, len(a), block):
+        own = lengths[i : i + block]
+        same = data[ragged(a[i : i + block], own)] == data[ragged(b[i : i + block], own)]
+        parts.append(np.logical_and.reduceat(same, np.cumsum(own) - own))
+    return np.concatenate(parts)
+
+
 @lru_cache(1)
 def _classes() -> np.ndarray:
     """Letter, number, white space or other for every code point."""
