@@ -88,6 +88,31 @@ def _keys(stream):
         )
 
 
+def _meetings(stream):
+    """Link the ids of sorted ``(key, id)`` rows to the first id under their key.
+
+    The first and last key of a partition may go on in another one, so their first
+    ids are returned too, with the key.
+    """
+    last = None
+    for batch in stream:
+        if not len(batch):
+            continue
+        keys, ids = batch.column("key").to_numpy(), batch.column("id").to_numpy()
+        opens = np.append(last is None or keys[0] != last[0], keys[1:] != keys[:-1])
+        heads = np.maximum.accumulate(np.where(opens, np.arange(len(keys)), -1))
+        least = np.where(heads < 0, ids[0] if last is None else last[1], ids[heads])
+        other = least != ids
+        src, dst, key = ids[other], least[other], np.zeros(int(other.sum()), np.int64)
+        edge = np.zeros(len(src), bool)
+        if last is None:
+            src, dst, key, edge = np.append(src, ids[0]), np.append(dst, ids[0]), np.append(key, keys[0]), np.append(edge, True)
+        last = (keys[-1], least[-1])
+        yield pa.RecordBatch.from_arrays([pa.array(src), pa.array(dst), pa.array(key, mask=~edge)], ["src", "dst", "key"])
+    if last is not None:
+        yield pa.RecordBatch.from_arrays([pa.array([last[1]]), pa.array([last[1]]), pa.array([last[0]])], ["src", "dst", "key"])
+
+
 def _common(hashes: np.ndarray, firsts: np.ndarray, columns: int = 4096) -> np.ndarray:
     """How many shingles each two of some sets share."""
     count = len(firsts) - 1
@@ -153,8 +178,10 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, id_colum
         sets.where("n_shingles > 0 and id is not null").groupBy("set_a", "set_b").agg(F.min("id").alias("id"), F.first("signature").alias("signature")), "distinct-sets"
     )
     keys = distinct.select("id", "signature").mapInArrow(_keys, "key long, id long")
-    met = keys.groupBy("key").agg(F.min("id").alias("least"), F.count("*").alias("n")).where("n > 1")
-    candidates = keep(connected_components(keys.join(met, "key").select(F.col("id").alias("src"), F.col("least").alias("dst"))), "candidates")
+    met = keep(keys.repartitionByRange("key", "id").sortWithinPartitions("key", "id").mapInArrow(_meetings, "src long, dst long, key long"), "meetings")
+    edges = met.where("key is not null").select("src", "key")
+    across = edges.join(edges.groupBy("key").agg(F.min("src").alias("dst")), "key").select("src", "dst")
+    candidates = keep(connected_components(met.where("key is null").select("src", "dst").union(across)), "candidates")
 
     counts = candidates.groupBy("component").agg(F.count("*").alias("members"))
     parts = F.ceil(F.col("members") / TEXTS_PER_TASK).cast("int")
