@@ -96,7 +96,9 @@ class Transducer:
             self.parts.setdefault(self.ids[self.texts[left] + self.texts[right]], (rank, left, right))
         self.lookahead = max(map(len, self.ids))
         self.endings = {t[i:] for t in self.ids for i in range(len(t))}
+        self.openings = dict.fromkeys((t[:i] for t in self.ids for i in range(1, len(t))), -1) | self.ids
         self.follows: dict[tuple[int, int], bool] = {}
+        self.edges: dict[int, dict[int, list[tuple[int, float]]]] = {1: {}, 2: {}}
         self.forget()
 
     def forget(self) -> None:
@@ -107,19 +109,24 @@ class Transducer:
 
     def _edge(self, token: int, side: int) -> list[tuple[int, float]]:
         """The tokens at one edge of ``token`` while it is built, with the merge that ends each."""
-        found, ends = [(token, float("inf"))], float("inf")
-        while token in self.parts:
-            ends, token = self.parts[token][0], self.parts[token][side]
-            found.append((token, ends))
+        found = self.edges[side].get(token)
+        if found is None:
+            at, found = token, [(token, float("inf"))]
+            while at in self.parts:
+                ends, at = self.parts[at][0], self.parts[at][side]
+                found.append((at, ends))
+            self.edges[side][token] = found
         return found
 
     def _first_crossing(self, left: int, right: int) -> tuple[int, int] | None:
         """The pair that the merge list would join across the boundary of two tokens."""
-        found = [
-            (rank, a, b) for a, a_ends in self._edge(left, 2) for b, b_ends in self._edge(right, 1)
-            if (rank := self.rank.get((a, b))) is not None and rank < a_ends and rank <= b_ends
-        ]
-        return min(found)[1:] if found else None
+        ranks, rights, first, pair = self.rank, self._edge(right, 1), float("inf"), None
+        for a, a_ends in self._edge(left, 2):
+            for b, b_ends in rights:
+                rank = ranks.get((a, b))
+                if rank is not None and rank < a_ends and rank <= b_ends and rank < first:
+                    first, pair = rank, (a, b)
+        return pair
 
     def _may_follow(self, before: int, token: int) -> bool:
         """Whether ``token`` can come after ``before``, or first where that is -1."""
@@ -138,9 +145,43 @@ class Transducer:
 
     def encode_unit(self, unit: bytes) -> list[int]:
         """Token ids of one unit, in memory bounded by the lookahead."""
-        whole = self.ids.get(unit)
-        if whole is not None and self._may_follow(-1, whole):
-            return [whole]
+        return self._encode_short(unit) if len(unit) <= self.lookahead else self._encode_long(unit)
+
+    def _encode_short(self, unit: bytes) -> list[int]:
+        """Encode a unit that fits into the lookahead.
+
+        Only one row of tokens that may follow each other spells the unit.  The
+        longest token is tried first; a boundary from which no row goes on is
+        left for good.
+        """
+        openings, known, size = self.openings, self.follows, len(unit)
+        at, ends, found, closed, options = 0, [0], [], set(), []
+        while at < size:
+            if len(options) == len(found):
+                matches, end = [], at + 1
+                while end <= size and (token := openings.get(unit[at:end])) is not None:
+                    if token >= 0:
+                        matches.append((token, end))
+                    end += 1
+                options.append(matches)
+            before = found[-1] if found else -1
+            while options[-1]:
+                token, end = options[-1].pop()
+                if end not in closed and ((fits := known.get((before, token))) or fits is None and self._may_follow(before, token)):
+                    found.append(token)
+                    ends.append(end)
+                    at = end
+                    break
+            else:
+                closed.add(at)
+                options.pop()
+                found.pop()
+                ends.pop()
+                at = ends[-1]
+        return found
+
+    def _encode_long(self, unit: bytes) -> list[int]:
+        """Read a unit byte by byte and pass on tokens once they are final."""
         ids, endings, known, follows = self.ids, self.endings, self.follows, self._may_follow
         done: list[int] = []
         base, last = 0, [-1]
