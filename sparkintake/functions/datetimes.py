@@ -76,10 +76,6 @@ def _split_fraction(pattern: str) -> tuple[str, str | None]:
     return base, sep
 
 
-def _session_tz() -> Column:
-    return F.current_timezone()
-
-
 def parse_timestamp(text: Column, pattern: str | None) -> Column:
     """Parse trimmed text to ``timestamp_ntz``; NULL when it does not parse."""
     value = trim_control(text)
@@ -88,13 +84,15 @@ def parse_timestamp(text: Column, pattern: str | None) -> Column:
     base, sep = _split_fraction(pattern)
     base = relax_pattern(base)
     if sep is not None:
-        # Optional fraction of 1 to 9 digits; Spark keeps microseconds and
-        # drops the rest, which truncates rather than rounds.
+        # Optional fraction; Spark reads 9 digits at most, keeps microseconds
+        # and drops the rest, which truncates rather than rounds.
+        value = F.regexp_replace(value, "(" + re.escape(sep) + "[0-9]{9})[0-9]+$", "$1")
         base = base + "[" + sep + "SSSSSSSSS]"
-    if _has_zone(base):
-        instant = F.try_to_timestamp(value, F.lit(base))
-        return F.convert_timezone(_session_tz(), F.lit("UTC"), instant.cast(T.TimestampNTZType()))
-    return F.try_to_timestamp(value, F.lit(base)).cast(T.TimestampNTZType())
+    if not _has_zone(base):
+        value, base = F.concat(value, F.lit(" +00:00")), base + " XXX"
+    # Counted from the epoch, so the session's zone and its clock changes play no part.
+    instant = F.unix_micros(F.try_to_timestamp(value, F.lit(base)))
+    return F.timestamp_add("MICROSECOND", instant, F.lit("1970-01-01 00:00:00").cast(T.TimestampNTZType()))
 
 
 def parse_date(text: Column, pattern: str | None) -> Column:

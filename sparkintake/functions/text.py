@@ -20,6 +20,16 @@ def full_match(col: Column | str, pattern: str) -> Column:
     return F.col(col).rlike(f"^(?:{pattern})$") if isinstance(col, str) else col.rlike(f"^(?:{pattern})$")
 
 
+def plain_path(path: Column) -> Column:
+    """A file's path without scheme and host, and with escapes such as ``%20`` undone.
+
+    Paths without a scheme are returned as they are.
+    """
+    scheme = "^[A-Za-z][A-Za-z0-9+.-]*:(//[^/]*)?(?=/)"
+    decoded = F.try_url_decode(F.replace(F.regexp_replace(path, scheme, ""), F.lit("+"), F.lit("%2B")))
+    return F.when(path.rlike(scheme), decoded).otherwise(path)
+
+
 def trim_control(col: Column) -> Column:
     """Trim every character up to U+0020 from both ends."""
     return F.btrim(col, F.lit(CONTROL_AND_SPACE))

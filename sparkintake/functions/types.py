@@ -35,7 +35,7 @@ def convert(text: Column, dtype: T.DataType, pattern: str | None = None) -> Colu
     """Convert text to ``dtype``; NULL when it does not convert exactly.
 
     * integral types: an optionally signed whole number within range;
-    * decimals: a plain decimal that fits without rounding or lost digits;
+    * decimals: a plain decimal with no more digits on either side than the type has;
     * float and double: any numeric literal;
     * dates and timestamps: by ``pattern`` (or a plain cast without one);
     * boolean: Spark's boolean literals;
@@ -48,10 +48,8 @@ def convert(text: Column, dtype: T.DataType, pattern: str | None = None) -> Colu
     if isinstance(dtype, _INTEGRAL):
         return F.when(text.rlike(_WHOLE_NUMBER), text.try_cast(dtype))
     if isinstance(dtype, T.DecimalType):
-        narrow = text.try_cast(dtype)
-        wide = text.try_cast(T.DecimalType(38, min(38 - (dtype.precision - dtype.scale), 18)))
-        exact = narrow.isNotNull() & (wide.isNull() | (narrow == wide))
-        return F.when(text.rlike(_PLAIN_DECIMAL) & exact, narrow)
+        fits = rf"^[+-]?0*[0-9]{{0,{dtype.precision - dtype.scale}}}(\.[0-9]{{0,{dtype.scale}}})?$"
+        return F.when(text.rlike(_PLAIN_DECIMAL) & text.rlike(fits), text.try_cast(dtype))
     if isinstance(dtype, (T.DoubleType, T.FloatType)):
         return F.when(text.rlike(_FLOATING), text.try_cast(dtype))
     return text.try_cast(dtype)

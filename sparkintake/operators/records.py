@@ -24,6 +24,7 @@ from sparkintake.functions.text import (
     full_match,
     normalize_field,
     normalize_fields,
+    plain_path,
     slice_layout,
     split_keep_empty,
 )
@@ -35,8 +36,8 @@ def drop_empty(records: DataFrame) -> DataFrame:
 
 
 def match_files(records: DataFrame, pattern: str, path_col: str = "file_path") -> DataFrame:
-    """Keep records of files whose path fully matches ``pattern``."""
-    return records.where(full_match(F.col(path_col), pattern))
+    """Keep records of files whose path, without scheme and host, fully matches ``pattern``."""
+    return records.where(full_match(plain_path(F.col(path_col)), pattern))
 
 
 def _edge_rows(records: DataFrame, n: int | Column, top: int, ascending: bool) -> DataFrame:

@@ -7,6 +7,8 @@ import re
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from sparkintake.functions.text import plain_path
+
 
 def _group_count(pattern: str) -> int | None:
     try:
@@ -24,6 +26,7 @@ def tag_values(path: Column, pattern: str, names: list[str] | tuple[str, ...]) -
     groups = _group_count(pattern)
     if groups is not None and groups < len(names):
         raise ValueError(f"pattern {pattern!r} has {groups} group(s) for {len(names)} column(s)")
+    path = plain_path(path)
     matched = path.rlike(pattern)
     out = []
     for i, name in enumerate(names, start=1):

@@ -29,7 +29,7 @@ from sparkintake.operators.records import (
     slice_fixed_width,
     split_fields,
 )
-from sparkintake.operators.tags import header_values
+from sparkintake.operators.tags import header_values, tag_values
 from sparkintake.operators.validate import FIELD_COUNT, RECORD_LENGTH, Check, TypedColumn, flag
 from sparkintake.spec import ROLE_AUDIT, ROLE_HEADER, ROLE_TAG, FeedSpec
 
@@ -50,12 +50,7 @@ def raw_fields(flagged: DataFrame) -> Column:
 
 def _raw_tags(path: Column, spec: FeedSpec) -> list[Column]:
     """Text of each tag group of the path; a path the pattern misses is an error."""
-    matched = path.rlike(spec.tag_pattern)
-    error = F.raise_error(F.concat(F.lit(f"tag pattern {spec.tag_pattern} does not match "), path))
-    return [
-        F.when(matched, F.regexp_extract(path, spec.tag_pattern, i)).otherwise(error).alias(f"_tag_{i}")
-        for i in range(1, len(spec.tag_columns) + 1)
-    ]
+    return tag_values(path, spec.tag_pattern, [f"_tag_{i}" for i in range(1, len(spec.tag_columns) + 1)])
 
 
 def strip_records(records: DataFrame, spec: FeedSpec) -> DataFrame:

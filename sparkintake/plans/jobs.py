@@ -8,6 +8,8 @@ reports, and the gate decision.  They only read; loads that write live in
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -372,7 +374,7 @@ def parse_csv_positional(records: DataFrame, columns: list[str], options: dict |
     and an empty field is NULL.
     """
     schema = ", ".join(f"`{c}` STRING" for c in columns)
-    opts = {"sep": ",", "quote": '"', "mode": "PERMISSIVE"}
+    opts = {"sep": ",", "quote": '"', "escape": '"', "mode": "PERMISSIVE"}
     opts.update(options or {})
     parsed = records.select("file_path", "pos", F.from_csv(F.col("value"), schema, opts).alias("_c"))
     return parsed.select("file_path", "pos", *[F.col("_c").getField(c).alias(c) for c in columns])
@@ -387,17 +389,17 @@ def parse_csv_with_header(records: DataFrame, columns: list[str], options: dict
     per file.
     """
     recs = drop_empty(records.select("file_path", "pos", "value"))
-    n = width or 2 * len(columns)
+    edges = file_edges(recs, header=1, with_header_text=True)
+    n = width or edges.agg(F.max(F.size(F.split(F.get("header_lines", 0), re.escape((options or {}).get("sep", ",")))))).first()[0] or len(columns)
     positional = [f"_f{i}" for i in range(n)]
     schema = ", ".join(f"{c} STRING" for c in positional)
-    opts = {"sep": ",", "quote": '"', "mode": "PERMISSIVE"}
+    opts = {"sep": ",", "quote": '"', "escape": '"', "mode": "PERMISSIVE"}
     opts.update(options or {})
 
     def as_array(text):
         parsed = F.from_csv(text, schema, opts)
         return F.array(*[parsed.getField(c) for c in positional])
 
-    edges = file_edges(recs, header=1, with_header_text=True)
     edges = edges.select(
         "file_path", "head_cut", F.transform(as_array(F.get("header_lines", 0)), lambda x: F.lower(F.trim(x))).alias("_names")
     )

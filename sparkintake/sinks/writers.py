@@ -130,6 +130,8 @@ def save_table(
     (``replace_partitions``); a new one is created with ``df``'s schema,
     partitioning and format, at ``path`` when given.
     """
+    if mode not in ("append", "overwrite", REPLACE_PARTITIONS):
+        raise ValueError(f"unknown write mode {mode!r}")
     spark = df.sparkSession
     if table_exists(spark, table):
         if mode == "overwrite":

@@ -188,7 +188,7 @@ def xml_elements(blobs: DataFrame, row_tag: str, encoding: str = "UTF-8") -> Dat
     """
     text = decode_text(F.col("content"), encoding)
     tag = re.escape(row_tag)
-    pattern = rf"(?s)<{tag}(?:\s[^>]*)?>.*?</{tag}>|<{tag}(?:\s[^>]*)?/>"
+    pattern = rf"(?s)<{tag}(?:\s[^>]*)?/>|<{tag}(?:\s[^>]*)?>.*?</{tag}>"
     items = blobs.select(F.col("path").alias("file_path"), F.regexp_extract_all(text, F.lit(pattern), 0).alias("_items"))
     return items.select("file_path", F.posexplode("_items").alias("pos", "value")).select(
         "file_path", (F.col("pos") + 1).cast("bigint").alias("pos"), "value"

@@ -102,7 +102,7 @@ class BatchLoader:
                 "passed", F.lit(not spec.validating) | (F.col("error_pct") <= F.lit(spec.error_threshold_pct))
             ).persist()
             failing = counts.where(~F.col("passed")).select(F.col("file_path").alias("source_file"))
-            kept = flagged.join(F.broadcast(failing), "source_file", "left_anti")
+            kept = flagged.join(failing, "source_file", "left_anti")
             valid = kept.where(F.size(FAILED) == 0)
             out = protect(valid, spec, target_columns(spec), self.key)
             part = f"batch_id={batch_id}"

@@ -29,7 +29,7 @@ def test_fraction_of_any_length_is_truncated_to_micros(spark):
         dt.datetime(2026, 11, 2, 7, 43, 55, 677000),
         dt.datetime(2026, 11, 2, 7, 43, 55, 84193),
         dt.datetime(2026, 11, 2, 7, 43, 55),
-        None,
+        dt.datetime(2026, 11, 2, 7, 43, 55, 123456),
     ]
 
 
@@ -47,7 +47,22 @@ def test_default_dates_are_a_plain_cast(spark):
 def test_exact_numeric_conversion(spark):
     df = spark.createDataFrame([(v,) for v in ["5", "-0.5", "12.345", "1,234.56", "12345678901.00", "1.230", None]], "v string")
     dec = [r[0] for r in df.select(convert(F.col("v"), T.DecimalType(12, 2))).collect()]
-    assert [None if d is None else str(d) for d in dec] == ["5.00", "-0.50", None, None, None, "1.23", None]
+    assert [None if d is None else str(d) for d in dec] == ["5.00", "-0.50", None, None, None, None, None]
     ints = spark.createDataFrame([(v,) for v in ["42", "+7", "1.5", "1000A00006", "99999999999999999999"]], "v string")
     got = [r[0] for r in ints.select(convert(F.col("v"), T.LongType())).collect()]
     assert got == [42, 7, None, None, None]
+
+
+def test_decimals_without_fraction_take_whole_numbers_only(spark):
+    df = spark.createDataFrame([("12.5",), ("0012",), ("1.0000000000000000001",)], "v string")
+    assert [r[0] for r in df.select(convert(F.col("v"), T.DecimalType(38, 0)).cast("string")).collect()] == [None, "12", None]
+
+
+def test_the_session_zone_does_not_shift_times(spark):
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        assert _ts(spark, ["8/3/2026 2:30:00"], "d/M/yyyy H:mm:ss") == [dt.datetime(2026, 3, 8, 2, 30)]
+        assert _ts(spark, ["2026-11-01T01:30:00 -05:00"], "yyyy-MM-dd'T'HH:mm:ss XXX") == [dt.datetime(2026, 11, 1, 6, 30)]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)

@@ -46,3 +46,36 @@ def test_rename_ignores_unknown_keys(spark):
     df = spark.createDataFrame([(1, "x")], "`src.id` int, `a b` string")
     out = rename_columns(df, {"src.id": "id", "missing": "m"})
     assert out.columns == ["id", "a b"]
+
+
+def test_patterns_match_the_path_inside_a_uri(spark):
+    from sparkintake.operators.records import match_files
+
+    paths = ["file:///landing/a b/x+1.dat".replace(" ", "%20"), "s3a://bucket/landing/a b/x+1.dat", "/landing/a b/x+1.dat", "/other/x+1.dat"]
+    records = spark.createDataFrame([(p, 1, "v") for p in paths], "file_path string, pos long, value string")
+    assert match_files(records, r"/landing/a b/x\+\d\.dat").count() == 3
+
+
+def test_wide_csv_headers_and_doubled_quotes(spark):
+    from sparkintake.plans.jobs import parse_csv_with_header
+
+    header = ",".join(f"h{i}" for i in range(14))
+    row = ",".join(["\"say \"\"hi\"\"\""] + [str(i) for i in range(1, 14)])
+    records = spark.createDataFrame([("f", 1, header), ("f", 2, row)], "file_path string, pos long, value string")
+    assert [tuple(r)[2:] for r in parse_csv_with_header(records, ["h13", "h0"]).collect()] == [("13", 'say "hi"')]
+
+
+def test_a_self_closing_element_is_its_own_row(spark):
+    from sparkintake.sources.structured import xml_elements
+
+    blobs = spark.createDataFrame([("f", bytearray(b'<item k="1"/><item><a>2</a></item>'))], "path string, content binary")
+    assert [r.value for r in xml_elements(blobs, "item").collect()] == ['<item k="1"/>', "<item><a>2</a></item>"]
+
+
+def test_an_unknown_write_mode_is_an_error(spark):
+    import pytest
+
+    from sparkintake.sinks.writers import save_table
+
+    with pytest.raises(ValueError, match="mode"):
+        save_table(spark.range(1), "never_written", mode="delta")
