@@ -43,8 +43,9 @@ def source_column_check(source: list[str], target: list[str]) -> tuple[bool, lis
 
 
 def rename_columns(df: DataFrame, mapping: dict[str, str]) -> DataFrame:
-    """Rename source columns to target names; keys the frame lacks are ignored."""
-    return df.select(*[F.col(f"`{c}`").alias(mapping.get(c, c)) for c in df.columns])
+    """Rename source columns to target names, matched ignoring case; keys the frame lacks are ignored."""
+    names = {source.lower(): target for source, target in mapping.items()}
+    return df.select(*[F.col(f"`{c}`").alias(names.get(c.lower(), c)) for c in df.columns])
 
 
 def derive_columns(df: DataFrame, expressions: dict[str, str]) -> DataFrame:

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import re
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -493,6 +493,27 @@ SOURCE_PATHS = {
 }
 
 
+def resent_files(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Text files that repeat the records of another file, in the same order, with the original's path.
+
+    Files are first compared by sums of record hashes that ignore the order; only
+    those with equal sums are sorted.  The original has the smallest path.
+    """
+    lines = Landing(spark, landing_dir).table("landed_lines").select("file_path", "pos", "value")
+
+    def digests(*values):
+        return [F.sum(F.xxhash64(*values, F.lit(seed)).cast("decimal(20,0)")).alias(f"digest_{seed}") for seed in (1, 2)]
+
+    def repeated(files: DataFrame) -> DataFrame:
+        return files.withColumns({"original": F.min("file_path").over(same), "copies": F.count("*").over(same)}).where("copies > 1")
+
+    same = Window.partitionBy("records", "digest_1", "digest_2")
+    alike = repeated(lines.groupBy("file_path").agg(F.count("*").alias("records"), *digests("value"))).select("file_path")
+    ranked = lines.join(alike, "file_path").withColumn("at", F.row_number().over(Window.partitionBy("file_path").orderBy("pos", "value")))
+    files = ranked.groupBy("file_path").agg(F.count("*").alias("records"), *digests("at", "value"))
+    return repeated(files).where("file_path <> original").select("file_path", "original", "records")
+
+
 def reconcile_manifest(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Per file: listed in the manifest, content present, its dataset and source row count.
 

@@ -30,3 +30,12 @@ def test_missing_and_unlisted_files(spark, scratch):
         "/in/b.dat": ("demo", "missing", 0),
         "/in/c.dat": ("demo", "unlisted", 1),
     }
+
+
+def test_resent_files_have_the_same_records_in_order(spark, tmp_path):
+    from sparkintake.plans.jobs import resent_files
+
+    files = {"/b": ["x", "", "y"], "/a": ["x", "", "y"], "/c": ["y", "", "x"], "/d": ["x", "", "y "], "/e": ["x"], "/f": ["x", "", "y"]}
+    rows = [(path, 10 * i + len(path) + ord(path[1]), v) for path, values in files.items() for i, v in enumerate(values)]
+    spark.createDataFrame(rows, "file_path string, pos long, value string").write.parquet(str(tmp_path / "landed_lines.parquet"))
+    assert sorted(map(tuple, resent_files(spark, str(tmp_path)).collect())) == [("/b", "/a", 3), ("/f", "/a", 3)]
