@@ -7,10 +7,12 @@ Header and footer stripping needs the first or last *n* records of every
 file.  A window over a whole file would send that file to one task, and one
 delivery may hold a large share of all rows.  Instead the rank filter uses a
 literal limit, which lets Spark insert a partial ``WindowGroupLimit`` before
-the shuffle: each map task forwards at most *n* rows per file.  The result is
-one small row per file (the cut positions and header text), joined back on
-``file_path``; adaptive execution broadcasts that side when its measured size
-is small and falls back to a skew-aware sort-merge join otherwise.
+the shuffle: each map task forwards at most *n* rows per file.  A single
+header or footer record needs no ranks, only each file's first and last
+position.  The result is one small row per file (the cut positions and header
+text).  It is written to the shared folder before it is joined back on
+``file_path``, so the planner knows its size: records are shuffled only when
+there are too many files to broadcast.
 """
 
 from __future__ import annotations
@@ -28,6 +30,7 @@ from sparkintake.functions.text import (
     slice_layout,
     split_keep_empty,
 )
+from sparkintake.sinks.shared import keep
 
 
 def drop_empty(records: DataFrame) -> DataFrame:
@@ -57,6 +60,11 @@ def _edge_rows(records: DataFrame, n: int | Column, top: int, ascending: bool) -
     return limited.where(F.col("_rank") <= F.col("_n")) if per_file else limited
 
 
+def _counted(n: int | Column) -> Column:
+    """The position of records in files that have ``n`` header or footer records at all."""
+    return F.col("pos") if isinstance(n, int) else F.when(n > 0, F.col("pos"))
+
+
 def file_edges(
     records: DataFrame,
     header: int | Column = 0,
@@ -75,6 +83,13 @@ def file_edges(
     """
     top_h = header if isinstance(header, int) else (max_header or 0)
     top_f = footer if isinstance(footer, int) else (max_footer or 0)
+    if max(top_h, top_f) == 1 and not with_header_text:
+        cuts = []
+        if top_h:
+            cuts.append(F.min(_counted(header)).alias("head_cut"))
+        if top_f:
+            cuts.append(F.max(_counted(footer)).alias("tail_cut"))
+        return records.groupBy("file_path").agg(*cuts)
     files = None
     if top_h > 0:
         aggs = [F.max("pos").alias("head_cut")]
@@ -94,17 +109,17 @@ def apply_edges(records: DataFrame, edges: DataFrame | None) -> DataFrame:
     """Drop records at or before ``head_cut`` and at or after ``tail_cut``.
 
     Other columns of ``edges`` (per-file values such as header tags) are
-    carried onto every kept record.
+    carried onto every kept record.  Writes ``edges`` to the shared folder.
     """
     if edges is None:
         return records
-    joined = records.join(edges, "file_path", "left")
-    keep = F.lit(True)
+    joined = records.join(keep(edges, "file-edges"), "file_path", "left")
+    inside = F.lit(True)
     if "head_cut" in edges.columns:
-        keep = keep & (F.col("head_cut").isNull() | (F.col("pos") > F.col("head_cut")))
+        inside = inside & (F.col("head_cut").isNull() | (F.col("pos") > F.col("head_cut")))
     if "tail_cut" in edges.columns:
-        keep = keep & (F.col("tail_cut").isNull() | (F.col("pos") < F.col("tail_cut")))
-    return joined.where(keep).drop("head_cut", "tail_cut")
+        inside = inside & (F.col("tail_cut").isNull() | (F.col("pos") < F.col("tail_cut")))
+    return joined.where(inside).drop("head_cut", "tail_cut")
 
 
 def strip_header_footer(

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from sparkintake.functions.types import convert, failed
+from sparkintake.sinks.shared import keep as keep_table
 
 FAILED = "failed_columns"
 FIELD_COUNT = "field_count"
@@ -94,16 +95,19 @@ def split_rejects(flagged: DataFrame) -> tuple[DataFrame, DataFrame]:
     return flagged.where(is_valid()), flagged.where(~is_valid())
 
 
-def quality_counts(flagged: DataFrame, file_col: str = "source_file") -> DataFrame:
+def quality_counts(flagged: DataFrame, file_col: str = "source_file", files: DataFrame | None = None) -> DataFrame:
     """Per file: ``total``, ``valid``, ``invalid`` and floored ``error_pct``.
 
     One aggregation with map-side partial counts, so a very large file costs
-    no more shuffle than a small one.
+    no more shuffle than a small one.  ``files`` (distinct ``file_path``) adds
+    the files without a single record, with zero counts.
     """
     counts = flagged.groupBy(F.col(file_col).alias("file_path")).agg(
         F.count(F.lit(1)).alias("total"),
         F.count_if(is_valid()).alias("valid"),
     )
+    if files is not None:
+        counts = files.select("file_path").join(counts, "file_path", "left").fillna(0, ["total", "valid"])
     counts = counts.withColumn("invalid", F.col("total") - F.col("valid"))
     return counts.select(
         "file_path",
@@ -137,18 +141,20 @@ def threshold_breaches(counts: DataFrame, threshold: float) -> DataFrame:
 class ErrorThresholdExceeded(RuntimeError):
     """Raised before any write when files fail their error threshold.
 
-    ``count`` is the number of breaching files, ``sample`` up to 20 of them
-    (worst first) and ``frame`` all of them as a DataFrame, so callers can
-    exclude them without bringing the list to the driver.
+    ``count`` is the number of breaching files among ``files``, ``sample`` up
+    to 20 of them (worst first) and ``frame`` all of them, as a table in the
+    shared folder that the message names, so callers can exclude them without
+    bringing the list to the driver.
     """
 
-    def __init__(self, count: int, sample: list[tuple[str, int]], threshold: float, frame: DataFrame | None = None):
+    def __init__(self, count: int, sample: list[tuple[str, int]], threshold: float, frame: DataFrame, files: int):
         self.count = count
         self.sample = sample
         self.threshold = threshold
         self.frame = frame
+        self.files = files
         shown = ", ".join(f"{p} ({e}%)" for p, e in sample)
-        more = "" if count <= len(sample) else f" and {count - len(sample)} more"
+        more = "" if count <= len(sample) else f" and {count - len(sample)} more, all listed in {frame.inputFiles()[0].rpartition('/')[0]}"
         super().__init__(f"error threshold {threshold}% exceeded by {count} file(s): {shown}{more}")
 
 
@@ -160,5 +166,6 @@ def enforce_error_threshold(counts: DataFrame, threshold: float) -> DataFrame:
     breaches = threshold_breaches(counts, threshold)
     sample = breaches.orderBy(F.desc("error_pct"), "file_path").limit(20).collect()
     if sample:
-        raise ErrorThresholdExceeded(breaches.count(), [(r["file_path"], r["error_pct"]) for r in sample], threshold, breaches)
+        breaches = keep_table(breaches, "threshold-breaches")
+        raise ErrorThresholdExceeded(breaches.count(), [(r["file_path"], r["error_pct"]) for r in sample], threshold, breaches, counts.count())
     return breaches

@@ -10,15 +10,17 @@ from sparkintake.functions.ebcdic import decode_field
 from sparkintake.functions.protect import row_hash
 from sparkintake.operators.nested import explode_arrays, flatten_nested, flatten_structs
 from sparkintake.plans.feeds import prepare_nested
-from sparkintake.plans.ingest import Target, load
 from sparkintake.plans.jobs import latest_path
 from sparkintake.plans.landing import Landing
-from sparkintake.plans.loads import LOAD_ID, new_load_id, written_rows
+from sparkintake.plans.loads import LOAD_ID, new_load_id, recorded_load, written_rows
 from sparkintake.sinks.writers import save_table
 from sparkintake.sources.blobs import length_prefixed_records, select_blobs
 from sparkintake.sources.structured import (
     CORRUPT,
     check_source_columns,
+    declared_fields,
+    infer_json_schema,
+    infer_xml_schema,
     parse_json_records,
     parse_xml_elements,
     with_target_types,
@@ -80,40 +82,42 @@ def read_member_xml(spark: SparkSession, landing_dir: str) -> DataFrame:
     return parsed.withColumn("pos", F.col("pos").cast("bigint")).withColumnRenamed("pos", "item_no")
 
 
-def _member_load(spark, landing_dir, database, key, dataset, flat):
+def flat_members(landing: Landing, dataset: str) -> DataFrame:
+    """Documents of a JSON or XML member feed, flattened; fields the target does not declare are not read."""
+    spec = landing.feed(dataset)
+    names = [n for c in spec.data_columns for n in (c.name, c.flat_name, c.source_name) if n]
+    if spec.reader_format == "xml":
+        elements = member_xml_elements(landing, dataset)
+        parsed = parse_xml_elements(elements, declared_fields(infer_xml_schema(elements), names), as_text=True)
+    else:
+        records = member_json_records(landing, dataset)
+        parsed = parse_json_records(records, declared_fields(infer_json_schema(records), names), as_text=True)
+    return flatten_nested(parsed, NESTED_SEP)
+
+
+def _member_load(spark, landing_dir, database, key, dataset):
     landing = Landing(spark, landing_dir)
     spec = landing.feed(dataset)
-    flagged = prepare_nested(flat, spec)
+    flagged = prepare_nested(flat_members(landing, dataset), spec)
     load_id = new_load_id()
     columns = [c.flat_name for c in spec.data_columns] + ["source_file"]
     raw = [F.get(F.col("raw_fields"), i).alias(c.flat_name) for i, c in enumerate(spec.data_columns)]
     table = f"{database}.{spec.target_table}"
-    result = load(
-        flagged,
-        spec,
-        Target(table=table),
-        columns,
-        raw,
-        key=key,
-        audit={LOAD_ID: F.lit(load_id)},
+    result = recorded_load(
+        flagged, spec, database, columns, raw, load_id,
+        key=key, audit={LOAD_ID: F.lit(load_id)}, files=landing.files(spec), run=f"{LOAD_ID}={load_id}",
     )
     return written_rows(spark, table, load_id, columns), result
 
 
 def ingest_member_json(spark: SparkSession, landing_dir: str, database: str, key: str) -> DataFrame:
     """Load member JSON: keys matched ignoring case, structs flattened, arrays exploded, validated, contacts encrypted."""
-    landing = Landing(spark, landing_dir)
-    parsed = parse_json_records(member_json_records(landing), as_text=True)
-    flat = flatten_nested(parsed, NESTED_SEP)
-    return _member_load(spark, landing_dir, database, key, "members_json", flat)[0]
+    return _member_load(spark, landing_dir, database, key, "members_json")[0]
 
 
 def ingest_member_xml(spark: SparkSession, landing_dir: str, database: str, key: str) -> DataFrame:
     """Load member XML items into the same flat member target as the JSON feed."""
-    landing = Landing(spark, landing_dir)
-    parsed = parse_xml_elements(member_xml_elements(landing), as_text=True)
-    flat = flatten_nested(parsed, NESTED_SEP)
-    return _member_load(spark, landing_dir, database, key, "members_xml", flat)[0]
+    return _member_load(spark, landing_dir, database, key, "members_xml")[0]
 
 
 # --- snapshots ----------------------------------------------------------------------
@@ -248,13 +252,8 @@ def run_feed(spark: SparkSession, landing_dir: str, dataset: str, database: str,
     landing = Landing(spark, landing_dir)
     spec = landing.feed(dataset)
     fmt = spec.reader_format
-    if fmt == "json":
-        parsed = parse_json_records(member_json_records(landing, dataset), as_text=True)
-        _, result = _member_load(spark, landing_dir, database, key, dataset, flatten_nested(parsed, NESTED_SEP))
-        return spec.target_table, result.rows_written, result.rows_rejected
-    if fmt == "xml":
-        parsed = parse_xml_elements(member_xml_elements(landing, dataset), as_text=True)
-        _, result = _member_load(spark, landing_dir, database, key, dataset, flatten_nested(parsed, NESTED_SEP))
+    if fmt in ("json", "xml"):
+        _, result = _member_load(spark, landing_dir, database, key, dataset)
         return spec.target_table, result.rows_written, result.rows_rejected
     if fmt == "parquet":
         written = ingest_member_snapshot(spark, landing_dir, database)

@@ -2,15 +2,15 @@
 
 :func:`load` takes a flagged frame (see :mod:`sparkintake.plans.feeds`) and
 
-1. persists it, so the gate, the valid write and the reject write read the
+1. persists it, so the gate, the reject write and the valid write read the
    source once;
 2. computes per-file quality counts in one aggregation and raises
    :class:`~sparkintake.operators.validate.ErrorThresholdExceeded` before
    anything is written if any file breaches the threshold;
 3. hashes the valid rows' data columns (on plain values), encrypts the chosen
    columns and adds audit constants;
-4. writes valid rows to the target (catalog table or path) and rejects, with
-   their raw text and failing column names, to ``<target>.rejected``.
+4. writes rejects, with their raw text and failing column names, to
+   ``<target>.rejected``, then valid rows to the target (catalog table or path).
 """
 
 from __future__ import annotations
@@ -22,6 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sparkintake.functions.protect import encrypt, row_hash
+from sparkintake.operators.conform import rename_columns
 from sparkintake.operators.validate import FAILED, enforce_error_threshold, quality_counts, split_rejects
 from sparkintake.sinks.writers import save_table, table_location, write_files, write_rejects
 from sparkintake.spec import FeedSpec
@@ -108,31 +109,42 @@ def load(
     key: str | None = None,
     audit: dict[str, Column] | None = None,
     mode: str | None = None,
+    files: DataFrame | None = None,
+    run: str | None = None,
+    renames: dict[str, str] | None = None,
 ) -> LoadResult:
-    """Gate every file, then write valid rows and rejects.  Nothing is written on failure."""
+    """Gate every file, then write rejects and valid rows.  Nothing is written when the gate fails.
+
+    ``files`` lists the feed's files, so that those without records count too.
+    ``run`` (``name=value``) is the folder of this load's rejects; loading the
+    same run again replaces it.  ``audit`` adds columns to the valid rows, from
+    constants or from their other columns; ``renames`` then renames columns.
+    """
     spark = flagged.sparkSession
     flagged = flagged.persist(StorageLevel.MEMORY_AND_DISK)
     counts = None
     try:
-        counts = quality_counts(flagged).persist()
+        counts = quality_counts(flagged, files=files).persist()
         if spec.validating:
             enforce_error_threshold(counts, spec.error_threshold_pct)
         valid, rejected = split_rejects(flagged)
         out = protect(valid, spec, columns, key)
         if audit:
             out = out.withColumns(audit)
+        if renames:
+            out = rename_columns(out, renames)
+        totals = counts.agg(
+            F.sum("valid").alias("v"), F.sum("invalid").alias("r"), F.count(F.lit(1)).alias("f")
+        ).first()
+        n_valid, n_rejected, n_files = int(totals["v"] or 0), int(totals["r"] or 0), int(totals["f"])
+        if n_rejected or run:
+            write_rejects(reject_frame(rejected, raw_columns, key, spec), target.rejects_location(spark), run=run)
         write_mode = mode or spec.write_mode
         if target.table:
             save_table(out, target.table, write_mode, spec.partition_columns, target.fmt, target.table_path)
         else:
             write_files(out, target.uri, target.key, target.fmt, write_mode, partition_by=spec.partition_columns)
-        totals = counts.agg(
-            F.sum("valid").alias("v"), F.sum("invalid").alias("r"), F.count(F.lit(1)).alias("f")
-        ).first()
-        n_valid, n_rejected, files = int(totals["v"] or 0), int(totals["r"] or 0), int(totals["f"])
-        if n_rejected:
-            write_rejects(reject_frame(rejected, raw_columns, key, spec), target.rejects_location(spark))
-        return LoadResult(out, rejected, counts, n_valid, n_rejected, files)
+        return LoadResult(out, rejected, counts, n_valid, n_rejected, n_files)
     finally:
         if counts is not None:
             counts.unpersist()

@@ -244,15 +244,19 @@ def txn_frames(spark: SparkSession, landing_dir: str) -> DataFrame:
     )
 
 
+def _txn_counts(landing: Landing) -> DataFrame:
+    return file_quality_counts(prepare_txn(landing), files=landing.files(landing.feed(TXN)))
+
+
 def txn_quality_counts(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Per txn file: total, valid and invalid records, and the floored error percentage."""
-    return file_quality_counts(prepare_txn(Landing(spark, landing_dir)))
+    return _txn_counts(Landing(spark, landing_dir))
 
 
 def txn_threshold_breaches(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Txn files whose floored error percentage exceeds the feed's threshold (empty: may load)."""
     landing = Landing(spark, landing_dir)
-    counts = file_quality_counts(prepare_txn(landing))
+    counts = _txn_counts(landing)
     return threshold_breaches(counts, landing.feed(TXN).error_threshold_pct)
 
 
@@ -260,7 +264,7 @@ def txn_gate(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Per delivered txn file: records, rejects, floored error percentage and whether it passes."""
     landing = Landing(spark, landing_dir)
     threshold = landing.feed(TXN).error_threshold_pct
-    counts = file_quality_counts(prepare_txn(landing))
+    counts = _txn_counts(landing)
     return counts.select(
         F.col("file_path").alias("source_file"),
         "total",
@@ -443,22 +447,19 @@ VALIDATED = ("txn", "ledger", "policies", "members_json")
 
 def quality_report(spark: SparkSession, landing_dir: str, datasets: tuple[str, ...] = VALIDATED) -> DataFrame:
     """Per dataset: files, records, accepted, rejected, files over threshold and the worst percentage."""
-    from sparkintake.plans.documents import member_json_records
+    from sparkintake.plans.documents import flat_members
     from sparkintake.plans.feeds import prepare_nested
     from sparkintake.plans.loads import flagged_frame
-    from sparkintake.operators.nested import flatten_nested
-    from sparkintake.sources.structured import parse_json_records
 
     landing = Landing(spark, landing_dir)
     parts = []
     for name in datasets:
         spec = landing.feed(name)
         if spec.reader_format == "json":
-            flat = flatten_nested(parse_json_records(member_json_records(landing, name), as_text=True), "_")
-            flagged = prepare_nested(flat, spec)
+            flagged = prepare_nested(flat_members(landing, name), spec)
         else:
             flagged = flagged_frame(landing, spec)
-        counts = file_quality_counts(flagged)
+        counts = file_quality_counts(flagged, files=landing.files(spec))
         parts.append(
             counts.agg(
                 F.count(F.lit(1)).alias("files"),

@@ -15,9 +15,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparkintake.functions.text import full_match
+from sparkintake.operators.records import match_files
 from sparkintake.spec import FeedSpec, feed_from_row
 
 
+def _path_column(source: DataFrame) -> str:
+    return "path" if "path" in source.columns else "file_path"
+
+
 class Landing:
     """Tables of one landing zone, and the feed specifications it carries."""
 
@@ -47,8 +52,18 @@ class Landing:
         except KeyError:
             raise KeyError(f"unknown dataset {dataset!r}") from None
 
-    def source(self, spec: FeedSpec) -> DataFrame:
-        return self.table(spec.source_table)
+    def source(self, spec: FeedSpec, without: DataFrame | None = None) -> DataFrame:
+        """The feed's source rows, less those of the files that ``without`` lists as ``file_path``."""
+        rows = self.table(spec.source_table)
+        if without is None:
+            return rows
+        path = _path_column(rows)
+        return rows.join(without.select(F.col("file_path").alias(path)), path, "left_anti")
+
+    def files(self, spec: FeedSpec, without: DataFrame | None = None) -> DataFrame:
+        """The distinct ``file_path`` of every file the feed's pattern claims, also of files without records."""
+        rows = self.source(spec, without)
+        return match_files(rows.select(F.col(_path_column(rows)).alias("file_path")), spec.file_pattern).distinct()
 
     def per_file_option(self, path: Column, source_table: str, option: str) -> tuple[Column, int]:
         """An integer option of the dataset whose pattern fully matches ``path``.

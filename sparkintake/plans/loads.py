@@ -14,14 +14,14 @@ from __future__ import annotations
 import uuid
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sparkintake.operators.validate import ErrorThresholdExceeded
+from sparkintake.operators.validate import ErrorThresholdExceeded, enforce_error_threshold, quality_counts
 from sparkintake.plans.feeds import prepare_delimited, prepare_fixed_width, raw_columns, target_columns
 from sparkintake.plans.ingest import LoadResult, Target, load
 from sparkintake.plans.landing import Landing
-from sparkintake.sinks.writers import REPLACE_PARTITIONS, append_table, new_changes, save_table
+from sparkintake.sinks.writers import REPLACE_PARTITIONS, append_table, clear_partition, new_changes, save_table
 from sparkintake.sources.blobs import compressed_lines, select_blobs, text_records
 from sparkintake.spec import FeedSpec
 
@@ -32,9 +32,9 @@ def new_load_id() -> str:
     return "load-" + uuid.uuid4().hex[:16]
 
 
-def flagged_frame(landing: Landing, spec: FeedSpec) -> DataFrame:
-    """The flagged frame of a line-based, compressed or control-character feed."""
-    source = landing.source(spec)
+def flagged_frame(landing: Landing, spec: FeedSpec, without: DataFrame | None = None) -> DataFrame:
+    """The flagged frame of a line-based, compressed or control-character feed, less the files ``without`` lists."""
+    source = landing.source(spec, without)
     if spec.reader_format == "fixedwidth":
         return prepare_fixed_width(source, spec)
     if spec.source_table == "raw_blobs":
@@ -59,45 +59,50 @@ def record_load(spark: SparkSession, database: str, row: tuple) -> None:
     save_table(spark.createDataFrame([row], HISTORY_SCHEMA), f"{database}.{HISTORY_TABLE}")
 
 
+def recorded_load(
+    flagged: DataFrame, spec: FeedSpec, database: str, columns: list[str], raw: list[Column], load_id: str, table: str | None = None, **options
+) -> LoadResult:
+    """Gate and write a flagged frame to ``<database>.<table>`` (default: the feed's target).
+
+    Every run, loaded or stopped by the gate, leaves one row in the database's
+    load history; its ``files`` are all files the gate judged.  ``options``
+    are those of :func:`~sparkintake.plans.ingest.load`.
+    """
+    spark, table, started = flagged.sparkSession, table or spec.target_table, datetime.now()
+    try:
+        result = load(flagged, spec, Target(table=f"{database}.{table}"), columns, raw, **options)
+    except ErrorThresholdExceeded as exc:
+        record_load(spark, database, (spec.dataset, table, load_id, "gate_failed", exc.files, 0, 0, started, datetime.now()))
+        raise
+    record_load(
+        spark, database, (spec.dataset, table, load_id, "loaded", result.files, result.rows_written, result.rows_rejected, started, datetime.now())
+    )
+    return result
+
+
 def load_feed(
     landing: Landing,
     spec: FeedSpec,
     database: str,
     key: str | None = None,
     load_id: str | None = None,
-    flagged: DataFrame | None = None,
+    without: DataFrame | None = None,
     mode: str | None = None,
+    added: dict[str, Column] | None = None,
+    renames: dict[str, str] | None = None,
 ) -> tuple[LoadResult, str]:
     """Prepare, gate and write one feed; returns the result and the table name.
 
-    Every run, loaded or stopped by the gate, leaves one row in the
-    database's load history.
+    Files that ``without`` lists as ``file_path`` are left out.  ``added``
+    gives further target columns: constants for audit, or expressions over the
+    feed's columns.  ``renames`` maps column names to those of the target.
     """
-    spark = landing.spark
-    table = f"{database}.{spec.target_table}"
     load_id = load_id or new_load_id()
-    flagged = flagged if flagged is not None else flagged_frame(landing, spec)
-    started = datetime.now()
-    try:
-        result = load(
-            flagged,
-            spec,
-            Target(table=table),
-            target_columns(spec),
-            raw_columns(spec),
-            key=key,
-            audit={LOAD_ID: F.lit(load_id)},
-            mode=mode,
-        )
-    except ErrorThresholdExceeded as exc:
-        record_load(spark, database, (spec.dataset, spec.target_table, load_id, "gate_failed", exc.count, 0, 0, started, datetime.now()))
-        raise
-    record_load(
-        spark,
-        database,
-        (spec.dataset, spec.target_table, load_id, "loaded", result.files, result.rows_written, result.rows_rejected, started, datetime.now()),
+    result = recorded_load(
+        flagged_frame(landing, spec, without), spec, database, target_columns(spec), raw_columns(spec), load_id,
+        key=key, audit={**(added or {}), LOAD_ID: F.lit(load_id)}, mode=mode, files=landing.files(spec, without), run=f"{LOAD_ID}={load_id}", renames=renames,
     )
-    return result, table
+    return result, f"{database}.{spec.target_table}"
 
 
 def written_rows(spark: SparkSession, table: str, load_id: str, columns: list[str]) -> DataFrame:
@@ -142,7 +147,8 @@ def ingest_run_folder(spark: SparkSession, landing_dir: str, database: str, run_
     """Load only the uncompressed txn files delivered under ``run_id``; a rerun replaces that run's rows.
 
     The target is partitioned by ``run_id`` and written with dynamic
-    partition overwrite, so other runs are untouched.
+    partition overwrite, so other runs are untouched.  A rerun without any
+    accepted row leaves the run empty.
     """
     landing = Landing(spark, landing_dir)
     spec = landing.feed("txn").with_options(hash_column=None, encrypt_columns=(), partition_columns=("run_id",))
@@ -153,7 +159,11 @@ def ingest_run_folder(spark: SparkSession, landing_dir: str, database: str, run_
     flagged = prepare_delimited(records, spec).withColumn("run_id", F.lit(run_id))
     columns = target_columns(spec) + ["run_id"]
     target = f"{database}.{table}"
-    load(flagged, spec, Target(table=target), columns, raw_columns(spec), mode=REPLACE_PARTITIONS)
+    result = recorded_load(
+        flagged, spec, database, columns, raw_columns(spec), new_load_id(), table, mode=REPLACE_PARTITIONS, files=files.distinct(), run=f"run_id={run_id}"
+    )
+    if not result.rows_written:
+        clear_partition(spark, target, "run_id", run_id)
     return spark.table(target).where(F.col("run_id") == run_id).select(*columns)
 
 
@@ -167,9 +177,7 @@ def load_passing_files(spark: SparkSession, landing_dir: str, database: str, dat
     try:
         _, table = load_feed(landing, spec, database, key)
     except ErrorThresholdExceeded as exc:
-        failing = exc.frame.select(F.col("file_path").alias("source_file"))
-        flagged = flagged_frame(landing, spec).join(failing, "source_file", "left_anti")
-        _, table = load_feed(landing, spec, database, key, flagged=flagged)
+        _, table = load_feed(landing, spec, database, key, without=exc.frame)
     return spark.table(table).select(*target_columns(spec))
 
 
@@ -178,10 +186,12 @@ def append_txn_changes(spark: SparkSession, landing_dir: str, table: str) -> Dat
 
     Business values are the eight data columns, compared NULL-safely.  The
     accepted rows are unencrypted and unhashed; a rerun appends nothing.
+    Nothing is appended when a file exceeds the feed's error threshold.
     """
     landing = Landing(spark, landing_dir)
     spec = landing.feed("txn")
     flagged = flagged_frame(landing, spec)
+    enforce_error_threshold(quality_counts(flagged, files=landing.files(spec)), spec.error_threshold_pct)
     business = [c.flat_name for c in spec.data_columns]
     incoming = flagged.where(F.size("failed_columns") == 0).select(*target_columns(spec))
     fresh = new_changes(incoming, spark.table(table), business)

@@ -115,6 +115,14 @@ def replace_partitions(df: DataFrame, table: str) -> None:
         aligned.write.insertInto(table, overwrite=True)
 
 
+def clear_partition(spark: SparkSession, table: str, column: str, value: str) -> None:
+    """Remove the rows of one partition of ``table``; others stay."""
+    none = spark.createDataFrame([], T.StructType([f for f in spark.table(table).schema.fields if f.name != column]))
+    quoted = value.replace("\\", "\\\\").replace("'", "\\'")
+    with _overwrite_mode(spark, "static"):
+        spark.sql(f"INSERT OVERWRITE TABLE {table} PARTITION (`{column}` = '{quoted}') SELECT * FROM {{none}}", none=none)
+
+
 def save_table(
     df: DataFrame,
     table: str,
@@ -150,20 +158,29 @@ def save_table(
 
 
 def table_location(spark: SparkSession, table: str) -> str:
-    """Storage location of a catalog table."""
+    """Storage location of a catalog table, or the one that a new table of that name would get."""
+    if not table_exists(spark, table):
+        database, _, name = table.rpartition(".")
+        folder = spark.catalog.getDatabase(database or spark.catalog.currentDatabase()).locationUri
+        return f"{folder.rstrip('/')}/{name.lower()}"
     rows = spark.sql(f"DESCRIBE TABLE EXTENDED {table}").where(F.col("col_name") == "Location").collect()
     if not rows:
         raise ValueError(f"{table} has no location")
     return rows[0]["data_type"]
 
 
-def write_rejects(rejects: DataFrame, path: str, fmt: str = "parquet") -> str:
+def write_rejects(rejects: DataFrame, path: str, fmt: str = "parquet", run: str | None = None) -> str:
     """Append rejected rows to ``path`` (``<target>.rejected``) with safe column names.
 
+    With ``run`` (``name=value``) they form that partition of ``path`` and
+    replace the rows an earlier attempt at the same run left there.
     A failed write raises; rejects are never silently lost.
     """
     renamed = rejects.toDF(*[safe_name(c) for c in rejects.columns])
-    renamed.write.format(fmt).mode("append").save(path)
+    if run:
+        renamed.write.format(fmt).mode("overwrite").save(f"{path}/{run}")
+    else:
+        renamed.write.format(fmt).mode("append").save(path)
     return path
 
 

@@ -8,8 +8,7 @@ Spark's 2 GB value limit.
 Text decoding and record splitting stay in Spark expressions.  Only
 decompression and length-prefixed framing, which Spark has no expression
 for, run in Python, batch by batch through Arrow (``mapInPandas``); output
-is yielded in bounded batches of records, and one file's decoded content is
-the largest thing a task holds.
+is yielded in bounded batches of records while the file is being unpacked.
 """
 
 from __future__ import annotations
@@ -19,6 +18,7 @@ import io
 import re
 import sys
 import zipfile
+from itertools import islice
 
 import pandas as pd
 from pyspark import cloudpickle
@@ -80,26 +80,27 @@ def text_records(blobs: DataFrame, delimiter: str, encoding: str | None = "UTF-8
     ).select("file_path", (F.col("pos") + number_from).cast("bigint").alias("pos"), "value")
 
 
-def _lines_of(data: bytes, encoding: str, keep_cr: bool = True) -> list[str]:
-    text = data.decode(encoding, errors="replace")
-    return [line for line in text.split("\n") if len(line) > 0]
+def _lines(stream, encoding: str):
+    """The non-empty lines of a binary stream, numbered from 1, decoded as they are asked for."""
+    text = io.TextIOWrapper(stream, encoding=encoding, errors="replace", newline="\n")
+    return enumerate((line for line in (raw.removesuffix("\n") for raw in text) if line), start=1)
+
+
+def _frames(rows, columns: list[str], size: int = 10000):
+    """Rows in frames of ``size`` at most, so that a large file never stands in memory as records."""
+    while part := list(islice(rows, size)):
+        yield pd.DataFrame(part, columns=columns)
 
 
 def _gunzip_batches(batches, encoding: str):
-    for pdf in batches:
-        paths, positions, values = [], [], []
-        for path, content in zip(pdf["path"], pdf["content"]):
-            with gzip.GzipFile(fileobj=io.BytesIO(content)) as fh:
-                data = fh.read()
-            for i, line in enumerate(_lines_of(data, encoding), start=1):
-                paths.append(path)
-                positions.append(i)
-                values.append(line)
-            if len(paths) >= 10000:
-                yield pd.DataFrame({"file_path": paths, "pos": positions, "value": values})
-                paths, positions, values = [], [], []
-        if paths:
-            yield pd.DataFrame({"file_path": paths, "pos": positions, "value": values})
+    def rows():
+        for pdf in batches:
+            for path, content in zip(pdf["path"], pdf["content"]):
+                with gzip.GzipFile(fileobj=io.BytesIO(content)) as stream:
+                    for pos, line in _lines(stream, encoding):
+                        yield path, pos, line
+
+    return _frames(rows(), ["file_path", "pos", "value"])
 
 
 def gzip_lines(blobs: DataFrame, encoding: str = "UTF-8") -> DataFrame:
@@ -113,25 +114,17 @@ def gzip_lines(blobs: DataFrame, encoding: str = "UTF-8") -> DataFrame:
 
 
 def _unzip_batches(batches, encoding: str):
-    for pdf in batches:
-        out = {"file_path": [], "entry_name": [], "pos": [], "value": []}
-        for path, content in zip(pdf["path"], pdf["content"]):
-            with zipfile.ZipFile(io.BytesIO(content)) as zf:
-                entries = [i for i in zf.infolist() if not i.is_dir()]
-                if not entries:
-                    continue
-                entry = entries[0]
-                data = zf.read(entry)
-            for i, line in enumerate(_lines_of(data, encoding), start=1):
-                out["file_path"].append(path)
-                out["entry_name"].append(entry.filename)
-                out["pos"].append(i)
-                out["value"].append(line)
-            if len(out["pos"]) >= 10000:
-                yield pd.DataFrame(out)
-                out = {k: [] for k in out}
-        if out["pos"]:
-            yield pd.DataFrame(out)
+    def rows():
+        for pdf in batches:
+            for path, content in zip(pdf["path"], pdf["content"]):
+                with zipfile.ZipFile(io.BytesIO(content)) as archive:
+                    entry = next((e for e in archive.infolist() if not e.is_dir()), None)
+                    if entry is not None:
+                        with archive.open(entry) as stream:
+                            for pos, line in _lines(stream, encoding):
+                                yield path, entry.filename, pos, line
+
+    return _frames(rows(), ["file_path", "entry_name", "pos", "value"])
 
 
 def zip_lines(blobs: DataFrame, encoding: str = "UTF-8") -> DataFrame:

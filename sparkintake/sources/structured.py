@@ -10,6 +10,7 @@ only in case (``isActive`` and ``IsActive``) merge into one lower-case field.
 from __future__ import annotations
 
 import re
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -55,6 +56,27 @@ def text_leaves(dtype: T.DataType) -> T.DataType:
     return T.StringType()
 
 
+def declared_fields(schema: T.StructType, names: list[str]) -> T.StructType:
+    """The part of a schema that the dotted ``names`` cover, ignoring case; arrays are passed through."""
+    wanted: dict[str, list[str]] = {}
+    for name in names:
+        head, _, rest = name.lower().partition(".")
+        wanted.setdefault(head, []).append(rest)
+    fields = []
+    for f in schema.fields:
+        inside = wanted.get(f.name.lower())
+        if inside is None:
+            continue
+        in_array = isinstance(f.dataType, T.ArrayType)
+        dtype = f.dataType.elementType if in_array else f.dataType
+        if isinstance(dtype, T.StructType) and all(inside):
+            dtype = declared_fields(dtype, inside)
+            if not dtype.fields:
+                continue
+        fields.append(T.StructField(f.name, T.ArrayType(dtype) if in_array else dtype))
+    return T.StructType(fields)
+
+
 # --- case-insensitive merging -------------------------------------------------------
 
 
@@ -120,9 +142,26 @@ def lower_case_columns(df: DataFrame, struct_col: str, keep: list[str]) -> DataF
 # --- JSON -------------------------------------------------------------------------
 
 
+@contextmanager
+def _exact_names(spark: SparkSession):
+    """Keep fields apart whose names differ only in case, so that inference reports every spelling."""
+    before = spark.conf.get("spark.sql.caseSensitive")
+    spark.conf.set("spark.sql.caseSensitive", "true")
+    try:
+        yield
+    finally:
+        spark.conf.set("spark.sql.caseSensitive", before)
+
+
+def _may_be_object(value: Column) -> Column:
+    return value.rlike(r"^\s*\{")
+
+
 def infer_json_schema(values: DataFrame, col: str = "value") -> T.StructType:
-    """Union schema of all JSON objects in ``col`` (malformed values ignored)."""
-    agg = values.select(F.expr(f"schema_of_variant_agg(try_parse_json(`{col}`))")).first()[0]
+    """Union schema of all JSON objects in ``col`` (other and malformed values ignored)."""
+    objects = values.where(_may_be_object(F.col(col)))
+    with _exact_names(values.sparkSession):
+        agg = objects.select(F.expr(f"schema_of_variant_agg(try_parse_json(`{col}`))")).first()[0]
     return _as_struct(variant_schema_to_ddl(agg or "VOID"))
 
 
@@ -135,18 +174,19 @@ def parse_json_records(
     """Parse ``(file_path, pos, value)`` JSON records into lower-cased columns.
 
     ``as_text`` keeps every scalar as its JSON text, for exact validation
-    later.  In permissive mode a malformed value gives NULL fields and its
-    text in ``corrupt_record``; ``DROPMALFORMED`` drops it; ``FAILFAST``
-    raises.
+    later.  In permissive mode a value that is not an object, or a malformed
+    one, gives NULL fields and its text in ``corrupt_record``;
+    ``DROPMALFORMED`` drops it; ``FAILFAST`` raises.
     """
     inferred = schema or infer_json_schema(records)
     parse = text_leaves(inferred) if as_text else inferred
     parse_with_corrupt = T.StructType(parse.fields + [T.StructField(CORRUPT, T.StringType())])
     options = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT}
     parsed = records.select(
-        "file_path", "pos", F.from_json(F.col("value"), parse_with_corrupt, options).alias("_j")
+        "file_path", "pos", "value",
+        F.from_json(F.when(_may_be_object(F.col("value")), F.col("value")), parse_with_corrupt, options).alias("_j"),
     )
-    corrupt = F.col("_j").getField(CORRUPT)
+    corrupt = F.coalesce(F.col("_j").getField(CORRUPT), F.when(~_may_be_object(F.col("value")), F.col("value")))
     if mode.upper() == "FAILFAST":
         parsed = parsed.withColumn(
             "_j",
@@ -197,6 +237,11 @@ def xml_elements(blobs: DataFrame, row_tag: str, encoding: str = "UTF-8") -> Dat
 
 def infer_xml_schema(elements: DataFrame) -> T.StructType:
     """Schema of XML elements: a field repeated in any element is an array of its element type."""
+    with _exact_names(elements.sparkSession):
+        return _xml_schema(elements)
+
+
+def _xml_schema(elements: DataFrame) -> T.StructType:
     variants = elements.select(F.expr("from_xml(value, 'variant')").alias("v"))
     top = _as_struct(variant_schema_to_ddl(variants.select(F.expr("schema_of_variant_agg(v)")).first()[0] or "VOID"))
     mixed = [f.name for f in top.fields if isinstance(f.dataType, T.VariantType)]

@@ -1,4 +1,4 @@
-"""Plan shape of the txn preparation: JVM-only, map-side group limit, no blow-up under filters."""
+"""Plan shape of the txn preparation: JVM-only, records not shuffled, no blow-up under filters."""
 
 from pyspark.sql import functions as F
 
@@ -14,7 +14,7 @@ def _flagged(spark, small_dir):
 
 def test_preparation_stays_in_the_jvm(spark, small_dir):
     plan = _flagged(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
-    assert "WindowGroupLimit" in plan
+    assert "hashpartitioning" not in plan
     for python_node in ("PythonUDF", "ArrowEvalPython", "BatchEvalPython", "MapInPandas"):
         assert python_node not in plan
 
@@ -34,8 +34,8 @@ def test_split_of_valid_and_rejected_covers_the_input(spark, small_dir):
     assert valid + rejected == total and rejected > 0
 
 
-def test_per_dataset_header_counts_keep_the_group_limit(spark, small_dir):
+def test_per_dataset_header_counts_do_not_shuffle_records(spark, small_dir):
     from sparkintake.plans.jobs import strip_header
 
     plan = strip_header(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
-    assert "WindowGroupLimit" in plan
+    assert "hashpartitioning" not in plan

@@ -79,3 +79,32 @@ def test_an_unknown_write_mode_is_an_error(spark):
 
     with pytest.raises(ValueError, match="mode"):
         save_table(spark.range(1), "never_written", mode="delta")
+
+
+def test_values_that_are_not_objects_are_kept_aside(spark):
+    from sparkintake.sources.structured import parse_json_records
+
+    values = ['{"Id": 1}', "[]", "5", "", '[{"id": 2}]', '{"id": 3', ' {"id": 4}']
+    records = spark.createDataFrame([("f", i, v) for i, v in enumerate(values)], "file_path string, pos long, value string")
+    parsed = {r["pos"]: (r["id"], r["corrupt_record"]) for r in parse_json_records(records).collect()}
+    assert parsed == {i: (None, v) for i, v in enumerate(values)} | {0: (1, None), 6: (4, None)}
+    assert parse_json_records(records, mode="DROPMALFORMED").count() == 2
+
+
+def test_archives_are_read_in_batches():
+    import gzip
+    import io
+    import zipfile
+
+    import pandas as pd
+
+    from sparkintake.sources.blobs import _gunzip_batches, _unzip_batches
+
+    lines = "".join(f"row {i}\r\n\n" for i in range(25_000)).encode()
+    packed = io.BytesIO()
+    with zipfile.ZipFile(packed, "w") as archive:
+        archive.writestr("a.dat", lines)
+    for read, content in [(_gunzip_batches, gzip.compress(lines)), (_unzip_batches, packed.getvalue())]:
+        frames = list(read([pd.DataFrame({"path": ["f"], "content": [content]})], "UTF-8"))
+        assert [len(f) for f in frames] == [10_000, 10_000, 5_000]
+        assert tuple(frames[-1].iloc[-1][["pos", "value"]]) == (25_000, "row 24999\r")

@@ -1,10 +1,11 @@
 """Header and footer stripping against a brute-force version, at several split sizes."""
 
 import random
+import uuid
 
 from pyspark.sql import functions as F
 
-from sparkintake.operators.records import drop_empty, strip_header_footer
+from sparkintake.operators.records import drop_empty, file_edges, strip_header_footer
 
 
 def _records():
@@ -56,5 +57,21 @@ def test_per_file_counts(spark):
 
 def test_group_limit_runs_before_the_shuffle(spark):
     df = spark.createDataFrame([("a", p, "x") for p in range(1, 50)], "file_path string, pos bigint, value string")
-    plan = strip_header_footer(df, 1, 1)._jdf.queryExecution().executedPlan().toString()
+    plan = file_edges(df, 2, 2)._jdf.queryExecution().executedPlan().toString()
     assert "WindowGroupLimit" in plan
+
+
+def test_records_are_neither_shuffled_nor_sorted(spark, scratch):
+    path = f"{scratch}/records-{uuid.uuid4().hex[:8]}"
+    spark.range(200_000).select(
+        F.format_string("/in/%d.dat", F.col("id") % 3).alias("file_path"), F.col("id").alias("pos"), F.sha2(F.col("id").cast("string"), 256).alias("value")
+    ).write.parquet(path)
+    default = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "100k")
+    try:
+        stripped = strip_header_footer(spark.read.parquet(path), 1, 1)
+        plan = stripped._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", default)
+    assert "BroadcastHashJoin" in plan and "hashpartitioning" not in plan and "Sort" not in plan
+    assert stripped.count() == 200_000 - 6
