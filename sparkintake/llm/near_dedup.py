@@ -187,13 +187,15 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, id_colum
     parts = F.ceil(F.col("members") / TEXTS_PER_TASK).cast("int")
     tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), ceil(candidates.count() / TEXTS_PER_TASK))
     own, other = F.col("own"), F.explode(F.sequence(F.lit(0), F.col("parts") - 1))
-    dealt = (
+    dealt = keep(
         candidates.join(counts, "component").withColumn("parts", parts).withColumn("own", F.pmod(F.xxhash64("node"), "parts").cast("int"))
         .select(F.col("node").alias("id"), "component", "parts", "own", other.alias("other"))
         .select("id", F.xxhash64("component", F.least(own, "other"), F.greatest(own, "other")).alias("group"), "parts", "component")
         .withColumn("task", F.when(F.col("parts") == 1, F.pmod(F.xxhash64("component"), F.lit(tasks))).otherwise(F.col("group")))
+        .select("id", "group", "task"), "comparisons",
     )
-    compared = texts.join(dealt.select("id", "group", "task"), "id")
+    # Written, the comparisons have a known size: while they are few, Spark sends them to the texts and shuffles only the texts compared.
+    compared = texts.join(dealt, "id")
     links = compared.groupBy("task").applyInPandas(_linked(words, percent), "src long, dst long")
     components = keep(connected_components(links), "components")
 
