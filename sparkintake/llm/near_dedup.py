@@ -24,6 +24,7 @@ from sparkintake.llm.shared import keep
 CHUNKS = 10
 SYMBOLS = 6
 TEXTS_PER_TASK = 1000
+FILTER_WORDS = 1 << 20
 _SEEDS = tb.mix(np.arange(1, CHUNKS * SYMBOLS + 1, dtype=np.uint64) * tb.BASE)
 
 
@@ -160,6 +161,19 @@ def _linked(size: int, percent: int):
     return run
 
 
+def _only_marked(rows: DataFrame, marks: DataFrame) -> DataFrame:
+    """Rows whose ``id`` may be among those of ``marks``: all that are, and few others.
+
+    The marked ids set bits in a table of ``FILTER_WORDS`` 64-bit words at most, so it
+    can be broadcast at any size of the input.  The fuller it is, the more rows pass.
+    """
+    hashed = F.xxhash64("id")
+    word = F.pmod(F.shiftright(hashed, 6), F.lit(FILTER_WORDS))
+    flag = F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(hashed, F.lit(64)).cast("int"))
+    words = marks.groupBy(word.alias("word")).agg(F.bit_or(flag).alias("bits"))
+    return rows.join(F.broadcast(words), (F.col("word") == word) & (F.col("bits").bitwiseAND(flag) != 0), "left_semi")
+
+
 def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """One row per document with the smallest id of its near-duplicate component.
 
@@ -194,8 +208,8 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, id_colum
         .withColumn("task", F.when(F.col("parts") == 1, F.pmod(F.xxhash64("component"), F.lit(tasks))).otherwise(F.col("group")))
         .select("id", "group", "task"), "comparisons",
     )
-    # Written, the comparisons have a known size: while they are few, Spark sends them to the texts and shuffles only the texts compared.
-    compared = texts.join(dealt, "id")
+    # Most texts meet no other one; they are left out before the texts are shuffled.
+    compared = _only_marked(texts, dealt).join(dealt, "id")
     links = compared.groupBy("task").applyInPandas(_linked(words, percent), "src long, dst long")
     components = keep(connected_components(links), "components")
 

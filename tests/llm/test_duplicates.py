@@ -8,7 +8,7 @@ import pytest
 
 from sparkintake.llm.components import connected_components
 from sparkintake.llm.exact_dedup import duplicate_groups, golomb_decode, golomb_encode
-from sparkintake.llm.near_dedup import near_duplicates
+from sparkintake.llm.near_dedup import _only_marked, near_duplicates
 from sparkintake.llm.repeated_spans import remove_repeats
 
 
@@ -87,3 +87,10 @@ def test_repeated_rows_and_missing_ids(spark):
 def test_empty_tables(texts):
     for job in (duplicate_groups, near_duplicates, remove_repeats):
         assert job(texts({})).count() == 0
+
+
+def test_marked_rows_all_pass_and_few_others_do(spark):
+    rows = spark.range(-10_000, 10_000).selectExpr("id", "'x' as text")
+    marks = rows.where("id % 40 = 0").select("id")
+    passed = {r.id for r in _only_marked(rows, marks).collect()}
+    assert set(range(-10_000, 10_000, 40)) <= passed and len(passed) < 600
