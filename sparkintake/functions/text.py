@@ -6,6 +6,8 @@ code; nothing runs in Python per row.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -30,6 +32,13 @@ def plain_path(path: Column) -> Column:
     return F.when(path.rlike(scheme), decoded).otherwise(path)
 
 
+def path_below(path: Column, folder: str) -> Column:
+    """The part of a file's path that follows ``folder``, with its leading slash."""
+    root = re.sub("^[A-Za-z][A-Za-z0-9+.-]*:(//[^/]*)?(?=/)", "", folder).rstrip("/")
+    plain = plain_path(path)
+    return F.when(plain.startswith(root + "/"), plain.substr(F.lit(len(root) + 1), F.length(plain))).otherwise(plain)
+
+
 def trim_control(col: Column) -> Column:
     """Trim every character up to U+0020 from both ends."""
     return F.btrim(col, F.lit(CONTROL_AND_SPACE))

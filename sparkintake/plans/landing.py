@@ -14,11 +14,15 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sparkintake.functions.text import full_match
+from sparkintake.functions.text import full_match, path_below
 from sparkintake.operators.records import match_files
+from sparkintake.sources.text_files import read_text_records
 from sparkintake.spec import FeedSpec, feed_from_row
 
 
+LINES = "landed_lines"
+
+
 def _path_column(source: DataFrame) -> str:
     return "path" if "path" in source.columns else "file_path"
 
@@ -82,3 +86,31 @@ class Landing:
         if expr is None:
             return F.lit(0), 0
         return expr.otherwise(F.lit(0)), top
+
+
+class FileLanding(Landing):
+    """A landing zone whose line-based records are text files below ``folder``.
+
+    Feed specifications come from the tables in ``configuration``.  Patterns are
+    matched on the path below the folder, such as ``/txn/day.txt``.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, configuration: str):
+        super().__init__(spark, configuration)
+        self.folder = folder.rstrip("/")
+
+    def table(self, name: str) -> DataFrame:
+        if name != LINES:
+            return super().table(name)
+        records = read_text_records(self.spark, self.folder)
+        return records.withColumn("file_path", path_below(F.col("file_path"), self.folder))
+
+    def all_files(self) -> DataFrame:
+        """The ``file_path`` of every file below the folder, empty ones too, from Spark's listing of it."""
+        listed = self.spark.read.option("recursiveFileLookup", "true").text(self.folder).inputFiles()
+        paths = self.spark.createDataFrame([(path,) for path in listed], "path string")
+        return paths.select(path_below(F.col("path"), self.folder).alias("file_path"))
+
+    def files(self, spec: FeedSpec, without: DataFrame | None = None) -> DataFrame:
+        claimed = match_files(self.all_files(), spec.file_pattern)
+        return claimed if without is None else claimed.join(without, "file_path", "left_anti")

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from sparkintake.operators.validate import ErrorThresholdExceeded, enforce_error_threshold, quality_counts
 from sparkintake.plans.feeds import prepare_delimited, prepare_fixed_width, raw_columns, target_columns
 from sparkintake.plans.ingest import LoadResult, Target, load
-from sparkintake.plans.landing import Landing
+from sparkintake.plans.landing import LINES, FileLanding, Landing
 from sparkintake.sinks.writers import REPLACE_PARTITIONS, append_table, clear_partition, new_changes, save_table
 from sparkintake.sources.blobs import compressed_lines, select_blobs, text_records
 from sparkintake.spec import FeedSpec
@@ -105,6 +105,27 @@ def load_feed(
     return result, f"{database}.{spec.target_table}"
 
 
+def load_folder(landing: FileLanding, database: str, key: str | None = None) -> DataFrame:
+    """Load every text file of a folder with the feed whose pattern claims it.
+
+    All files are gated before anything is written.  Returns one row per file:
+    ``file_path, dataset, status, accepted, rejected``.  A file that no feed claims
+    is reported as ``unclaimed``, without a dataset.
+    """
+    feeds = [spec for spec in landing.feeds.values() if spec.source_table == LINES]
+    report = landing.all_files().select("file_path", F.lit(None).cast("string").alias("dataset"), F.lit(0).cast("long").alias("valid"), F.lit(0).cast("long").alias("invalid"))
+    for spec in feeds:
+        counts = quality_counts(flagged_frame(landing, spec), files=landing.files(spec)).checkpoint()
+        if spec.validating:
+            enforce_error_threshold(counts, spec.error_threshold_pct)
+        report = report.unionByName(counts.select("file_path", F.lit(spec.dataset).alias("dataset"), "valid", "invalid"))
+    for spec in feeds:
+        load_feed(landing, spec, database, key)
+    files = report.groupBy("file_path").agg(F.max("dataset").alias("dataset"), F.sum("valid").alias("accepted"), F.sum("invalid").alias("rejected"))
+    status = F.when(F.col("dataset").isNull(), "unclaimed").otherwise("loaded")
+    return files.select("file_path", "dataset", status.alias("status"), "accepted", "rejected")
+
+
 def written_rows(spark: SparkSession, table: str, load_id: str, columns: list[str]) -> DataFrame:
     return spark.table(table).where(F.col(LOAD_ID) == load_id).select(*columns)
 

@@ -128,6 +128,8 @@ def conform(value: Column, src: T.DataType, dst: T.DataType) -> Column:
         return F.transform(value, lambda e: conform(e, src.elementType, dst.elementType))
     if src == dst:
         return value
+    if isinstance(dst, T.StructType) or isinstance(dst, T.ArrayType):
+        return F.lit(None).cast(dst)
     return value.try_cast(dst) if not isinstance(dst, T.StringType) else value.cast(dst)
 
 
@@ -202,6 +204,30 @@ def parse_json_records(
     return merged.select("file_path", "pos", *[F.col(f"`{c}`") for c in cols], CORRUPT)
 
 
+def read_json_arrays(spark: SparkSession, folder: str, schema: T.StructType) -> DataFrame:
+    """One row per element of the JSON array that each file under ``folder`` holds.
+
+    Returns ``file_path``, ``element`` (from 1, in array order) and the fields of
+    ``schema``, whose names match keys ignoring case at every level; absent keys
+    give NULL.  Line breaks between tokens do not matter.  Empty arrays, and files
+    that hold another JSON value, give no row; malformed JSON is an error.  Each
+    file is read as one value.
+    """
+    documents = spark.read.option("recursiveFileLookup", "true").text(folder, wholetext=True)
+    elements = documents.select(
+        F.col("_metadata.file_path").alias("file_path"),
+        F.posexplode(F.try_variant_get(F.parse_json("value"), "$", "array<variant>")).alias("_at", "_element"),
+    )
+    parsed = parse_json_records(elements.select("file_path", (F.col("_at") + 1).cast("long").alias("pos"), F.to_json("_element").alias("value")))
+    found = {f.name: f.dataType for f in parsed.schema.fields}
+    fields = []
+    for f in schema.fields:
+        src = found.get(f.name.lower())
+        value = F.lit(None).cast(f.dataType) if src is None else conform(F.col(f"`{f.name.lower()}`").cast(positional_type(src)), src, f.dataType)
+        fields.append(value.alias(f.name))
+    return parsed.select("file_path", F.col("pos").alias("element"), *fields)
+
+
 def with_target_types(df: DataFrame, targets: list[tuple[str, T.DataType]], keep: list[str]) -> DataFrame:
     """Every target column with the target's type (NULL when absent or not convertible).
 

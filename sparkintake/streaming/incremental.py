@@ -9,7 +9,9 @@ Writes are idempotent by batch id: every batch writes into its own
 ``batch_id=<n>`` folder with overwrite, so a batch replayed after a failure
 (also one that died half-way through a write) replaces its earlier output
 instead of adding to it.  Files that fail their gate are not written; they
-are listed under ``<target>.pending``.
+are listed under ``<target>.pending`` and their records wait under
+``<target>.held``, so that :meth:`BatchLoader.retry_pending` can load them later,
+also when the files themselves were archived.
 
 Record order within a file comes from the scan itself: the split's start
 offset and the row's position within its task, which is stable for a given
@@ -91,12 +93,35 @@ class BatchLoader:
     def quality(self) -> str:
         return self.target.rstrip("/") + ".quality"
 
+    @property
+    def held(self) -> str:
+        return self.target.rstrip("/") + ".held"
+
     def _records(self, batch: DataFrame) -> DataFrame:
         return batch.select("file_path", line_positions(batch).alias("pos"), "value")
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        spec = self.spec
-        flagged = prepare_delimited(self._records(batch), spec).persist()
+        self._write(self._records(batch), batch_id)
+
+    def pending_files(self, spark: SparkSession) -> DataFrame:
+        """The ``source_file`` of every file that failed its gate and was not loaded since."""
+        loaded = spark.read.parquet(self.quality).where("batch_id < 0").select(F.col("file_path").alias("source_file"))
+        return spark.read.parquet(self.pending).select("source_file").distinct().join(loaded, "source_file", "left_anti")
+
+    def retry_pending(self, spark: SparkSession) -> None:
+        """Load the pending files that pass the gate now, after a change of the feed's options; the others stay pending.
+
+        Retries count down from batch -1.  The counts are written last, so a retry
+        that died is not seen as done, and the next one replaces what it wrote.
+        """
+        last = spark.read.parquet(self.quality).agg(F.min("batch_id")).first()[0]
+        waiting = self.pending_files(spark).withColumnRenamed("source_file", "file_path")
+        held = spark.read.parquet(self.held).select("file_path", "pos", "value").join(waiting, "file_path", "left_semi")
+        self._write(held, min(last or 0, 0) - 1)
+
+    def _write(self, records: DataFrame, batch_id: int) -> None:
+        spec, retry = self.spec, batch_id < 0
+        flagged = prepare_delimited(records, spec).persist()
         try:
             counts = quality_counts(flagged).withColumn(
                 "passed", F.lit(not spec.validating) | (F.col("error_pct") <= F.lit(spec.error_threshold_pct))
@@ -109,8 +134,13 @@ class BatchLoader:
             out.write.mode("overwrite").parquet(f"{self.target}/{part}")
             rejected = reject_frame(kept.where(F.size(FAILED) > 0), raw_columns(spec), self.key, spec)
             rejected.write.mode("overwrite").parquet(f"{self.rejects}/{part}")
-            counts.write.mode("overwrite").parquet(f"{self.quality}/{part}")
-            failing.write.mode("overwrite").parquet(f"{self.pending}/{part}")
+            if not retry:
+                failed = failing.withColumnRenamed("source_file", "file_path")
+                held = records.where(F.lit(False)) if failing.isEmpty() else records.join(failed, "file_path", "left_semi")
+                held.write.mode("overwrite").parquet(f"{self.held}/{part}")
+                failing.write.mode("overwrite").parquet(f"{self.pending}/{part}")
+            judged = counts.where("passed") if retry else counts
+            judged.write.mode("overwrite").parquet(f"{self.quality}/{part}")
             counts.unpersist()
         finally:
             flagged.unpersist()

@@ -54,3 +54,21 @@ def test_stream_loads_each_file_once_and_gates_per_file(spark, scratch):
     assert len(pending) == 1 and pending[0].endswith("demo_2.txt")
     rejected = spark.read.parquet(loader.rejects)
     assert rejected.count() == 1 and rejected.first()["failed_columns"] == ["day"]
+
+
+def test_files_that_failed_their_gate_load_once_when_they_pass(spark, scratch):
+    base = os.path.join(scratch, "retry-" + uuid.uuid4().hex[:8])
+    landing, target, ckpt = f"{base}/in", f"{base}/out", f"{base}/ckpt"
+    os.makedirs(landing)
+    _write(landing, "demo_1.txt", ["1|1/2/2026"])
+    _write(landing, "demo_2.txt", ["2|1/2/2026", "y|bad", "z|bad"])
+    _write(landing, "demo_3.txt", ["x|bad"])
+    run_stream(text_file_stream(spark, landing, 2), BatchLoader(SPEC, target).write_batch, ckpt)
+    assert [r.id for r in read_target(spark, target).collect()] == [1]
+
+    lenient = BatchLoader(SPEC.with_options(error_threshold_pct=70.0), target)
+    for _ in range(2):
+        lenient.retry_pending(spark)
+        assert sorted(r.id for r in read_target(spark, target).collect()) == [1, 2]
+        assert spark.read.parquet(lenient.rejects).count() == 2
+        assert [r.source_file[-10:] for r in lenient.pending_files(spark).collect()] == ["demo_3.txt"]
