@@ -3,8 +3,8 @@
 Word counts are exact: blocks of documents send their distinct words to owners
 and get corpus counts back.  Counts of word pairs are quantised to powers of two
 and kept in a Bloom filter that holds a pair once for every level it reaches, so
-a few membership probes read a count back.  The filter has a fixed largest size
-and is broadcast.
+a few membership probes read a count back.  The filter grows with the corpus; its
+parts stay with the owners of the pairs, which answer the blocks in the same way.
 """
 
 from __future__ import annotations
@@ -26,8 +26,8 @@ from sparkintake.llm.shared import keep
 END = np.uint64(0x5EED0FE17D000001)  # the token after every text's last word
 BLOCK_BYTES = 4 << 20
 WORDS_PER_OWNER = 2_000_000
-FILTER_BYTES = 48 << 20
-BITS_PER_PAIR = 14
+BITS_PER_ENTRY = 14
+PROBES = 6
 PAIR_WEIGHT = 0.1
 
 BLOCK = "block long, ids array<long>, sizes binary, learn binary, tokens binary, words binary, counts binary, n_words long, n_tokens long"
@@ -91,23 +91,25 @@ def _pairs(tokens: np.ndarray, width: int) -> np.ndarray:
 
 
 def _pair_messages(width: int, owner_bits: int):
-    """The distinct word pairs of each block's learning texts, compressed, cut by owner."""
+    """The distinct word pairs of each block, compressed, cut by owner, with their counts in learning texts."""
 
     def run(stream):
         for batch in stream:
             for row in batch.to_pylist():
                 tokens = np.frombuffer(row["words"], np.uint64)[np.frombuffer(row["tokens"], np.uint32)]
                 learn = np.repeat(np.frombuffer(row["learn"], bool), np.frombuffer(row["sizes"], np.uint32))
-                pairs, counts = np.unique(_pairs(tokens, width)[learn], return_counts=True)
+                pairs, entry = np.unique(_pairs(tokens, width), return_inverse=True)
+                counts = np.bincount(entry[learn], minlength=len(pairs))
                 bounds = np.searchsorted(pairs >> np.uint64(width - owner_bits), np.arange((1 << owner_bits) + 1, dtype=np.uint64))
                 for owner in np.flatnonzero(np.diff(bounds)):
                     part = slice(bounds[owner], bounds[owner + 1])
-                    more = np.flatnonzero(counts[part] > 1)
+                    other = np.flatnonzero(counts[part] != 1)
                     low = np.uint64(int(owner) << (width - owner_bits))
                     yield pa.RecordBatch.from_pydict({
-                        "owner": pa.array([owner], pa.int64()), "n": pa.array([bounds[owner + 1] - bounds[owner]], pa.int64()),
+                        "owner": pa.array([owner], pa.int64()), "block": pa.array([row["block"]], pa.int64()),
+                        "n": pa.array([bounds[owner + 1] - bounds[owner]], pa.int64()),
                         "code": [golomb_encode(pairs[part] - low, 1 << (width - owner_bits))],
-                        "more": [np.stack([more, counts[part][more]]).astype(np.uint32).tobytes()],
+                        "other": [np.stack([other, counts[part][other]]).astype(np.uint32).tobytes()],
                     })
 
     return run
@@ -117,72 +119,51 @@ def _places(pairs: np.ndarray, level: int, probe: int, bits: int) -> np.ndarray:
     return (tb.mix(pairs + np.uint64((level << 8 | probe) * 0x9E3779B97F4A7C15 % 2**64)) % np.uint64(bits)).astype(np.int64)
 
 
-def _filter_part(width: int, owner_bits: int, bits: int, probes: int):
-    """One owner's part of the filter: every pair once for each power of two its count reaches."""
-
-    def run(messages: pd.DataFrame) -> pd.DataFrame:
-        owner, found, counted = int(messages["owner"].iloc[0]), [], []
-        for n, code, more in zip(messages["n"], messages["code"], messages["more"]):
-            counts = np.ones(n, np.int64)
-            at, values = np.frombuffer(more, np.uint32).reshape(2, -1)
-            counts[at] = values
-            found.append(golomb_decode(code, n))
-            counted.append(counts)
-        pairs, entry = np.unique(np.concatenate(found), return_inverse=True)
-        counts = np.bincount(entry, weights=np.concatenate(counted)).astype(np.int64)
-        pairs += np.uint64(owner << (width - owner_bits))
-        part, level = np.zeros(bits, bool), 0
-        while len(pairs):
-            for probe in range(probes):
-                part[_places(pairs, level, probe, bits)] = True
-            level += 1
-            pairs, counts = pairs[counts >= 1 << level], counts[counts >= 1 << level]
-        return pd.DataFrame({"owner": [owner], "part": [np.packbits(part, bitorder="little").tobytes()]})
-
-    return run
-
-
 class PairFilter:
-    """Quantised counts of word pairs, read back by membership probes."""
+    """Quantised counts of word pairs, read back by membership probes.
 
-    def __init__(self, parts: np.ndarray, width: int, owner_bits: int, probes: int):
-        self.parts, self.width, self.owner_bits, self.probes = parts, width, owner_bits, probes
+    Every pair is entered once for each power of two its count reaches.  The size
+    follows the number of entries, so the rate of false positives does not depend on it.
+    """
+
+    def __init__(self, pairs: np.ndarray, counts: np.ndarray):
+        self.bits, self.levels = np.zeros(BITS_PER_ENTRY * int(np.frexp(counts)[1].sum()) + 64, bool), 0
+        while len(pairs):
+            for probe in range(PROBES):
+                self.bits[_places(pairs, self.levels, probe, len(self.bits))] = True
+            self.levels += 1
+            more = counts >= 1 << self.levels
+            pairs, counts = pairs[more], counts[more]
 
-    def counts(self, pairs: np.ndarray) -> np.ndarray:
-        """The largest power of two that each pair's count reaches, or 0.
+    def reached(self, pairs: np.ndarray) -> np.ndarray:
+        """How many powers of two, from 1 on, each pair's count reaches.
 
         Never less than that; more with the filter's rate of false positives.
         """
-        found, left, level = np.zeros(len(pairs), np.int64), np.arange(len(pairs)), 0
-        owners = (pairs >> np.uint64(self.width - self.owner_bits)).astype(np.int64)
-        while len(left):
-            for probe in range(self.probes):
-                at = _places(pairs[left], level, probe, self.parts.shape[1] * 8)
-                left = left[(self.parts[owners[left], at >> 3] >> (at & 7).astype(np.uint8)) & 1 == 1]
-            found[left] = 1 << level
-            level += 1
+        found, left = np.zeros(len(pairs), np.uint8), np.arange(len(pairs))
+        for level in range(self.levels):
+            for probe in range(PROBES):
+                left = left[self.bits[_places(pairs[left], level, probe, len(self.bits))]]
+            found[left] = level + 1
         return found
 
 
-def build_filter(blocks: DataFrame, tokens: int, most_bytes: int = FILTER_BYTES) -> PairFilter:
-    """Count the word pairs of all learning texts into a filter of at most ``most_bytes``.
+def _pair_counts(messages: pd.DataFrame) -> pd.DataFrame:
+    """Enter the pairs of one owner into its part of the filter, and answer each block from there."""
+    counted = []
+    for n, other in zip(messages["n"], messages["other"]):
+        counts = np.ones(n, np.int64)
+        at, values = np.frombuffer(other, np.uint32).reshape(2, -1)
+        counts[at] = values
+        counted.append(counts)
+    pairs, entry = np.unique(np.concatenate([golomb_decode(c, n) for c, n in zip(messages["code"], messages["n"])]), return_inverse=True)
+    counts = np.bincount(entry, weights=np.concatenate(counted)).astype(np.int64)
+    reached = PairFilter(pairs[counts > 0], counts[counts > 0]).reached(pairs)
+    answers = np.split(reached[entry], np.cumsum(messages["n"].to_numpy())[:-1])
+    return pd.DataFrame({"block": messages["block"], "owner": messages["owner"], "counts": [a.tobytes() for a in answers]})
 
-    The filter grows with the corpus up to that size.  Beyond it every pair is
-    still entered, and the rate of false positives rises instead.
-    """
-    width = min(60, ceil(log2(tokens + 2)) + 10)
-    owner_bits = min(12, ceil(log2(tokens / WORDS_PER_OWNER + 1)))
-    size = min(most_bytes, tokens * BITS_PER_PAIR // 8 + 64) >> owner_bits
-    probes = max(1, min(6, round(0.7 * 8 * (size << owner_bits) / (1.3 * tokens + 1))))
-    messages = blocks.select("words", "tokens", "learn", "sizes").mapInArrow(_pair_messages(width, owner_bits), "owner long, n long, code binary, more binary")
-    rows = messages.groupBy("owner").applyInPandas(_filter_part(width, owner_bits, size * 8, probes), "owner long, part binary").collect()
-    parts = np.zeros((1 << owner_bits, size), np.uint8)
-    for row in rows:
-        parts[row["owner"]] = np.frombuffer(row["part"], np.uint8)
-    return PairFilter(parts, width, owner_bits, probes)
-
-
-def score_texts(docs: DataFrame, weight: float = PAIR_WEIGHT, most_bytes: int = FILTER_BYTES) -> DataFrame:
+
+def score_texts(docs: DataFrame, weight: float = PAIR_WEIGHT) -> DataFrame:
     """Log10 probabilities of all texts of ``docs(id, text, learn)`` under what the learning ones teach.
 
     Words lie between white space, with A-Z lower-cased; an end token follows the
@@ -191,7 +172,6 @@ def score_texts(docs: DataFrame, weight: float = PAIR_WEIGHT, most_bytes: int =
     count as empty and consist of the end token; without a learning text every
     token is unknown.  ``n_known`` counts tokens seen while learning.
     """
-    spark = docs.sparkSession
     texts = docs.select(F.col("id").cast("long").alias("id"), "text", F.coalesce("learn", F.lit(False)).alias("learn"))
     blocks = keep(texts.mapInArrow(_blocks, BLOCK), "token-blocks")
     distinct, tokens = (x or 0 for x in blocks.agg(F.sum("n_words"), F.sum("n_tokens")).first())
@@ -204,26 +184,31 @@ def score_texts(docs: DataFrame, weight: float = PAIR_WEIGHT, most_bytes: int =
 
     parts = answers.where("block = -1").select("counts").mapInPandas(both, "total binary").collect()
     known, vocabulary = (int(x) for x in sum((np.frombuffer(r["total"], np.int64) for r in parts), np.zeros(2, np.int64)))
-    pairs = spark.sparkContext.broadcast(build_filter(blocks, tokens, most_bytes))
+    width, owner_bits = min(60, ceil(log2(tokens + 2)) + 10), ceil(log2(tokens / WORDS_PER_OWNER + 1))
+    messages = blocks.select("block", "words", "tokens", "learn", "sizes").mapInArrow(_pair_messages(width, owner_bits), "owner long, block long, n long, code binary, other binary")
+    pairs = messages.groupBy("owner").applyInPandas(_pair_counts, "block long, owner long, counts binary")
 
     def run(stream):
         for batch in stream:
             for row in batch.to_pylist():
-                counts = np.concatenate([np.frombuffer(a["counts"], np.int64) for a in sorted(row["answers"], key=lambda a: a["owner"])])
+                told = sorted(row["answers"], key=lambda a: a["owner"])
+                counts = np.concatenate([np.frombuffer(a["counts"], np.int64) for a in told if not a["of_pairs"]])
+                reached = np.concatenate([np.frombuffer(a["counts"], np.uint8) for a in told if a["of_pairs"]]).astype(np.int64)
                 local, sizes = np.frombuffer(row["tokens"], np.uint32), np.frombuffer(row["sizes"], np.uint32).astype(np.int64)
                 words = np.frombuffer(row["words"], np.uint64)
                 firsts, own = np.cumsum(sizes) - sizes, counts[local]
                 chance = (own + 1) / (known + vocabulary + 1)
                 ends = counts[np.searchsorted(words, END)]
                 before = np.maximum(np.append(ends, own[:-1]), 1)
-                joint = pairs.value.counts(_pairs(words[local], pairs.value.width))
+                joint = (1 << reached >> 1)[np.unique(_pairs(words[local], width), return_inverse=True)[1]]
                 mixed = weight * np.minimum(joint / before, 1) + (1 - weight) * chance
                 yield pa.RecordBatch.from_arrays([
                     pa.array(row["ids"], pa.int64()), pa.array(sizes), pa.array(np.add.reduceat((own > 0).astype(np.int64), firsts)),
                     pa.array(np.full(len(sizes), known)), pa.array(np.add.reduceat(np.log10(chance), firsts)), pa.array(np.add.reduceat(np.log10(mixed), firsts)),
                 ], ["id", "n_tokens", "n_known", "train_tokens", "base_score", "score"])
 
-    answered = answers.where("block >= 0").groupBy("block").agg(F.collect_list(F.struct("owner", "counts")).alias("answers"))
+    told = answers.where("block >= 0").withColumn("of_pairs", F.lit(False)).union(pairs.withColumn("of_pairs", F.lit(True)))
+    answered = told.groupBy("block").agg(F.collect_list(F.struct("owner", "counts", "of_pairs")).alias("answers"))
     joined = blocks.select("block", "ids", "sizes", "tokens", "words").join(answered, "block").drop("block")
     return joined.mapInArrow(run, "id long, n_tokens long, n_known long, train_tokens long, base_score double, score double")
 

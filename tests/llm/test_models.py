@@ -7,7 +7,8 @@ import numpy as np
 import pytest
 
 from sparkintake.llm.language_id import best_path, document_languages, fit_languages, label_spans
-from sparkintake.llm.ngram_scores import score_texts
+from sparkintake.llm import ngram_scores
+from sparkintake.llm.ngram_scores import PairFilter, score_texts
 from sparkintake.llm.quality_rules import judge_quality
 from sparkintake.llm.toxicity import drop_toxic, score_toxicity, train
 from sparkintake.llm.toxicity import word_buckets
@@ -66,6 +67,31 @@ def test_base_scores_are_exact(spark):
     assert found[5].score > found[5].base_score
 
 
+@pytest.mark.parametrize("size", [10_000, 2_000_000])
+def test_few_unseen_pairs_are_found_in_a_filter_of_any_size(size):
+    random = np.random.default_rng(size)
+    pairs, counts = random.integers(0, 1 << 60, size, dtype=np.uint64), random.geometric(0.5, size)
+    known = PairFilter(pairs, counts)
+    assert np.mean(known.reached(pairs) != np.frexp(counts)[1]) < 0.01
+    assert np.mean(known.reached(random.integers(0, 1 << 60, 100_000, dtype=np.uint64)) > 0) < 0.01
+
+
+@pytest.mark.parametrize("words_per_owner", [5, 2_000_000])
+def test_scores_mix_in_the_counts_of_pairs(spark, monkeypatch, words_per_owner):
+    monkeypatch.setattr(ngram_scores, "WORDS_PER_OWNER", words_per_owner)
+    rows = [(i, " ".join(f"w{(i * k) % 11}" for k in range(30)), i % 4 > 0) for i in range(40)]
+    found = {r.id: r.score for r in score_texts(spark.createDataFrame(rows, "id long, text string, learn boolean")).collect()}
+    tokens = {i: [".", *text.split(), "."] for i, text, _ in rows}
+    words = Counter(t for i, _, learn in rows if learn for t in tokens[i][1:])
+    pairs = Counter(p for i, _, learn in rows if learn for p in zip(tokens[i], tokens[i][1:]))
+    known, right = sum(words.values()) + len(words) + 1, 0
+    for i, own in tokens.items():
+        joint = [1 << pairs[p].bit_length() >> 1 for p in zip(own, own[1:])]
+        want = sum(math.log10(0.1 * min(1, j / max(1, words[a])) + 0.9 * (words[b] + 1) / known) for j, a, b in zip(joint, own, own[1:]))
+        right += math.isclose(found[i], want)
+    assert right >= 36  # the filter may take a few unseen pairs for seen ones
+
+
 def test_quality_counts(texts):
     text = "the a b c a b c x\n the a b c a b c x \nthe a b c a b c x\n##\n\n"
     found = {r.id: r for r in judge_quality(texts({1: text, 2: None, 3: "of the people and " + " ".join(f"word{i}" for i in range(60)), 4: " \n"})).collect()}
