@@ -2,7 +2,8 @@
 
 Pages that redirect to each other or name the same canonical link are one page
 under several addresses.  They form connected components, and a page that no
-rule fits takes the decision of its component.
+rule fits takes the decision of its component.  Rules also fit addresses that are
+only linked to and are no pages themselves.
 """
 
 from __future__ import annotations
@@ -45,23 +46,40 @@ def _fitting_rule(rules: Sequence[tuple[str, str, str]]) -> Column:
     return chosen
 
 
+def _without_dots(path: Column) -> Column:
+    """``path`` after its ``.`` and ``..`` segments are carried out."""
+
+    def step(done: Column, part: Column) -> Column:
+        up = F.slice(done, 1, F.greatest(F.size(done) - 1, F.lit(1)))
+        return F.when(part == "..", up).when(part == ".", done).otherwise(F.array_append(done, part))
+
+    kept = F.array_join(F.aggregate(F.split(path, "/"), F.array().cast("array<string>"), step), "/")
+    return F.concat(kept, F.when(F.rlike(path, F.lit("/\\.\\.?$")), F.lit("/")).otherwise(F.lit("")))
+
+
 def page_links(pages: DataFrame, url_column: str = "url", html_column: str = "html") -> DataFrame:
     """``(src, dst)`` addresses joined by a canonical link or a redirect in a page's head.
 
-    Addresses are host and path; a target that starts with ``/`` lies on the page's
-    own host, other relative targets are ignored.
+    Addresses are host and path.  Relative targets are resolved against the page's
+    URL; those of schemes without a host, such as ``mailto:``, are ignored.
     """
     tag = "(?is)<link\\b(?=[^>]*\\brel\\s*=\\s*[\"']?canonical\\b)[^>]*\\bhref\\s*=\\s*[\"']?([^\"'\\s>]+)"
     refresh = "(?is)<meta\\b(?=[^>]*\\bhttp-equiv\\s*=\\s*[\"']?refresh\\b)[^>]*\\burl\\s*=\\s*[\"']?([^\"'\\s>]+)"
-    html, host = F.col(html_column), url_host(F.col(url_column))
-    targets = pages.select(
-        F.concat(host, url_path(F.col(url_column))).alias("src"), host.alias("host"),
+    html, url = F.col(html_column), F.col(url_column)
+    found = pages.select(
+        url_host(url).alias("host"), url_path(url).alias("path"),
         F.explode(F.array(F.regexp_extract(html, tag, 1), F.regexp_extract(html, refresh, 1))).alias("target"),
+    ).where("target <> '' and concat(host, path) <> ''")
+    target = F.regexp_extract("target", "^[^?#]*", 0)
+    full = F.when(F.startswith(target, F.lit("//")), F.concat(F.lit(":"), target)).otherwise(target)
+    folder = F.when(F.col("path") == "", F.lit("/")).otherwise(F.regexp_extract("path", "(?s)^.*/", 0))
+    address = (
+        F.when(F.rlike(full, F.lit("^([A-Za-z][A-Za-z0-9+.-]*)?://")), F.concat(url_host(full), url_path(full)))
+        .when(F.rlike(target, F.lit("^[A-Za-z][A-Za-z0-9+.-]*:")), F.lit(""))
+        .when(target == "", F.concat("host", "path"))
+        .otherwise(F.concat("host", _without_dots(F.when(F.startswith(target, F.lit("/")), target).otherwise(F.concat(folder, target)))))
     )
-    target = F.when(F.startswith("target", F.lit("/")) & ~F.startswith("target", F.lit("//")), F.concat("host", F.regexp_extract("target", "^[^?#]*", 0))).otherwise(
-        F.concat(url_host(F.col("target")), url_path(F.col("target")))
-    )
-    return targets.where("target <> '' and src <> ''").select("src", target.alias("dst")).where("dst <> ''")
+    return found.select(F.concat("host", "path").alias("src"), address.alias("dst")).where("dst <> ''")
 
 
 def judge_urls(
@@ -70,8 +88,8 @@ def judge_urls(
     """One row per page: ``id, host, path, rule, verdict``.
 
     The longest rule that fits a URL decides.  Where none fits, the page's aliases
-    do: an allowed alias wins over any blocked one, a blocked one blocks, and a page
-    without a decided alias is allowed.  ``links(src, dst)`` are edges between
+    do, whether they are pages or not: an allowed alias wins over any blocked one, a
+    blocked one blocks, and a page without a decided alias is allowed.  ``links(src, dst)`` are edges between
     addresses (host and path), by default those found in the pages' own heads.
     A URL that is null or has no ``://`` has an empty host and path, fits no rule
     and has no aliases.  Other columns of ``pages`` are not read.
@@ -83,8 +101,10 @@ def judge_urls(
     )
     links = page_links(pages, url_column, html_column) if links is None else links
     aliases = keep(connected_components(links), "aliases")
+    # A host has no slash, so an address falls apart at its first one.
+    parts = aliases.select("component", F.substring_index("node", "/", 1).alias("host"), F.regexp_extract("node", "(?s)^[^/]*(.*)", 1).alias("path"))
     decided = (
-        aliases.join(judged.where("fit is not null").groupBy("address").agg(F.min("fit.decision").alias("decision")), aliases.node == F.col("address"))
+        parts.select("component", _fitting_rule(rules).decision.alias("decision")).where("decision is not null")
         .groupBy("component").agg(F.min("decision").alias("inherited"))  # "allow" sorts before "block"
     )
     inherited = aliases.join(decided, "component").select(F.col("node").alias("address"), "inherited")

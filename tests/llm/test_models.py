@@ -13,7 +13,7 @@ from sparkintake.llm.quality_rules import judge_quality
 from sparkintake.llm.toxicity import drop_toxic, score_toxicity, train
 from sparkintake.llm.toxicity import word_buckets
 from sparkintake.llm import textbytes as tb
-from sparkintake.llm.url_filter import judge_urls
+from sparkintake.llm.url_filter import judge_urls, page_links
 
 
 def test_best_path_pays_for_every_switch():
@@ -110,5 +110,21 @@ def test_longest_rule_wins_and_aliases_inherit(spark):
     found = {r.id: (r.rule, r.verdict) for r in judge_urls(pages).collect()}
     assert found == {
         1: ("example.com/en/", "block"), 2: ("www.example.com/en/", "allow"), 3: ("net/es/", "block"), 4: (None, "block"), 5: (None, "block"),
-        6: (None, "allow"), 7: (None, "allow"), 8: (None, "allow"), 9: (None, "allow"), 10: (None, "allow"), 11: ("com/", "allow"), 12: (None, "block"),
+        6: (None, "block"), 7: (None, "allow"), 8: (None, "allow"), 9: (None, "allow"), 10: (None, "allow"), 11: ("com/", "allow"), 12: (None, "block"),
     }
+
+
+def test_rules_fit_aliases_that_are_no_pages(spark):
+    pages = spark.createDataFrame([(1, "http://a.org/", None), (2, "http://b.org/", None), (3, "http://c.org", None)], "page_id long, url string, html string")
+    links = spark.createDataFrame([("a.org/", "x.net/es/1"), ("b.org/", "x.net/fr/1"), ("x.net/fr/1", "shop.com/"), ("c.org", "x.net")], "src string, dst string")
+    assert {r.id: r.verdict for r in judge_urls(pages, links).collect()} == {1: "block", 2: "allow", 3: "allow"}
+
+
+def test_links_are_resolved_against_the_page(spark):
+    targets = {
+        "//B.net/es/1?q": "b.net/es/1", "/x/./y/../z": "a.org/x/z", "other": "a.org/d/e/other", "../up/": "a.org/d/up/", "../../..": "a.org/", "?q=http://c.org/": "a.org/d/e/f",
+        "g?next=http://c.org/": "a.org/d/e/g", "HTTPS://c.org/1#x": "c.org/1", "mailto:x@c.org": None,
+    }
+    rows = [(f"http://a.org/d/e/f?{i}", f'<link rel="canonical" href="{t}">') for i, t in enumerate(targets)] + [("http://d.org", '<link rel=canonical href=x>')]
+    found = [(r.src, r.dst) for r in page_links(spark.createDataFrame(rows, "url string, html string").coalesce(1)).collect()]
+    assert sorted(found) == sorted([("a.org/d/e/f", t) for t in targets.values() if t] + [("d.org", "d.org/x")])
