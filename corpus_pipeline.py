@@ -13,6 +13,19 @@ from sparkintake.llm.shared import keep
 from sparkintake.llm.toxicity import drop_toxic, fit_toxicity, labelled_texts
 
 
+def with_row_keys(docs: DataFrame) -> DataFrame:
+    """``docs`` with a ``row_key`` that no two rows share; tables that have one are returned as they are.
+
+    It is the document's id, or a negative number for rows whose id is missing,
+    negative or repeated.  The table is written, so that the keys stay the same.
+    """
+    if "row_key" in docs.columns:
+        return docs
+    repeated = keep(docs.where("doc_id is not null").groupBy("doc_id").count().where("count > 1").select("doc_id", F.lit(True).alias("repeated")), "repeated-ids")
+    key = F.when(F.col("repeated").isNull() & (F.col("doc_id") >= 0), F.col("doc_id").cast("long")).otherwise(-1 - F.monotonically_increasing_id())
+    return keep(docs.join(repeated, "doc_id", "left").select(*docs.columns, key.alias("row_key")), "numbered")
+
+
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that a classifier trained on the ``labels`` table does not reject."""
     model = fit_toxicity(labelled_texts(docs, spark.read.parquet(f"{sf_dir}/labels.parquet")))
@@ -20,22 +33,25 @@ def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 def remove_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each text."""
-    dropped = duplicate_groups(docs).where("not kept").select(F.col("id").alias("doc_id"))
-    return docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
+    """One document of each text, also where ids are missing or repeated."""
+    docs = with_row_keys(docs)
+    dropped = duplicate_groups(docs, "row_key").where("not kept").select(F.col("id").alias("row_key"))
+    return docs.join(dropped, "row_key", "left_anti").select(docs.columns)
 
 
 def remove_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group that shares 80% of its five-word shingles."""
-    dropped = near_duplicates(docs).where("not kept").select(F.col("id").alias("doc_id"))
-    return docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
+    docs = with_row_keys(docs)
+    dropped = near_duplicates(docs, id_column="row_key").where("not kept").select(F.col("id").alias("row_key"))
+    return docs.join(dropped, "row_key", "left_anti").select(docs.columns)
 
 
 def remove_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """All documents, without the passages of 100 bytes and more that stand earlier in the corpus."""
-    cut = remove_repeats(docs).select(F.col("id").alias("doc_id"), F.make_valid_utf8(F.col("kept").cast("string")).alias("rest"))
+    docs = with_row_keys(docs)
+    cut = remove_repeats(docs, id_column="row_key").select(F.col("id").alias("row_key"), F.make_valid_utf8(F.col("kept").cast("string")).alias("rest"))
     text = F.coalesce("rest", "text")
-    return docs.join(cut, "doc_id", "left").withColumns({"text": text, "n_chars": F.when(F.col("rest").isNull(), F.col("n_chars")).otherwise(F.length("rest"))}).select(docs.columns)
+    return docs.join(cut, "row_key", "left").withColumns({"text": text, "n_chars": F.when(F.col("rest").isNull(), F.col("n_chars")).otherwise(F.length("rest"))}).select(docs.columns)
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
