@@ -10,7 +10,7 @@ from sparkintake.llm.near_dedup import near_duplicates
 from sparkintake.llm.packing import pack_texts
 from sparkintake.llm.repeated_spans import remove_repeats
 from sparkintake.llm.shared import keep
-from sparkintake.llm.toxicity import drop_toxic, fit_toxicity, labelled_texts
+from sparkintake.llm.toxicity import drop_toxic, fit_toxicity, labelled_texts, set_thresholds
 
 
 def with_row_keys(docs: DataFrame) -> DataFrame:
@@ -28,7 +28,9 @@ def with_row_keys(docs: DataFrame) -> DataFrame:
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that a classifier trained on the ``labels`` table does not reject."""
-    model = fit_toxicity(labelled_texts(docs, spark.read.parquet(f"{sf_dir}/labels.parquet")))
+    texts = labelled_texts(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"))
+    model = fit_toxicity(texts)
+    set_thresholds(model, texts)
     return drop_toxic(docs, model)
 
 

@@ -3,7 +3,7 @@
 Words are hashed to embeddings, filters of several widths slide over them, and
 the strongest answer of each filter in a text feeds a logistic unit.  Training
 runs in numpy on a bounded sample of labelled texts; thresholds are calibrated
-for each language.
+for each language on all other labelled texts.
 """
 
 from __future__ import annotations
@@ -12,7 +12,7 @@ from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sparkintake.llm import textbytes as tb
@@ -24,6 +24,8 @@ WIDTHS = (1, 2, 3)
 FILTERS = 8
 SAMPLE_ROWS = 8000
 LEAST_TEXTS = 4
+LEAST_TOXIC = 20
+BINS = 1000
 EPOCHS = 12
 BATCH = 64
 
@@ -40,6 +42,7 @@ class ToxicityModel:
     bias: float
     thresholds: dict[str, float] = field(default_factory=dict)
     threshold: float = 0.5
+    drawn: int = 0  # texts whose draw is below this number served for training
 
 
 def word_buckets(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -129,51 +132,77 @@ def train(buckets: list[np.ndarray], labels: np.ndarray, epochs: int = EPOCHS, s
     return model
 
 
-def _best_threshold(scores: np.ndarray, labels: np.ndarray) -> float:
-    """The score from which on calling a text toxic gives the best F1 measure."""
-    order = np.argsort(-scores)
-    hits = np.cumsum(labels[order])
-    quality = 2 * hits / (np.arange(1, len(order) + 1) + labels.sum())
-    best = int(quality.argmax())
-    below = scores[order[best + 1]] if best + 1 < len(order) else 0.0
-    return float((scores[order[best]] + below) / 2)
+def _best_threshold(texts: np.ndarray, toxic: np.ndarray) -> float:
+    """The score from which on calling a text toxic gives the best F1 measure.
+
+    Takes the number of texts, and of toxic ones, in each of ``BINS`` equal ranges of scores.
+    """
+    called, hits = np.cumsum(texts[::-1])[::-1], np.cumsum(toxic[::-1])[::-1]
+    best = np.flatnonzero((texts > 0) & (toxic > 0))
+    best = int(best[(2 * hits[best] / (called[best] + toxic.sum())).argmax()])
+    below = np.flatnonzero(texts[:best])
+    return float((best + (below[-1] + 1 if len(below) else 0)) / 2 / BINS)
+
+
+def _draw() -> Column:
+    """A number below a million for each ``id``."""
+    return F.pmod(F.xxhash64("id", F.lit("sample")), F.lit(1_000_000))
 
 
 def _hashed(stream):
     for part, data, offsets in tb.batches(stream):
         buckets, firsts = word_buckets(data, offsets)
         lists = pa.ListArray.from_arrays(pa.array(firsts, pa.int32()), pa.array(buckets))
-        yield pa.RecordBatch.from_arrays([lists, part.column("lang"), part.column("toxic")], ["words", "lang", "toxic"])
+        yield pa.RecordBatch.from_arrays([lists, part.column("toxic")], ["words", "toxic"])
 
 
 def fit_toxicity(texts: DataFrame, sample_rows: int = SAMPLE_ROWS) -> ToxicityModel:
-    """Learn from about ``sample_rows`` rows of ``texts(id, text, lang, toxic)``.
+    """Learn from four fifths of about ``sample_rows`` rows of ``texts(id, text, toxic)``.
 
-    Rows without a label are left out.  A fifth of the sample sets the thresholds:
-    one for each language with at least 20 toxic texts there, and one for all
-    others.  The language serves for these thresholds only.
+    Rows without a label are left out.  ``set_thresholds`` uses the other texts.
     """
     known = texts.where("toxic is not null")
     total = known.count()
     if not total:
         raise ValueError("no labelled text to learn toxicity from")
-    chosen = known.where(F.pmod(F.xxhash64("id", F.lit("sample")), F.lit(1_000_000)) < int(1_000_000 * min(1.0, sample_rows / total)))
-    rows = chosen.select("text", "lang", F.col("toxic").cast("int").alias("toxic")).mapInArrow(_hashed, "words array<int>, lang string, toxic int").toArrow()
-    words = [np.asarray(w.values) for w in rows["words"]]
-    labels, languages = rows["toxic"].to_numpy().astype(np.float32), np.array(rows["lang"].to_pylist(), dtype=object)
-    held = np.arange(len(words)) % 5 == 4
-    model = train([w for w, h in zip(words, held) if not h], labels[~held])
-    tested = [w for w, h in zip(words, held) if h]
-    if tested and labels[held].any():
-        scores = score_words(model, np.concatenate(tested), np.append(0, np.cumsum([len(w) for w in tested])))
-        model.threshold = _best_threshold(scores, labels[held])
-        for language in {x for x in languages[held] if x is not None}:
-            own = languages[held] == language
-            if labels[held][own].sum() >= 20:
-                model.thresholds[language] = _best_threshold(scores[own], labels[held][own])
+    for drawn in (int(800_000 * min(1.0, sample_rows / total)), 1_000_000):  # all, if a tiny table has no text in the sample
+        chosen = known.where(_draw() < drawn).select("text", F.col("toxic").cast("int").alias("toxic"))
+        rows = chosen.mapInArrow(_hashed, "words array<int>, toxic int").toArrow()
+        if len(rows):
+            break
+    model = train([np.asarray(w.values) for w in rows["words"]], rows["toxic"].to_numpy().astype(np.float32))
+    model.drawn = drawn
     return model
 
 
+def set_thresholds(model: ToxicityModel, texts: DataFrame) -> None:
+    """Calibrate ``model`` on all labelled rows of ``texts(id, text, lang, toxic)`` that it was not trained on.
+
+    Each language with at least ``LEAST_TOXIC`` toxic texts there gets a threshold;
+    one more, from all texts, serves the others.
+    """
+
+    def run(stream):
+        for part, data, offsets in tb.batches(stream):
+            scores = score_words(model, *word_buckets(data, offsets))
+            bins = np.minimum(scores * BINS, BINS - 1).astype(np.int32)
+            yield pa.RecordBatch.from_arrays([part.column("lang"), part.column("toxic"), pa.array(bins)], ["lang", "toxic", "bin"])
+
+    rest = texts.where(F.col("toxic").isNotNull() & (_draw() >= model.drawn)).select("text", "lang", F.col("toxic").cast("int").alias("toxic"))
+    table = rest.mapInArrow(run, "lang string, toxic int, bin int").groupBy("lang", "bin").agg(F.count("*").alias("n"), F.sum("toxic").alias("toxic")).toArrow()
+    languages, (bins, counts, toxic) = np.array(table["lang"].to_pylist(), dtype=object), (table[c].to_numpy() for c in ("bin", "n", "toxic"))
+
+    def best(own):
+        return _best_threshold(*(np.bincount(bins[own], weights=x[own], minlength=BINS) for x in (counts, toxic)))
+
+    if toxic.sum():
+        model.threshold = best(np.ones(len(bins), bool))
+    for language in {x for x in languages if x is not None}:
+        own = languages == language
+        if toxic[own].sum() >= LEAST_TOXIC:
+            model.thresholds[language] = best(own)
+
+
 def score_toxicity(docs: DataFrame, model: ToxicityModel, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """``id, score`` of every text, from 0 to 1; only the text is read.
 

@@ -10,7 +10,7 @@ from sparkintake.llm.language_id import best_path, document_languages, fit_langu
 from sparkintake.llm import ngram_scores
 from sparkintake.llm.ngram_scores import PairFilter, score_texts
 from sparkintake.llm.quality_rules import judge_quality
-from sparkintake.llm.toxicity import drop_toxic, score_toxicity, train
+from sparkintake.llm.toxicity import drop_toxic, fit_toxicity, score_toxicity, set_thresholds, train
 from sparkintake.llm.toxicity import word_buckets
 from sparkintake.llm import textbytes as tb
 from sparkintake.llm.url_filter import judge_urls, page_links
@@ -55,6 +55,17 @@ def test_a_learned_insult_is_found_anywhere_in_a_text(texts, toxicity_model):
     assert kept.columns == docs.columns and sorted(r.doc_id for r in kept.collect()) == [2, 3, 4]
 
 
+def test_a_small_language_gets_its_own_threshold(spark):
+    random = np.random.default_rng(6)
+    # Made-up texts; one in 20 is Spanish, and every sixth has the insult.
+    rows = [(i, " ".join(random.choice(["wa", "wb", "wc", "wd"], 8)) + " blockhead" * (i % 6 == 0), "es" if i % 20 < 1 else "en", int(i % 6 == 0)) for i in range(6000)]
+    texts = spark.createDataFrame(rows, "id long, text string, lang string, toxic int")
+    model = fit_toxicity(texts, sample_rows=600)
+    set_thresholds(model, texts)
+    assert set(model.thresholds) == {"en", "es"}
+    assert sorted(r.id for r in drop_toxic(texts, model).collect()) == [i for i in range(6000) if i % 6]
+
+
 def test_base_scores_are_exact(spark):
     rows = [(1, "The cat sat", True), (2, "the CAT ran\x0baway", True), (3, "a cat", False), (4, None, True), (5, "the cat sat", None)]
     found = {r.id: r for r in score_texts(spark.createDataFrame(rows, "id long, text string, learn boolean")).collect()}
