@@ -107,7 +107,8 @@ def quality_counts(flagged: DataFrame, file_col: str = "source_file", files: Dat
         F.count_if(is_valid()).alias("valid"),
     )
     if files is not None:
-        counts = files.select("file_path").join(counts, "file_path", "left").fillna(0, ["total", "valid"])
+        # Written first: the planner would otherwise carry the join's condition through the whole feed.
+        counts = files.select("file_path").join(keep_table(counts, "file-counts"), "file_path", "left").fillna(0, ["total", "valid"])
     counts = counts.withColumn("invalid", F.col("total") - F.col("valid"))
     return counts.select(
         "file_path",

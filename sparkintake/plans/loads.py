@@ -19,9 +19,9 @@ from pyspark.sql import functions as F
 
 from sparkintake.operators.validate import ErrorThresholdExceeded, enforce_error_threshold, quality_counts
 from sparkintake.plans.feeds import prepare_delimited, prepare_fixed_width, raw_columns, target_columns
-from sparkintake.plans.ingest import LoadResult, Target, load
+from sparkintake.plans.ingest import CHANGES, LoadResult, Target, load
 from sparkintake.plans.landing import LINES, FileLanding, Landing
-from sparkintake.sinks.writers import REPLACE_PARTITIONS, append_table, clear_partition, new_changes, save_table
+from sparkintake.sinks.writers import save_table
 from sparkintake.sources.blobs import compressed_lines, select_blobs, text_records
 from sparkintake.spec import FeedSpec
 
@@ -60,9 +60,9 @@ def record_load(spark: SparkSession, database: str, row: tuple) -> None:
 
 
 def recorded_load(
-    flagged: DataFrame, spec: FeedSpec, database: str, columns: list[str], raw: list[Column], load_id: str, table: str | None = None, **options
+    flagged: DataFrame, spec: FeedSpec, database: str, columns: list[str], raw: list[Column], load_id: str, table: str | None = None, target: Target | None = None, **options
 ) -> LoadResult:
-    """Gate and write a flagged frame to ``<database>.<table>`` (default: the feed's target).
+    """Gate and write a flagged frame to ``<database>.<table>`` (default: the feed's target), or to ``target``.
 
     Every run, loaded or stopped by the gate, leaves one row in the database's
     load history; its ``files`` are all files the gate judged.  ``options``
@@ -70,7 +70,7 @@ def recorded_load(
     """
     spark, table, started = flagged.sparkSession, table or spec.target_table, datetime.now()
     try:
-        result = load(flagged, spec, Target(table=f"{database}.{table}"), columns, raw, **options)
+        result = load(flagged, spec, target or Target(table=f"{database}.{table}"), columns, raw, **options)
     except ErrorThresholdExceeded as exc:
         record_load(spark, database, (spec.dataset, table, load_id, "gate_failed", exc.files, 0, 0, started, datetime.now()))
         raise
@@ -90,17 +90,22 @@ def load_feed(
     mode: str | None = None,
     added: dict[str, Column] | None = None,
     renames: dict[str, str] | None = None,
+    derived: dict[str, str] | None = None,
+    target: Target | None = None,
 ) -> tuple[LoadResult, str]:
     """Prepare, gate and write one feed; returns the result and the table name.
 
     Files that ``without`` lists as ``file_path`` are left out.  ``added``
     gives further target columns: constants for audit, or expressions over the
-    feed's columns.  ``renames`` maps column names to those of the target.
+    feed's columns.  ``renames`` maps column names to those of the target, and
+    ``derived`` replaces columns by SQL expressions over the renamed row.  Loading
+    again under the same ``load_id`` replaces that load's rows and rejects.
     """
     load_id = load_id or new_load_id()
     result = recorded_load(
         flagged_frame(landing, spec, without), spec, database, target_columns(spec), raw_columns(spec), load_id,
         key=key, audit={**(added or {}), LOAD_ID: F.lit(load_id)}, mode=mode, files=landing.files(spec, without), run=f"{LOAD_ID}={load_id}", renames=renames,
+        derived=derived, target=target,
     )
     return result, f"{database}.{spec.target_table}"
 
@@ -167,12 +172,11 @@ def ingest_policy_ctrl_feed(spark: SparkSession, landing_dir: str, database: str
 def ingest_run_folder(spark: SparkSession, landing_dir: str, database: str, run_id: str, table: str = "curated_txns_runs") -> DataFrame:
     """Load only the uncompressed txn files delivered under ``run_id``; a rerun replaces that run's rows.
 
-    The target is partitioned by ``run_id`` and written with dynamic
-    partition overwrite, so other runs are untouched.  A rerun without any
-    accepted row leaves the run empty.
+    The target is partitioned by ``run_id``, so other runs are untouched.  A rerun
+    without any accepted row leaves the run empty.
     """
     landing = Landing(spark, landing_dir)
-    spec = landing.feed("txn").with_options(hash_column=None, encrypt_columns=(), partition_columns=("run_id",))
+    spec = landing.feed("txn").with_options(hash_column=None, encrypt_columns=(), partition_columns=())
     files = landing.table("landed_files").where(
         (F.col("dataset") == "txn") & (F.col("compression") == "none") & (F.col("run_id") == run_id)
     ).select("file_path")
@@ -180,11 +184,7 @@ def ingest_run_folder(spark: SparkSession, landing_dir: str, database: str, run_
     flagged = prepare_delimited(records, spec).withColumn("run_id", F.lit(run_id))
     columns = target_columns(spec) + ["run_id"]
     target = f"{database}.{table}"
-    result = recorded_load(
-        flagged, spec, database, columns, raw_columns(spec), new_load_id(), table, mode=REPLACE_PARTITIONS, files=files.distinct(), run=f"run_id={run_id}"
-    )
-    if not result.rows_written:
-        clear_partition(spark, target, "run_id", run_id)
+    recorded_load(flagged, spec, database, columns, raw_columns(spec), new_load_id(), table, mode="append", files=files.distinct(), run=f"run_id={run_id}")
     return spark.table(target).where(F.col("run_id") == run_id).select(*columns)
 
 
@@ -202,24 +202,28 @@ def load_passing_files(spark: SparkSession, landing_dir: str, database: str, dat
     return spark.table(table).select(*target_columns(spec))
 
 
-def append_txn_changes(spark: SparkSession, landing_dir: str, table: str) -> DataFrame:
+def append_txn_changes(
+    spark: SparkSession,
+    landing_dir: str,
+    table: str,
+    load_id: str | None = None,
+    renames: dict[str, str] | None = None,
+    derived: dict[str, str] | None = None,
+) -> DataFrame:
     """Append accepted txn rows whose business values ``table`` lacks; return the appended rows.
 
-    Business values are the eight data columns, compared NULL-safely.  The
-    accepted rows are unencrypted and unhashed; a rerun appends nothing.
-    Nothing is appended when a file exceeds the feed's error threshold.
+    Business values are the eight data columns, as they are after ``renames`` and
+    ``derived``, compared NULL-safely with those of the target.  The rows are
+    unencrypted and unhashed, and each distinct one is appended once, under
+    ``load_id``.  A rerun appends nothing, nor does a load that fails its gate.
     """
     landing = Landing(spark, landing_dir)
-    spec = landing.feed("txn")
-    flagged = flagged_frame(landing, spec)
-    enforce_error_threshold(quality_counts(flagged, files=landing.files(spec)), spec.error_threshold_pct)
-    business = [c.flat_name for c in spec.data_columns]
-    incoming = flagged.where(F.size("failed_columns") == 0).select(*target_columns(spec))
-    fresh = new_changes(incoming, spark.table(table), business)
-    fresh = fresh.withColumns({LOAD_ID: F.lit(new_load_id()), "loaded_at": F.localtimestamp()})
-    fresh = fresh.checkpoint(eager=True)
-    append_table(fresh, table)
-    return fresh.select(*business, "source_file")
+    database, _, name = table.rpartition(".")
+    spec = landing.feed("txn").with_options(hash_column=None, encrypt_columns=(), target_table=name)
+    result, _ = load_feed(
+        landing, spec, database, load_id=load_id, mode=CHANGES, added={"loaded_at": F.localtimestamp()}, renames=renames, derived=derived
+    )
+    return result.valid
 
 
 def load_history(spark: SparkSession, database: str) -> DataFrame:

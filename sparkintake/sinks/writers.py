@@ -28,6 +28,14 @@ def target_path(uri: str, key: str) -> str:
     return uri.rstrip("/") + "/" + key.strip("/")
 
 
+def gathered(df: DataFrame, partition_by: list[str] | tuple[str, ...]) -> DataFrame:
+    """``df`` dealt by its partition columns, so that each value's rows are in few files.
+
+    Adaptive execution splits values with many rows and merges those with few.
+    """
+    return df.hint("rebalance", *[F.col(f"`{c}`") for c in partition_by]) if partition_by else df
+
+
 def write_files(
     df: DataFrame,
     uri: str,
@@ -42,21 +50,16 @@ def write_files(
     Returns the written path.
     """
     path = target_path(uri, key)
-    writer = df.write.format(fmt).mode(mode).options(**(options or {}))
+    writer = gathered(df, partition_by).write.format(fmt).mode(mode).options(**(options or {}))
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.save(path)
     return path
 
 
-def write_format(df: DataFrame, fmt: str, options: dict | None = None, mode: str = "append") -> None:
-    """Write through any Spark data source by name with options (for connectors that take no path)."""
-    df.write.format(fmt).mode(mode).options(**(options or {})).save()
-
-
 def write_partitioned(df: DataFrame, path: str, column: str, fmt: str = "parquet", mode: str = "append") -> str:
-    """Write ``df`` as files in one folder per value of ``column``."""
-    df.write.format(fmt).mode(mode).partitionBy(column).save(path)
+    """Write ``df`` as files in one folder per value of ``column``, few in each."""
+    gathered(df, [column]).write.format(fmt).mode(mode).partitionBy(column).save(path)
     return path
 
 
@@ -77,7 +80,7 @@ def append_table(df: DataFrame, table: str) -> None:
     """Append to an existing catalog table, aligning columns to its order by name."""
     spark = df.sparkSession
     aligned = align_to_table(df, spark.table(table).schema)
-    aligned.write.insertInto(table, overwrite=False)
+    gathered(aligned, partition_columns(spark, table)).write.insertInto(table, overwrite=False)
 
 
 @contextmanager
@@ -101,7 +104,7 @@ def overwrite_table(df: DataFrame, table: str) -> None:
     spark = df.sparkSession
     aligned = align_to_table(df, spark.table(table).schema)
     with _overwrite_mode(spark, "static"):
-        aligned.write.insertInto(table, overwrite=True)
+        gathered(aligned, partition_columns(spark, table)).write.insertInto(table, overwrite=True)
 
 
 REPLACE_PARTITIONS = "replace_partitions"
@@ -112,15 +115,39 @@ def replace_partitions(df: DataFrame, table: str) -> None:
     spark = df.sparkSession
     aligned = align_to_table(df, spark.table(table).schema)
     with _overwrite_mode(spark, "dynamic"):
-        aligned.write.insertInto(table, overwrite=True)
+        gathered(aligned, partition_columns(spark, table)).write.insertInto(table, overwrite=True)
+
+
+def partition_columns(spark: SparkSession, table: str) -> list[str]:
+    return [c.name for c in spark.catalog.listColumns(table) if c.isPartition]
 
 
-def clear_partition(spark: SparkSession, table: str, column: str, value: str) -> None:
-    """Remove the rows of one partition of ``table``; others stay."""
-    none = spark.createDataFrame([], T.StructType([f for f in spark.table(table).schema.fields if f.name != column]))
+def save_run(
+    df: DataFrame, table: str, name: str, value: str, partition_by: list[str] | tuple[str, ...] = (), fmt: str = "parquet", path: str | None = None
+) -> None:
+    """Write ``df`` as the rows of one run, whose column ``name`` is ``value``; rows of an earlier attempt at it are replaced.
+
+    The table is created on first use, partitioned by ``name`` and then ``partition_by``.
+    An existing table that is not partitioned by ``name`` is appended to, unless it has
+    rows of the run already, which is an error.
+    """
+    spark = df.sparkSession
+    df = df.withColumn(name, F.lit(value))
+    layout = [name, *[c for c in partition_by if c != name]]
+    if not table_exists(spark, table):
+        save_table(df, table, partition_by=layout, fmt=fmt, path=path)
+        return
+    layout = partition_columns(spark, table)
+    if layout[:1] != [name]:
+        if name in spark.table(table).columns and not spark.table(table).where(F.col(name) == value).isEmpty():
+            raise ValueError(f"{table} already has rows with {name} {value!r} and is not partitioned by it")
+        append_table(df, table)
+        return
+    rows = gathered(align_to_table(df, spark.table(table).schema).drop(name), layout[1:])
     quoted = value.replace("\\", "\\\\").replace("'", "\\'")
+    run = ", ".join([f"`{name}` = '{quoted}'", *[f"`{c}`" for c in layout[1:]]])
     with _overwrite_mode(spark, "static"):
-        spark.sql(f"INSERT OVERWRITE TABLE {table} PARTITION (`{column}` = '{quoted}') SELECT * FROM {{none}}", none=none)
+        spark.sql(f"INSERT OVERWRITE TABLE {table} PARTITION ({run}) SELECT * FROM {{rows}}", rows=rows)
 
 
 def save_table(
@@ -149,7 +176,7 @@ def save_table(
         else:
             append_table(df, table)
         return
-    writer = df.write.format(fmt).mode("overwrite" if mode == "overwrite" else "append")
+    writer = gathered(df, partition_by).write.format(fmt).mode("overwrite" if mode == "overwrite" else "append")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     if path:
@@ -214,19 +241,6 @@ def new_changes(incoming: DataFrame, target: DataFrame, business_columns: list[s
     return fresh.select(*cols).select(*incoming.columns)
 
 
-def append_changes(incoming: DataFrame, table: str, business_columns: list[str]) -> DataFrame:
-    """Append only rows whose business values the table lacks; return what was appended.
-
-    The appended rows are materialised (a checkpoint) before the write, so
-    the returned frame is exactly what went in, and a rerun appends nothing.
-    """
-    spark = incoming.sparkSession
-    fresh = new_changes(incoming, spark.table(table), business_columns)
-    fresh = fresh.checkpoint(eager=True)
-    append_table(fresh, table)
-    return fresh
-
-
 def database_schema(spark: SparkSession, url: str, table: str, properties: dict | None = None) -> T.StructType:
     """Schema of a database table, read through JDBC without fetching rows."""
     return spark.read.jdbc(url, f"(SELECT * FROM {table} WHERE 1 = 0) q", properties=properties or {}).schema

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from sparkintake.operators.validate import ErrorThresholdExceeded, enforce_error_threshold
 from sparkintake.plans import documents, jobs, loads
 from sparkintake.plans.landing import Landing
+from sparkintake.sinks.writers import write_partitioned
 
 GOOD = '"1/2/2026 07:00:00"|"1/2/2026"|"7"|"{}"|"1.50"|"EUR"|"WEB"|"note"'
 BAD = '"never"|"1/2/2026"|"7"|"{}"|"1.50"|"EUR"|"WEB"|"note"'
@@ -91,3 +92,49 @@ def test_undeclared_fields_do_not_multiply_members(spark, scratch, small_dir, da
     assert rows.count() == 40
     assert {tuple(r) for r in rows.select("name_first", "tags", "friends_id").collect()} == {("Ann", "a", 1), ("Ann", "b", 1)}
     assert [(r["target_table"], r["rows_rejected"]) for r in loads.load_history(spark, database).collect()] == [(Landing(spark, folder).feed("members_json").target_table, 1)]
+
+
+def test_loading_under_the_same_id_again_changes_nothing(spark, scratch, small_dir, database):
+    landing = Landing(spark, _landing(spark, scratch, small_dir, {_txn(1): [GOOD.format(i) for i in range(30)] + [BAD.format("x")]}))
+    spec = landing.feed("txn")
+    for load_id in ("one", "two", "one"):
+        loads.load_feed(landing, spec, database, load_id=load_id)
+    rows = spark.table(f"{database}.curated_txns").groupBy("load_id").count()
+    rejects = spark.read.parquet(f"{scratch}/{database}.db/curated_txns.rejected").groupBy("load_id").count()
+    assert {tuple(r) for r in rows.collect()} == {("one", 30), ("two", 30)}
+    assert {tuple(r) for r in rejects.collect()} == {("one", 1), ("two", 1)}
+
+
+def test_an_id_is_not_loaded_twice_into_a_table_without_its_partition(spark, scratch, small_dir, database):
+    landing = Landing(spark, _landing(spark, scratch, small_dir, {_txn(1): [GOOD.format("a")]}))
+    spec = landing.feed("txn").with_options(partition_columns=())
+    loads.load_feed(landing, spec, database, load_id="one")
+    spark.table(f"{database}.curated_txns").write.saveAsTable(f"{database}.older")
+    with pytest.raises(ValueError, match="already has rows"):
+        loads.load_feed(landing, spec.with_options(target_table="older"), database, load_id="one")
+    loads.load_feed(landing, spec.with_options(target_table="older"), database, load_id="two")
+    assert spark.table(f"{database}.older").count() == 2
+
+
+def test_changes_are_found_after_renames_and_derived_values(spark, scratch, small_dir, database):
+    lower = GOOD.replace("EUR", "eur")
+    records = [GOOD.format(i) for i in range(30)] + [lower.format(i) for i in range(3)] + [BAD.format("x")]
+    folder = _landing(spark, scratch, small_dir, {_txn(1): records[:25], _txn(2): records[25:], _txn(3): []})
+    options = {"renames": {"currency": "code"}, "derived": {"code": "upper(code)"}}
+    landing, table = Landing(spark, folder), f"{database}.target"
+    spec = landing.feed("txn").with_options(hash_column=None, encrypt_columns=(), target_table="target", error_threshold_pct=50.0)
+    loads.load_feed(landing, spec, database, load_id="first", without=spark.createDataFrame([(_txn(2),)], "file_path string"), added={"loaded_at": F.localtimestamp()}, **options)
+    with pytest.raises(ErrorThresholdExceeded):
+        loads.append_txn_changes(spark, folder, table, **options)
+    assert spark.table(table).count() == 25
+    passing = _landing(spark, scratch, small_dir, {_txn(1): records[:25], _txn(2): records[25:] + [GOOD.format(i) for i in range(40)]})
+    assert loads.append_txn_changes(spark, passing, table, "second", **options).count() == 15
+    assert loads.append_txn_changes(spark, passing, table, "third", **options).count() == 0
+    assert spark.table(table).select("txn_ref", "code").distinct().count() == spark.table(table).count() == 40
+    assert {r.txn_ref for r in spark.read.parquet(f"{scratch}/{database}.db/target.rejected").collect()} == {"x"}
+
+
+def test_partitions_of_many_tasks_are_few_files(spark, scratch):
+    rows = spark.range(0, 4000, 1, 40).select("id", (F.col("id") % 3).alias("day"))
+    path = write_partitioned(rows, f"{scratch}/few-{uuid.uuid4().hex[:8]}", "day")
+    assert len(spark.read.parquet(path).inputFiles()) <= 6 and spark.read.parquet(path).count() == 4000
