@@ -67,6 +67,32 @@ def split_units(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     return np.flatnonzero(opens)
 
 
+def equal_units(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """A code for each unit, equal for equal bytes, and the first unit of each code.
+
+    Units that follow each other over all of ``data`` are grouped by hash; those whose
+    bytes are not those of their group's first unit get codes of their own.
+    """
+    codes, values = pd.factorize(hashes)
+    example = np.empty(len(values), np.int64)
+    example[codes[::-1]] = np.arange(len(codes))[::-1]
+    sizes, first = ends - starts, example[codes]
+    copy = data[np.minimum(tb.ragged(starts[first], sizes), len(data) - 1)]
+    other = sizes != sizes[first]
+    other[np.searchsorted(starts, np.flatnonzero(copy != data), side="right") - 1] = True
+    if other.any():
+        own: dict[bytes, int] = {}
+        more = []
+        for i in np.flatnonzero(other).tolist():
+            unit = data[starts[i] : ends[i]].tobytes()
+            if unit not in own:
+                own[unit] = len(example) + len(more)
+                more.append(i)
+            codes[i] = own[unit]
+        example = np.append(example, more)
+    return codes, example
+
+
 def _byte_characters() -> dict[str, int]:
     """The printable character that stands for each byte in a byte-level vocabulary."""
     plain = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
@@ -103,7 +129,7 @@ class Transducer:
 
     def forget(self) -> None:
         """Drop what is kept from earlier units."""
-        self.slots: dict[int, int] = {}
+        self.slots: dict[bytes, int] = {}
         self.starts, self.sizes, self.encoded = array("q"), array("q"), array("I")
         self.follows.clear()
 
@@ -246,16 +272,15 @@ class Transducer:
             starts = starts[(starts <= first) | (starts >= end)]
         ends = np.append(starts[1:], len(data))
         hashes = tb.span_hashes(tb.prefix_hashes(data), starts, ends)
-        codes, values = pd.factorize(hashes)
-        example = np.empty(len(values), np.int64)
-        example[codes[::-1]] = np.arange(len(codes))[::-1]
+        codes, example = equal_units(data, starts, ends, hashes)
         if len(self.slots) > KEPT_UNITS:
             self.forget()
-        slots = [self.slots.get(v, -1) for v in values.tolist()]
+        units = [whole[a:b] for a, b in zip(starts[example].tolist(), ends[example].tolist())]
+        slots = [self.slots.get(unit, -1) for unit in units]
         for i in [i for i, slot in enumerate(slots) if slot < 0]:
-            unit = whole[starts[example[i]] : ends[example[i]]]
+            unit = units[i]
             tokens = [self.special[unit]] if unit in self.special else self.encode_unit(unit)
-            slots[i] = self.slots[int(values[i])] = len(self.starts)
+            slots[i] = self.slots[unit] = len(self.starts)
             self.starts.append(len(self.encoded))
             self.sizes.append(len(tokens))
             self.encoded.extend(tokens)

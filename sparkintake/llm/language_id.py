@@ -33,6 +33,9 @@ SWITCH_PENALTY = 12.0
 LEAST_SCRIPT_SHARE = 0.01
 
 
+SPANS = "array<struct<lang:string,start:long,end:long>>"
+
+
 @dataclass(frozen=True)
 class LanguageModel:
     languages: list[str]
@@ -67,13 +70,13 @@ def _count_language(rows: pd.DataFrame) -> pd.DataFrame:
 def fit_languages(docs: DataFrame, rows_per_language: int = ROWS_PER_LANGUAGE) -> LanguageModel:
     """Learn every language of ``docs(id, text, lang)`` from about ``rows_per_language`` of its texts.
 
-    Rows without a text or a language teach nothing.  The sample is drawn by a hash
-    of the id, so it is the same in every run.
+    Rows without a text or a language teach nothing; without any others the model knows
+    no language.  The sample is drawn by a hash of the id, so it is the same in every run.
     """
     known = docs.where("text is not null and lang is not null")
     shares = {r["lang"]: rows_per_language / r["count"] for r in known.groupBy("lang").count().collect()}
     if not shares:
-        raise ValueError("no labelled text to learn languages from")
+        return LanguageModel([], np.empty((BUCKETS, 0), np.float32), np.empty((len(SCRIPT_NAMES), 0), bool))
     chance = F.pmod(F.xxhash64("id", F.lit("sample")), F.lit(1_000_000)) / 1_000_000
     share = F.lit(0.0)
     for lang, part in shares.items():
@@ -132,7 +135,8 @@ def label_spans(docs: DataFrame, model: LanguageModel, penalty: float = SWITCH_P
     ``spans`` holds language, first byte and end byte of each stretch in one
     language.  ``lang_pred`` has the most letters, and ``score`` is its share of
     them; ties go to the first language in order.  A text that is null or has no
-    letter gets ``und``, 0 and no spans.  Nothing but the text is read.
+    letter gets ``und``, 0 and no spans, as does every text where the model knows no
+    language.  Nothing but the text is read; an empty table gives no rows.
     """
     names = np.array(model.languages)
 
@@ -160,7 +164,9 @@ def label_spans(docs: DataFrame, model: LanguageModel, penalty: float = SWITCH_P
             ], ["id", "lang_pred", "score", "spans"])
 
     texts = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).cast("string").alias("text"))
-    return texts.mapInArrow(run, "id long, lang_pred string, score double, spans array<struct<lang:string,start:long,end:long>>")
+    if not model.languages:
+        return texts.select("id", F.lit("und").alias("lang_pred"), F.lit(0.0).alias("score"), F.array().cast(SPANS).alias("spans"))
+    return texts.mapInArrow(run, f"id long, lang_pred string, score double, spans {SPANS}")
 
 
 def in_fold(id_column: str, folds: int, fold: int) -> Column:

@@ -156,15 +156,16 @@ def _hashed(stream):
         yield pa.RecordBatch.from_arrays([lists, part.column("toxic")], ["words", "toxic"])
 
 
-def fit_toxicity(texts: DataFrame, sample_rows: int = SAMPLE_ROWS) -> ToxicityModel:
+def fit_toxicity(texts: DataFrame, sample_rows: int = SAMPLE_ROWS) -> ToxicityModel | None:
     """Learn from four fifths of about ``sample_rows`` rows of ``texts(id, text, toxic)``.
 
-    Rows without a label are left out.  ``set_thresholds`` uses the other texts.
+    Rows without a label are left out; without any others there is no model, and no
+    text counts as toxic.  ``set_thresholds`` uses the other texts.
     """
     known = texts.where("toxic is not null")
     total = known.count()
     if not total:
-        raise ValueError("no labelled text to learn toxicity from")
+        return None
     for drawn in (int(800_000 * min(1.0, sample_rows / total)), 1_000_000):  # all, if a tiny table has no text in the sample
         chosen = known.where(_draw() < drawn).select("text", F.col("toxic").cast("int").alias("toxic"))
         rows = chosen.mapInArrow(_hashed, "words array<int>, toxic int").toArrow()
@@ -175,12 +176,14 @@ def fit_toxicity(texts: DataFrame, sample_rows: int = SAMPLE_ROWS) -> ToxicityMo
     return model
 
 
-def set_thresholds(model: ToxicityModel, texts: DataFrame) -> None:
+def set_thresholds(model: ToxicityModel | None, texts: DataFrame) -> None:
     """Calibrate ``model`` on all labelled rows of ``texts(id, text, lang, toxic)`` that it was not trained on.
 
     Each language with at least ``LEAST_TOXIC`` toxic texts there gets a threshold;
     one more, from all texts, serves the others.
     """
+    if model is None:
+        return
 
     def run(stream):
         for part, data, offsets in tb.batches(stream):
@@ -203,10 +206,11 @@ def set_thresholds(model: ToxicityModel, texts: DataFrame) -> None:
             model.thresholds[language] = best(own)
 
 
-def score_toxicity(docs: DataFrame, model: ToxicityModel, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+def score_toxicity(docs: DataFrame, model: ToxicityModel | None, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """``id, score`` of every text, from 0 to 1; only the text is read.
 
     Null, empty and wordless texts get the model's answer to silence, a low score.
+    Without a model all scores are 0.
     """
 
     def run(stream):
@@ -215,10 +219,10 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, id_column: str = "doc_
             yield pa.RecordBatch.from_arrays([part.column(0), pa.array(scores.astype(np.float64))], ["id", "score"])
 
     texts = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).cast("string").alias("text"))
-    return texts.mapInArrow(run, "id long, score double")
+    return texts.select("id", F.lit(0.0).alias("score")) if model is None else texts.mapInArrow(run, "id long, score double")
 
 
-def drop_toxic(docs: DataFrame, model: ToxicityModel, text_column: str = "text", language_column: str = "lang") -> DataFrame:
+def drop_toxic(docs: DataFrame, model: ToxicityModel | None, text_column: str = "text", language_column: str = "lang") -> DataFrame:
     """``docs`` without the texts that reach the threshold of their language.
 
     Rows pass through whole, with all their columns and without a shuffle.
@@ -231,7 +235,7 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, text_column: str = "text",
             limits = np.array([model.thresholds.get(name, model.threshold) for name in part.column(language_column).to_pylist()])
             yield part.filter(pa.array(scores < limits))
 
-    return docs.mapInArrow(run, docs.schema)
+    return docs if model is None else docs.mapInArrow(run, docs.schema)
 
 
 def labelled_texts(docs: DataFrame, labels: DataFrame) -> DataFrame:

@@ -37,6 +37,11 @@ def url_path(url: Column) -> Column:
     return F.coalesce(F.regexp_extract(url, "(?s)^.*?://[^/?#]*([^?#]*)", 1), F.lit(""))
 
 
+def url_query(url: Column) -> Column:
+    """From the ``?`` after host and path up to ``#``; else empty."""
+    return F.coalesce(F.regexp_extract(url, "(?s)^.*?://[^?#]*(\\?[^#]*)", 1), F.lit(""))
+
+
 def _fitting_rule(rules: Sequence[tuple[str, str, str]]) -> Column:
     """The longest rule for the ``host`` and ``path`` of a row; null where none fits."""
     chosen = F.lit(None).cast("struct<rule:string,decision:string>")
@@ -60,26 +65,26 @@ def _without_dots(path: Column) -> Column:
 def page_links(pages: DataFrame, url_column: str = "url", html_column: str = "html") -> DataFrame:
     """``(src, dst)`` addresses joined by a canonical link or a redirect in a page's head.
 
-    Addresses are host and path.  Relative targets are resolved against the page's
+    Addresses are host, path and query.  Relative targets are resolved against the page's
     URL; those of schemes without a host, such as ``mailto:``, are ignored.
     """
     tag = "(?is)<link\\b(?=[^>]*\\brel\\s*=\\s*[\"']?canonical\\b)[^>]*\\bhref\\s*=\\s*[\"']?([^\"'\\s>]+)"
     refresh = "(?is)<meta\\b(?=[^>]*\\bhttp-equiv\\s*=\\s*[\"']?refresh\\b)[^>]*\\burl\\s*=\\s*[\"']?([^\"'\\s>]+)"
     html, url = F.col(html_column), F.col(url_column)
     found = pages.select(
-        url_host(url).alias("host"), url_path(url).alias("path"),
+        url_host(url).alias("host"), url_path(url).alias("path"), url_query(url).alias("query"),
         F.explode(F.array(F.regexp_extract(html, tag, 1), F.regexp_extract(html, refresh, 1))).alias("target"),
     ).where("target <> '' and concat(host, path) <> ''")
-    target = F.regexp_extract("target", "^[^?#]*", 0)
-    full = F.when(F.startswith(target, F.lit("//")), F.concat(F.lit(":"), target)).otherwise(target)
+    target, query = F.regexp_extract("target", "^[^?#]*", 0), F.regexp_extract("target", "^[^?#]*(\\?[^#]*)", 1)
+    full = F.when(F.startswith(target, F.lit("//")), F.concat(F.lit(":"), "target")).otherwise(F.col("target"))
     folder = F.when(F.col("path") == "", F.lit("/")).otherwise(F.regexp_extract("path", "(?s)^.*/", 0))
     address = (
-        F.when(F.rlike(full, F.lit("^([A-Za-z][A-Za-z0-9+.-]*)?://")), F.concat(url_host(full), url_path(full)))
+        F.when(F.rlike(full, F.lit("^([A-Za-z][A-Za-z0-9+.-]*)?://")), F.concat(url_host(full), url_path(full), url_query(full)))
         .when(F.rlike(target, F.lit("^[A-Za-z][A-Za-z0-9+.-]*:")), F.lit(""))
-        .when(target == "", F.concat("host", "path"))
-        .otherwise(F.concat("host", _without_dots(F.when(F.startswith(target, F.lit("/")), target).otherwise(F.concat(folder, target)))))
+        .when(target == "", F.concat("host", "path", F.when(query == "", F.col("query")).otherwise(query)))
+        .otherwise(F.concat("host", _without_dots(F.when(F.startswith(target, F.lit("/")), target).otherwise(F.concat(folder, target))), query))
     )
-    return found.select(F.concat("host", "path").alias("src"), address.alias("dst")).where("dst <> ''")
+    return found.select(F.concat("host", "path", "query").alias("src"), address.alias("dst")).where("dst <> ''")
 
 
 def judge_urls(
@@ -90,19 +95,19 @@ def judge_urls(
     The longest rule that fits a URL decides.  Where none fits, the page's aliases
     do, whether they are pages or not: an allowed alias wins over any blocked one, a
     blocked one blocks, and a page without a decided alias is allowed.  ``links(src, dst)`` are edges between
-    addresses (host and path), by default those found in the pages' own heads.
+    addresses (host, path and query), by default those found in the pages' own heads.
     A URL that is null or has no ``://`` has an empty host and path, fits no rule
     and has no aliases.  Other columns of ``pages`` are not read.
     """
     url = F.col(url_column)
     judged = (
-        pages.select(F.col(id_column).alias("id"), url_host(url).alias("host"), url_path(url).alias("path"))
-        .withColumn("fit", _fitting_rule(rules)).withColumn("address", F.concat("host", "path"))
+        pages.select(F.col(id_column).alias("id"), url_host(url).alias("host"), url_path(url).alias("path"), url_query(url).alias("query"))
+        .withColumn("fit", _fitting_rule(rules)).withColumn("address", F.concat("host", "path", "query"))
     )
     links = page_links(pages, url_column, html_column) if links is None else links
     aliases = keep(connected_components(links), "aliases")
-    # A host has no slash, so an address falls apart at its first one.
-    parts = aliases.select("component", F.substring_index("node", "/", 1).alias("host"), F.regexp_extract("node", "(?s)^[^/]*(.*)", 1).alias("path"))
+    # A host has no slash and no question mark, so an address falls apart at the first one.
+    parts = aliases.select("component", F.regexp_extract("node", "(?s)^[^/?]*", 0).alias("host"), F.regexp_extract("node", "(?s)^[^/?]*([^?]*)", 1).alias("path"))
     decided = (
         parts.select("component", _fitting_rule(rules).decision.alias("decision")).where("decision is not null")
         .groupBy("component").agg(F.min("decision").alias("inherited"))  # "allow" sorts before "block"

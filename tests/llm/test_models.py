@@ -133,9 +133,30 @@ def test_rules_fit_aliases_that_are_no_pages(spark):
 
 def test_links_are_resolved_against_the_page(spark):
     targets = {
-        "//B.net/es/1?q": "b.net/es/1", "/x/./y/../z": "a.org/x/z", "other": "a.org/d/e/other", "../up/": "a.org/d/up/", "../../..": "a.org/", "?q=http://c.org/": "a.org/d/e/f",
-        "g?next=http://c.org/": "a.org/d/e/g", "HTTPS://c.org/1#x": "c.org/1", "mailto:x@c.org": None,
+        "//B.net/es/1?q": "b.net/es/1?q", "/x/./y/../z": "a.org/x/z", "other": "a.org/d/e/other", "../up/": "a.org/d/up/", "../../..": "a.org/", "?q=http://c.org/": "a.org/d/e/f?q=http://c.org/",
+        "g?next=http://c.org/": "a.org/d/e/g?next=http://c.org/", "#top": "a.org/d/e/f?7", "HTTPS://c.org/1#x": "c.org/1", "mailto:x@c.org": None,
     }
     rows = [(f"http://a.org/d/e/f?{i}", f'<link rel="canonical" href="{t}">') for i, t in enumerate(targets)] + [("http://d.org", '<link rel=canonical href=x>')]
     found = [(r.src, r.dst) for r in page_links(spark.createDataFrame(rows, "url string, html string").coalesce(1)).collect()]
-    assert sorted(found) == sorted([("a.org/d/e/f", t) for t in targets.values() if t] + [("d.org", "d.org/x")])
+    assert sorted(found) == sorted([(f"a.org/d/e/f?{i}", t) for i, t in enumerate(targets.values()) if t] + [("d.org", "d.org/x")])
+
+
+def test_pages_that_differ_in_their_query_are_judged_apart(spark):
+    pages = [(1, "http://shop.org/item?id=1", '<link rel="canonical" href="http://b.net/es/1?x=/">'), (2, "http://shop.org/item?id=2", ""), (3, "http://shop.org/item?id=1#top", None)]
+    found = {r.id: r.verdict for r in judge_urls(spark.createDataFrame(pages, "page_id long, url string, html string")).collect()}
+    assert found == {1: "block", 2: "allow", 3: "block"}
+
+
+def test_tables_without_rows_or_labels(spark, texts):
+    docs, empty = texts({1: "some text", 2: None}), texts({})
+    unlabelled = spark.createDataFrame([(1, "some text", None, None)], "id long, text string, lang string, toxic int")
+    for learned in (unlabelled, unlabelled.limit(0)):
+        languages, toxicity = fit_languages(learned), fit_toxicity(learned)
+        set_thresholds(toxicity, learned)
+        assert {(r.id, r.lang_pred, r.score, len(r.spans)) for r in label_spans(docs, languages).collect()} == {(1, "und", 0, 0), (2, "und", 0, 0)}
+        assert {tuple(r) for r in score_toxicity(docs, toxicity).collect()} == {(1, 0.0), (2, 0.0)}
+        assert drop_toxic(docs, toxicity, language_column="owner").count() == 2
+        assert label_spans(empty, languages).count() == score_toxicity(empty, toxicity).count() == 0
+    assert judge_quality(empty).count() == 0
+    assert judge_urls(spark.createDataFrame([], "page_id long, url string, html string")).count() == 0
+    assert score_texts(spark.createDataFrame([], "id long, text string, learn boolean")).count() == 0

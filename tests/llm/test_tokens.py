@@ -34,6 +34,18 @@ def test_ids_and_text_match_the_library(library, tokenizer_file):
         assert "".join(coder.decode(ids[a:b], block=3)) == (text or "")
 
 
+def test_words_with_equal_hashes_keep_their_own_ids(library, tokenizer_file):
+    # Two words that polynomial hashes modulo a power of two cannot tell apart, whatever their base.
+    words = ["".join("ab"[(i.bit_count() + first) % 2] for i in range(2048)) for first in (0, 1)]
+    data, offsets = tb.text_bytes(pa.array([*words, " ".join(words), words[0] + "a"]))
+    assert len(set(tb.span_hashes(tb.prefix_hashes(data), offsets[:2], offsets[1:3]).tolist())) == 1
+    coder = bpe.transducer(bpe.tokenizer_model(tokenizer_file))
+    for _ in range(2):
+        ids, firsts = coder.encode(data, offsets)
+        for text, a, b in zip([*words, " ".join(words), words[0] + "a"], firsts[:-1], firsts[1:]):
+            assert ids[a:b].tolist() == library.encode(text, add_special_tokens=False).ids
+
+
 def test_short_and_long_units_are_encoded_alike(tokenizer_file):
     coder = bpe.transducer(bpe.tokenizer_model(tokenizer_file))
     random.seed(2)
