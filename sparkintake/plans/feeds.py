@@ -74,7 +74,7 @@ def strip_records(records: DataFrame, spec: FeedSpec) -> DataFrame:
     return apply_edges(recs, edges)
 
 
-def _tag_columns(spec: FeedSpec, records: DataFrame) -> list[TypedColumn]:
+def tag_columns(spec: FeedSpec, records: DataFrame) -> list[TypedColumn]:
     """Typed tag columns from the per-file tag text, or from each record's path."""
     if not (spec.tag_pattern and spec.tag_columns):
         return []
@@ -133,7 +133,7 @@ def prepare_delimited(records: DataFrame, spec: FeedSpec, audit_values: dict | N
     recs = recs.withColumnRenamed("file_path", "source_file")
     recs = recs.withColumn("file_path", F.col("source_file"))
     columns = _typed(spec, lambda i, c: field_at(i))
-    columns += _tag_columns(spec, recs) + _header_columns(spec)
+    columns += tag_columns(spec, recs) + _header_columns(spec)
     checks = [Check(FIELD_COUNT, F.col("field_count") != n)]
     flagged = flag(recs, columns, checks, validating=spec.validating, keep=["source_file", "pos", SPLIT, "field_count"])
     return flagged.select("*", *_audit_columns(spec, audit_values))
@@ -153,7 +153,7 @@ def prepare_fixed_width(records: DataFrame, spec: FeedSpec, audit_values: dict |
     recs = recs.withColumnRenamed("file_path", "source_file").withColumnRenamed("fields", RAW)
     recs = recs.withColumn("file_path", F.col("source_file")).withColumn("record_length", F.length("value"))
     columns = _typed(spec, lambda i, c: F.get(F.col("raw_fields"), i))
-    columns += _tag_columns(spec, recs) + _header_columns(spec)
+    columns += tag_columns(spec, recs) + _header_columns(spec)
     checks = [Check(RECORD_LENGTH, F.col("record_length") < width)]
     flagged = flag(recs, columns, checks, validating=spec.validating, keep=KEEP)
     return flagged.select("*", *_audit_columns(spec, audit_values))

@@ -169,6 +169,18 @@ def ingest_policy_ctrl_feed(spark: SparkSession, landing_dir: str, database: str
     return _run(spark, landing_dir, "policies", database, key)
 
 
+def ingest_policies_to_database(landing: Landing, database: str, url: str, table: str, rejects: str) -> DataFrame:
+    """Load the policy feed into the database table ``table`` at ``url``; returns that table.
+
+    Column names and types are those of the table.  ``rejects`` is the folder for
+    rejected records, as ORC files; they never reach the database, and a load that fails
+    its gate changes nothing there.  ``database`` keeps the load history.
+    """
+    spec = landing.feed("policies").with_options(hash_column=None, encrypt_columns=())
+    load_feed(landing, spec, database, target=Target(url=url, database_table=table, reject_path=rejects, reject_fmt="orc"))
+    return landing.spark.read.jdbc(url, table)
+
+
 def ingest_run_folder(spark: SparkSession, landing_dir: str, database: str, run_id: str, table: str = "curated_txns_runs") -> DataFrame:
     """Load only the uncompressed txn files delivered under ``run_id``; a rerun replaces that run's rows.
 

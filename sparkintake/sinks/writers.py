@@ -6,6 +6,7 @@ All writes keep the input's parallelism; nothing is coalesced to one task.
 from __future__ import annotations
 
 import re
+import uuid
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -247,8 +248,47 @@ def database_schema(spark: SparkSession, url: str, table: str, properties: dict
 
 
 def write_jdbc(df: DataFrame, url: str, table: str, properties: dict | None = None, mode: str = "append") -> None:
-    """Conform ``df`` to the database table's schema (names ignoring case) and write it."""
-    spark = df.sparkSession
-    schema = database_schema(spark, url, table, properties)
-    aligned = align_to_table(df, schema)
-    aligned.write.jdbc(url, table, mode=mode, properties=properties or {})
+    """Write ``df`` to a database table, whose columns it takes by name ignoring case, in their types.
+
+    Spark's tasks fill a new table beside it, with types of the database's own choice
+    for text.  One statement then moves all rows, or none: text too long for its column,
+    or a lost task, leaves the target as it was.  ``overwrite`` removes its old rows in
+    the same transaction.
+    """
+    if mode not in ("append", "overwrite"):
+        raise ValueError(f"unknown write mode {mode!r}")
+    spark, properties = df.sparkSession, properties or {}
+    aligned = align_to_table(df, database_schema(spark, url, table, properties))
+    staging = f"{table}_{uuid.uuid4().hex[:12]}"
+    jvm = spark._jvm
+    options = jvm.java.util.Properties()
+    for name, value in properties.items():
+        options.setProperty(name, str(value))
+    # Made first, so that whatever happens later this table can be dropped.
+    aligned.limit(0).write.jdbc(url, staging, mode="error", properties=properties)
+    connection = jvm.java.sql.DriverManager.getConnection(url, options)
+    try:
+        aligned.write.jdbc(url, staging, mode="append", properties=properties)
+        quote = connection.getMetaData().getIdentifierQuoteString()
+        columns = ", ".join(f"{quote}{c}{quote}" for c in aligned.columns)
+        connection.setAutoCommit(False)
+        if mode == "overwrite":
+            connection.createStatement().executeUpdate(f"DELETE FROM {table}")
+        connection.createStatement().executeUpdate(f"INSERT INTO {table} ({columns}) SELECT {columns} FROM {staging}")
+        connection.commit()
+    finally:
+        connection.setAutoCommit(False)
+        connection.rollback()
+        connection.createStatement().executeUpdate(f"DROP TABLE {staging}")
+        connection.commit()
+        connection.close()
+
+
+def write_connector(df: DataFrame, fmt: str, options: dict[str, str]) -> None:
+    """Append ``df`` to a table behind a connector, addressed by format name and options.
+
+    The table's columns are read through the connector; those of ``df`` are matched to
+    them by name, ignoring case and order, and converted.
+    """
+    target = df.sparkSession.read.format(fmt).options(**options).load().schema
+    align_to_table(df, target).write.format(fmt).options(**options).mode("append").save()
