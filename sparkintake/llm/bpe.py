@@ -28,7 +28,9 @@ from pyspark.sql import functions as F
 from sparkintake.llm import textbytes as tb
 
 CONTRACTIONS = ["'s", "'t", "'re", "'ve", "'m", "'ll", "'d"]
-KEPT_UNITS = 1_000_000
+# Units whose ids a worker keeps, and bytes of text that it encodes at a time.
+KEPT_UNITS = 300_000
+TEXT_BYTES = 2 << 20
 
 
 def split_units(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
@@ -323,7 +325,7 @@ def encode_texts(docs: DataFrame, tokenizer: str | None = None, id_column: str =
 
     def run(stream):
         coder = transducer(model)
-        for part, data, offsets in tb.batches(stream):
+        for part, data, offsets in tb.batches(stream, limit=TEXT_BYTES):
             ids, firsts = coder.encode(data, offsets)
             decoded = ["".join(coder.decode(ids[a:b])) for a, b in zip(firsts[:-1], firsts[1:])]
             lists = pa.ListArray.from_arrays(pa.array(firsts, pa.int32()), pa.array(ids.astype(np.int32)))
