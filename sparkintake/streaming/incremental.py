@@ -13,6 +13,9 @@ are listed under ``<target>.pending`` and their records wait under
 ``<target>.held``, so that :meth:`BatchLoader.retry_pending` can load them later,
 also when the files themselves were archived.
 
+Batches leave small files.  A loader with ``merge_every`` merges them on its way (see
+:mod:`sparkintake.streaming.compaction`).
+
 Record order within a file comes from the scan itself: the split's start
 offset and the row's position within its task, which is stable for a given
 file split.  No shuffle or join is needed to order lines.
@@ -26,10 +29,12 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sparkintake.operators.validate import FAILED, quality_counts
+from sparkintake.operators.validate import is_valid, quality_counts
 from sparkintake.plans.feeds import prepare_delimited, raw_columns, target_columns
 from sparkintake.plans.ingest import protect, reject_frame
+from sparkintake.sinks.shared import keep
 from sparkintake.spec import FeedSpec
+from sparkintake.streaming.compaction import merge_batches, read_target
 
 _ROW_BITS = 33
 
@@ -75,11 +80,16 @@ def text_file_stream(
 
 @dataclass
 class BatchLoader:
-    """Writes one micro-batch of a feed: gated, protected, idempotent by batch id."""
+    """Writes one micro-batch of a feed: gated, protected, idempotent by batch id.
+
+    After every ``merge_every`` batches, the new ones are merged by ``merge_column``.
+    """
 
     spec: FeedSpec
     target: str
     key: str | None = None
+    merge_every: int | None = None
+    merge_column: str = "feed_date"
 
     @property
     def rejects(self) -> str:
@@ -102,6 +112,8 @@ class BatchLoader:
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         self._write(self._records(batch), batch_id)
+        if self.merge_every and (batch_id + 1) % self.merge_every == 0:
+            merge_batches(batch.sparkSession, self.target, self.merge_column)
 
     def pending_files(self, spark: SparkSession) -> DataFrame:
         """The ``source_file`` of every file that failed its gate and was not loaded since."""
@@ -121,29 +133,25 @@ class BatchLoader:
 
     def _write(self, records: DataFrame, batch_id: int) -> None:
         spec, retry = self.spec, batch_id < 0
-        flagged = prepare_delimited(records, spec).persist()
-        try:
-            counts = quality_counts(flagged).withColumn(
-                "passed", F.lit(not spec.validating) | (F.col("error_pct") <= F.lit(spec.error_threshold_pct))
-            ).persist()
-            failing = counts.where(~F.col("passed")).select(F.col("file_path").alias("source_file"))
-            kept = flagged.join(failing, "source_file", "left_anti")
-            valid = kept.where(F.size(FAILED) == 0)
-            out = protect(valid, spec, target_columns(spec), self.key)
-            part = f"batch_id={batch_id}"
-            out.write.mode("overwrite").parquet(f"{self.target}/{part}")
-            rejected = reject_frame(kept.where(F.size(FAILED) > 0), raw_columns(spec), self.key, spec)
-            rejected.write.mode("overwrite").parquet(f"{self.rejects}/{part}")
-            if not retry:
-                failed = failing.withColumnRenamed("source_file", "file_path")
-                held = records.where(F.lit(False)) if failing.isEmpty() else records.join(failed, "file_path", "left_semi")
-                held.write.mode("overwrite").parquet(f"{self.held}/{part}")
-                failing.write.mode("overwrite").parquet(f"{self.pending}/{part}")
-            judged = counts.where("passed") if retry else counts
-            judged.write.mode("overwrite").parquet(f"{self.quality}/{part}")
-            counts.unpersist()
-        finally:
-            flagged.unpersist()
+        flagged = keep(prepare_delimited(records, spec), "stream-batch")
+        files = records.select("file_path").distinct()
+        counts = keep(quality_counts(flagged, files=files).withColumn(
+            "passed", F.lit(not spec.validating) | (F.col("error_pct") <= F.lit(spec.error_threshold_pct))
+        ), "stream-counts")
+        failing = counts.where(~F.col("passed")).select(F.col("file_path").alias("source_file"))
+        kept = flagged.join(failing, "source_file", "left_anti")
+        out = protect(kept.where(is_valid()), spec, target_columns(spec), self.key)
+        part = f"batch_id={batch_id}"
+        out.write.mode("overwrite").parquet(f"{self.target}/{part}")
+        rejected = reject_frame(kept.where(~is_valid()), raw_columns(spec), self.key, spec)
+        rejected.write.mode("overwrite").parquet(f"{self.rejects}/{part}")
+        if not retry:
+            failed = failing.withColumnRenamed("source_file", "file_path")
+            held = records.where(F.lit(False)) if failing.isEmpty() else records.join(failed, "file_path", "left_semi")
+            held.write.mode("overwrite").parquet(f"{self.held}/{part}")
+            failing.write.mode("overwrite").parquet(f"{self.pending}/{part}")
+        judged = counts.where("passed") if retry else counts
+        judged.write.mode("overwrite").parquet(f"{self.quality}/{part}")
 
 
 def run_stream(
@@ -157,8 +165,3 @@ def run_stream(
     writer = writer.trigger(availableNow=True) if available_now else writer
     query = writer.start()
     query.awaitTermination()
-
-
-def read_target(spark: SparkSession, path: str) -> DataFrame:
-    """All committed rows of a batch-partitioned target (the batch id column dropped)."""
-    return spark.read.parquet(path).drop("batch_id")

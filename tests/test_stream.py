@@ -3,10 +3,12 @@
 import os
 import uuid
 
+import pytest
 from pyspark.sql import functions as F
 
 from sparkintake.spec import ColumnSpec, FeedSpec
-from sparkintake.streaming.incremental import BatchLoader, read_target, run_stream, text_file_stream
+from sparkintake.streaming.compaction import merge_batches, read_target
+from sparkintake.streaming.incremental import BatchLoader, run_stream, text_file_stream
 
 # A made-up two-column feed with a header and a trailer per file.
 SPEC = FeedSpec(
@@ -72,3 +74,38 @@ def test_files_that_failed_their_gate_load_once_when_they_pass(spark, scratch):
         assert sorted(r.id for r in read_target(spark, target).collect()) == [1, 2]
         assert spark.read.parquet(lenient.rejects).count() == 2
         assert [r.source_file[-10:] for r in lenient.pending_files(spark).collect()] == ["demo_3.txt"]
+
+
+def test_merged_batches_are_read_once_from_few_files(spark, scratch, monkeypatch):
+    target = os.path.join(scratch, "merge-" + uuid.uuid4().hex[:8])
+
+    def add(batch):
+        rows = spark.range(0, 60, 1, 3).select("id", (F.col("id") % 2).alias("day"), F.lit(f"f{batch}").alias("source_file"), F.col("id").alias("record_pos"))
+        rows.write.parquet(f"{target}/batch_id={batch}")
+
+    def state():
+        rows = read_target(spark, target)
+        return rows.count(), rows.distinct().count(), rows.select(F.input_file_name()).distinct().count()
+
+    for batch in range(4):
+        add(batch)
+    assert state() == (240, 240, 12)
+    merge_batches(spark, target, "day")
+    merge_batches(spark, target, "day")
+    add(4)
+    assert state() == (300, 300, 5)
+    add(5)
+    merge_batches(spark, target, "day")
+    assert state() == (360, 360, 4)
+
+    with monkeypatch.context() as stopped:
+        stopped.setattr(spark, "createDataFrame", lambda *_: 1 / 0)
+        with pytest.raises(ZeroDivisionError):
+            merge_batches(spark, target, "day", everything=True)
+    assert state() == (360, 360, 4)
+    for _ in range(2):
+        merge_batches(spark, target, "day", everything=True)
+        assert state() == (360, 360, 2)
+    add(-1)  # files that were tried again
+    merge_batches(spark, target, "day", everything=True, rows_per_file=100)
+    assert state()[:2] == (420, 420) and 2 <= state()[2] <= 6
