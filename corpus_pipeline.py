@@ -1,9 +1,16 @@
-"""From raw documents to packed training sequences, in stages that each read the last one's table."""
+"""From raw documents to packed training sequences, in stages that each read the last one's table.
+
+An empty table passes through all stages.  A null text counts as empty, and of several
+empty texts one stays.  Without toxicity labels no document is rejected.  Repeated and
+missing ids are kept apart, and further columns of the documents stay until the last stage.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import pandas as pd
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from sparkintake.llm.exact_dedup import duplicate_groups
 from sparkintake.llm.near_dedup import near_duplicates
@@ -13,17 +20,30 @@ from sparkintake.llm.shared import keep
 from sparkintake.llm.toxicity import drop_toxic, fit_toxicity, labelled_texts, set_thresholds
 
 
+# The column that tells rows apart between stages.
+ROW_KEY = "corpus_row_key"
+
+
 def with_row_keys(docs: DataFrame) -> DataFrame:
-    """``docs`` with a ``row_key`` that no two rows share; tables that have one are returned as they are.
+    """``docs`` with a ``ROW_KEY`` that no two rows share; tables that have one are returned as they are.
 
     It is the document's id, or a negative number for rows whose id is missing,
     negative or repeated.  The table is written, so that the keys stay the same.
     """
-    if "row_key" in docs.columns:
+    if ROW_KEY in docs.columns:
         return docs
-    repeated = keep(docs.where("doc_id is not null").groupBy("doc_id").count().where("count > 1").select("doc_id", F.lit(True).alias("repeated")), "repeated-ids")
-    key = F.when(F.col("repeated").isNull() & (F.col("doc_id") >= 0), F.col("doc_id").cast("long")).otherwise(-1 - F.monotonically_increasing_id())
-    return keep(docs.join(repeated, "doc_id", "left").select(*docs.columns, key.alias("row_key")), "numbered")
+    repeated = keep(docs.where("doc_id is not null").groupBy("doc_id").agg(F.count("*").alias("corpus_rows")).where("corpus_rows > 1"), "repeated-ids")
+    key = F.when(F.col("corpus_rows").isNull() & (F.col("doc_id") >= 0), F.col("doc_id").cast("long")).otherwise(-1 - F.monotonically_increasing_id())
+    return keep(docs.join(repeated, "doc_id", "left").select(*docs.columns, key.alias(ROW_KEY)), "numbered")
+
+
+def _whole_characters(text: Column) -> Column:
+    """UTF-8 text without the bytes that are left of characters cut in two."""
+
+    def decode(texts: pd.Series) -> pd.Series:
+        return texts.map(lambda kept: None if kept is None else bytes(kept).decode("utf-8", "ignore"))
+
+    return F.pandas_udf(decode, StringType())(text)
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -37,28 +57,36 @@ def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 def remove_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each text, also where ids are missing or repeated."""
     docs = with_row_keys(docs)
-    dropped = duplicate_groups(docs, "row_key").where("not kept").select(F.col("id").alias("row_key"))
-    return docs.join(dropped, "row_key", "left_anti").select(docs.columns)
+    dropped = duplicate_groups(docs, ROW_KEY).where("not kept").select(F.col("id").alias(ROW_KEY))
+    return docs.join(dropped, ROW_KEY, "left_anti").select(docs.columns)
 
 
 def remove_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group that shares 80% of its five-word shingles."""
     docs = with_row_keys(docs)
-    dropped = near_duplicates(docs, id_column="row_key").where("not kept").select(F.col("id").alias("row_key"))
-    return docs.join(dropped, "row_key", "left_anti").select(docs.columns)
+    dropped = near_duplicates(docs, id_column=ROW_KEY).where("not kept").select(F.col("id").alias(ROW_KEY))
+    return docs.join(dropped, ROW_KEY, "left_anti").select(docs.columns)
 
 
 def remove_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """All documents, without the passages of 100 bytes and more that stand earlier in the corpus."""
     docs = with_row_keys(docs)
-    cut = remove_repeats(docs, id_column="row_key").select(F.col("id").alias("row_key"), F.make_valid_utf8(F.col("kept").cast("string")).alias("rest"))
-    text = F.coalesce("rest", "text")
-    return docs.join(cut, "row_key", "left").withColumns({"text": text, "n_chars": F.when(F.col("rest").isNull(), F.col("n_chars")).otherwise(F.length("rest"))}).select(docs.columns)
+    cut = remove_repeats(docs, id_column=ROW_KEY).select(F.col("id").alias(ROW_KEY), _whole_characters("kept").alias("corpus_rest"))
+    rest = F.col("corpus_rest")
+    changed = {"text": F.coalesce(rest, "text"), "n_chars": F.when(rest.isNull(), F.col("n_chars")).otherwise(F.length(rest))}
+    return docs.join(cut, ROW_KEY, "left").withColumns(changed).select(docs.columns)
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The place of every remaining document's tokens in training sequences."""
-    return pack_texts(docs).withColumnRenamed("id", "doc_id")
+    """The place of every remaining document's tokens in training sequences.
+
+    ``ROW_KEY`` tells apart the pieces of documents whose ids are missing or repeated.
+    """
+    docs = with_row_keys(docs)
+    pieces = pack_texts(docs, id_column=ROW_KEY).withColumnRenamed("id", ROW_KEY)
+    renumbered = docs.where(F.col(ROW_KEY) < 0).select(ROW_KEY, F.col("doc_id").alias("own_id"))
+    own_id = F.when(F.col(ROW_KEY) < 0, F.col("own_id")).otherwise(F.col(ROW_KEY))
+    return pieces.join(renumbered, ROW_KEY, "left").select(own_id.alias("doc_id"), *pieces.columns)
 
 
 STAGES = [
