@@ -29,8 +29,8 @@ from sparkintake.llm import textbytes as tb
 
 CONTRACTIONS = ["'s", "'t", "'re", "'ve", "'m", "'ll", "'d"]
 # Units whose ids a worker keeps, and bytes of text that it encodes at a time.
-KEPT_UNITS = 300_000
-TEXT_BYTES = 2 << 20
+KEPT_UNITS = 200_000
+TEXT_BYTES = 1 << 20
 
 
 def split_units(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:

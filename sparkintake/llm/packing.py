@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from zlib import crc32
 
 from sparkintake.llm import textbytes as tb
-from sparkintake.llm.bpe import Transducer, tokenizer_model
+from sparkintake.llm.bpe import TEXT_BYTES, tokenizer_model, Transducer
 from sparkintake.llm.shared import keep
 
 WINDOW = 2048
@@ -54,7 +54,7 @@ def _cut_windows(model: bytes, window: int):
 
     def run(stream):
         coder = _encoder(model)
-        for part, data, offsets in tb.batches(stream):
+        for part, data, offsets in tb.batches(stream, limit=TEXT_BYTES):
             ids, firsts, units, unit_firsts = coder.encode_with_units(data, offsets)
             rows = np.repeat(np.arange(len(part)), np.diff(unit_firsts))
             found, counts = np.unique(rows * TERMS + (units >> np.uint64(48)).astype(np.int64), return_counts=True)
