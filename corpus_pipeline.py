@@ -7,10 +7,8 @@ missing ids are kept apart, and further columns of the documents stay until the
 
 from __future__ import annotations
 
-import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
 
 from sparkintake.llm.exact_dedup import duplicate_groups
 from sparkintake.llm.near_dedup import near_duplicates
@@ -38,12 +36,14 @@ def with_row_keys(docs: DataFrame) -> DataFrame:
 
 
 def _whole_characters(text: Column) -> Column:
-    """UTF-8 text without the bytes that are left of characters cut in two."""
+    """UTF-8 text without the bytes that are left of characters cut in two.
 
-    def decode(texts: pd.Series) -> pd.Series:
-        return texts.map(lambda kept: None if kept is None else bytes(kept).decode("utf-8", "ignore"))
-
-    return F.pandas_udf(decode, StringType())(text)
+    Those first become replacement characters, which then go; the text's own ones are
+    marked meanwhile, by two codes that stand for no character.
+    """
+    own, mark = F.lit("\ufffd"), F.lit("\ufdd0\ufdd1")
+    valid = F.make_valid_utf8(F.replace(text.cast("string"), own, mark))
+    return F.replace(F.replace(valid, own, F.lit("")), mark, own)
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -71,7 +71,7 @@ def remove_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 def remove_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """All documents, without the passages of 100 bytes and more that stand earlier in the corpus."""
     docs = with_row_keys(docs)
-    cut = remove_repeats(docs, id_column=ROW_KEY).select(F.col("id").alias(ROW_KEY), _whole_characters("kept").alias("corpus_rest"))
+    cut = remove_repeats(docs, id_column=ROW_KEY).select(F.col("id").alias(ROW_KEY), _whole_characters(F.col("kept")).alias("corpus_rest"))
     rest = F.col("corpus_rest")
     changed = {"text": F.coalesce(rest, "text"), "n_chars": F.when(rest.isNull(), F.col("n_chars")).otherwise(F.length(rest))}
     return docs.join(cut, ROW_KEY, "left").withColumns(changed).select(docs.columns)
