@@ -3,8 +3,9 @@
 Word counts are exact: blocks of documents send their distinct words to owners
 and get corpus counts back.  Counts of word pairs are quantised to powers of two
 and kept in a Bloom filter that holds a pair once for every level it reaches, so
-a few membership probes read a count back.  The filter grows with the corpus; its
-parts stay with the owners of the pairs, which answer the blocks in the same way.
+a few membership probes read a count back.  The filter is written as a table while
+learning and grows with the corpus.  For scoring it is broadcast; one that is too
+large for that stays in parts, and the blocks send their pairs there.
 """
 
 from __future__ import annotations
@@ -26,6 +27,7 @@ from sparkintake.llm.shared import keep
 END = np.uint64(0x5EED0FE17D000001)  # the token after every text's last word
 BLOCK_BYTES = 4 << 20
 WORDS_PER_OWNER = 2_000_000
+FILTER_BYTES = 32 << 20  # largest filter that is broadcast
 BITS_PER_ENTRY = 14
 PROBES = 6
 PAIR_WEIGHT = 0.1
@@ -90,24 +92,34 @@ def _pairs(tokens: np.ndarray, width: int) -> np.ndarray:
     return tb.mix(before * np.uint64(0xD6E8FEB86659FD93) + tokens) >> np.uint64(64 - width)
 
 
-def _pair_messages(width: int, owner_bits: int):
-    """The distinct word pairs of each block, compressed, cut by owner, with their counts in learning texts."""
+def _by_owner(pairs: np.ndarray, width: int, owner_bits: int):
+    """Each owner of some sorted pairs, the slice that it owns, and its least possible pair."""
+    bounds = np.searchsorted(pairs >> np.uint64(width - owner_bits), np.arange((1 << owner_bits) + 1, dtype=np.uint64))
+    for owner in np.flatnonzero(np.diff(bounds)):
+        yield int(owner), slice(bounds[owner], bounds[owner + 1]), np.uint64(int(owner) << (width - owner_bits))
+
+
+def _tokens(row: dict) -> np.ndarray:
+    return np.frombuffer(row["words"], np.uint64)[np.frombuffer(row["tokens"], np.uint32)]
+
+
+def _pair_messages(width: int, owner_bits: int, learned: bool):
+    """The distinct word pairs of each block, or of its learning texts, compressed and cut by owner.
+
+    ``other`` has the places and counts of the pairs that do not occur just once.
+    """
 
     def run(stream):
         for batch in stream:
             for row in batch.to_pylist():
-                tokens = np.frombuffer(row["words"], np.uint64)[np.frombuffer(row["tokens"], np.uint32)]
-                learn = np.repeat(np.frombuffer(row["learn"], bool), np.frombuffer(row["sizes"], np.uint32))
-                pairs, entry = np.unique(_pairs(tokens, width), return_inverse=True)
-                counts = np.bincount(entry[learn], minlength=len(pairs))
-                bounds = np.searchsorted(pairs >> np.uint64(width - owner_bits), np.arange((1 << owner_bits) + 1, dtype=np.uint64))
-                for owner in np.flatnonzero(np.diff(bounds)):
-                    part = slice(bounds[owner], bounds[owner + 1])
+                pairs = _pairs(_tokens(row), width)
+                if learned:
+                    pairs = pairs[np.repeat(np.frombuffer(row["learn"], bool), np.frombuffer(row["sizes"], np.uint32))]
+                pairs, counts = np.unique(pairs, return_counts=True)
+                for owner, part, low in _by_owner(pairs, width, owner_bits):
                     other = np.flatnonzero(counts[part] != 1)
-                    low = np.uint64(int(owner) << (width - owner_bits))
                     yield pa.RecordBatch.from_pydict({
-                        "owner": pa.array([owner], pa.int64()), "block": pa.array([row["block"]], pa.int64()),
-                        "n": pa.array([bounds[owner + 1] - bounds[owner]], pa.int64()),
+                        "owner": pa.array([owner], pa.int64()), "block": pa.array([row["block"]], pa.int64()), "n": pa.array([part.stop - part.start], pa.int64()),
                         "code": [golomb_encode(pairs[part] - low, 1 << (width - owner_bits))],
                         "other": [np.stack([other, counts[part][other]]).astype(np.uint32).tobytes()],
                     })
@@ -127,13 +139,21 @@ class PairFilter:
     """
 
     def __init__(self, pairs: np.ndarray, counts: np.ndarray):
-        self.bits, self.levels = np.zeros(BITS_PER_ENTRY * int(np.frexp(counts)[1].sum()) + 64, bool), 0
+        bits, self.levels = np.zeros((BITS_PER_ENTRY * int(np.frexp(counts)[1].sum()) // 8 + 8) * 8, bool), 0
         while len(pairs):
             for probe in range(PROBES):
-                self.bits[_places(pairs, self.levels, probe, len(self.bits))] = True
+                bits[_places(pairs, self.levels, probe, len(bits))] = True
             self.levels += 1
             more = counts >= 1 << self.levels
             pairs, counts = pairs[more], counts[more]
+        self.bits = np.packbits(bits)
+
+    @classmethod
+    def load(cls, bits: bytes, levels: int) -> PairFilter:
+        """The filter whose ``bits`` and ``levels`` were written to a table."""
+        stored = cls(np.empty(0, np.uint64), np.empty(0, np.int64))
+        stored.bits, stored.levels = np.frombuffer(bits, np.uint8), levels
+        return stored
 
     def reached(self, pairs: np.ndarray) -> np.ndarray:
         """How many powers of two, from 1 on, each pair's count reaches.
@@ -143,13 +163,14 @@ class PairFilter:
         found, left = np.zeros(len(pairs), np.uint8), np.arange(len(pairs))
         for level in range(self.levels):
             for probe in range(PROBES):
-                left = left[self.bits[_places(pairs[left], level, probe, len(self.bits))]]
+                at = _places(pairs[left], level, probe, 8 * len(self.bits))
+                left = left[self.bits[at >> 3] >> (7 - (at & 7)).astype(np.uint8) & 1 == 1]
             found[left] = level + 1
         return found
 
 
-def _pair_counts(messages: pd.DataFrame) -> pd.DataFrame:
-    """Enter the pairs of one owner into its part of the filter, and answer each block from there."""
+def _filter_part(messages: pd.DataFrame) -> pd.DataFrame:
+    """Enter the learned pairs of one owner into its part of the filter."""
     counted = []
     for n, other in zip(messages["n"], messages["other"]):
         counts = np.ones(n, np.int64)
@@ -157,10 +178,45 @@ def _pair_counts(messages: pd.DataFrame) -> pd.DataFrame:
         counts[at] = values
         counted.append(counts)
     pairs, entry = np.unique(np.concatenate([golomb_decode(c, n) for c, n in zip(messages["code"], messages["n"])]), return_inverse=True)
-    counts = np.bincount(entry, weights=np.concatenate(counted)).astype(np.int64)
-    reached = PairFilter(pairs[counts > 0], counts[counts > 0]).reached(pairs)
-    answers = np.split(reached[entry], np.cumsum(messages["n"].to_numpy())[:-1])
-    return pd.DataFrame({"block": messages["block"], "owner": messages["owner"], "counts": [a.tobytes() for a in answers]})
+    part = PairFilter(pairs, np.bincount(entry, weights=np.concatenate(counted)).astype(np.int64))
+    return pd.DataFrame({"owner": messages["owner"].iloc[:1], "levels": part.levels, "bits": [part.bits.tobytes()]})
+
+
+def _probe_broadcast(width: int, owner_bits: int, parts):
+    """Look up the distinct pairs of each block in the broadcast filter."""
+
+    def run(stream):
+        for batch in stream:
+            for row in batch.to_pylist():
+                pairs = np.unique(_pairs(_tokens(row), width))
+                reached = np.zeros(len(pairs), np.uint8)
+                for owner, part, low in _by_owner(pairs, width, owner_bits):
+                    if owner in parts.value:
+                        reached[part] = parts.value[owner].reached(pairs[part] - low)
+                yield pa.RecordBatch.from_arrays([pa.array([row["block"]]), pa.array([0]), pa.array([reached.tobytes()])], ["block", "owner", "counts"])
+
+    return run
+
+
+def _probe_part(asked: pd.DataFrame, part: pd.DataFrame) -> pd.DataFrame:
+    """Look up the pairs that the blocks sent to one owner in its part of the filter."""
+    known = PairFilter.load(part["bits"].iloc[0], int(part["levels"].iloc[0])) if len(part) else PairFilter(np.empty(0, np.uint64), np.empty(0, np.int64))
+    reached = [known.reached(golomb_decode(c, n)).tobytes() for c, n in zip(asked["code"], asked["n"])]
+    return pd.DataFrame({"block": asked["block"], "owner": asked["owner"], "counts": reached})
+
+
+def _pair_levels(blocks: DataFrame, tokens: int) -> tuple[DataFrame, int]:
+    """Learn the filter, then read back what each block's pairs reach; also the width of their hashes."""
+    width, owner_bits = min(60, ceil(log2(tokens + 2)) + 10), ceil(log2(tokens / WORDS_PER_OWNER + 1))
+    rows, message = blocks.select("block", "words", "tokens", "learn", "sizes"), "owner long, block long, n long, code binary, other binary"
+    learned = rows.mapInArrow(_pair_messages(width, owner_bits, True), message).drop("block")
+    filters = keep(learned.groupBy("owner").applyInPandas(_filter_part, "owner long, levels long, bits binary"), "pair-filter")
+    answer = "block long, owner long, counts binary"
+    if (filters.agg(F.sum(F.octet_length("bits").cast("long"))).first()[0] or 0) <= FILTER_BYTES:
+        parts = blocks.sparkSession.sparkContext.broadcast({r["owner"]: PairFilter.load(r["bits"], r["levels"]) for r in filters.collect()})
+        return rows.mapInArrow(_probe_broadcast(width, owner_bits, parts), answer), width
+    asked = rows.mapInArrow(_pair_messages(width, owner_bits, False), message).drop("other")
+    return asked.groupBy("owner").cogroup(filters.groupBy("owner")).applyInPandas(_probe_part, answer), width
 
 
 def score_texts(docs: DataFrame, weight: float = PAIR_WEIGHT) -> DataFrame:
@@ -184,9 +240,7 @@ def score_texts(docs: DataFrame, weight: float = PAIR_WEIGHT) -> DataFrame:
 
     parts = answers.where("block = -1").select("counts").mapInPandas(both, "total binary").collect()
     known, vocabulary = (int(x) for x in sum((np.frombuffer(r["total"], np.int64) for r in parts), np.zeros(2, np.int64)))
-    width, owner_bits = min(60, ceil(log2(tokens + 2)) + 10), ceil(log2(tokens / WORDS_PER_OWNER + 1))
-    messages = blocks.select("block", "words", "tokens", "learn", "sizes").mapInArrow(_pair_messages(width, owner_bits), "owner long, block long, n long, code binary, other binary")
-    pairs = messages.groupBy("owner").applyInPandas(_pair_counts, "block long, owner long, counts binary")
+    pairs, width = _pair_levels(blocks, tokens)
 
     def run(stream):
         for batch in stream:

@@ -14,13 +14,13 @@ from pyspark.sql import functions as F
 
 SPACES = " \t\n\x0b\f\r"
 
-# Frequent function words of English, German, French and Spanish.
-STOP_WORDS = [
-    "the", "of", "and", "to", "in", "that", "is", "for", "was", "with",
-    "der", "die", "und", "von", "zu", "den", "das", "mit", "ist", "nicht",
-    "le", "la", "les", "des", "et", "un", "une", "du", "que", "est",
-    "el", "los", "las", "y", "en", "una", "por", "con", "para", "no",
-]
+# Frequent function words by language.
+STOP_WORDS = {
+    "en": ["the", "of", "and", "to", "in", "that", "is", "for", "was", "with"],
+    "de": ["der", "die", "und", "von", "zu", "den", "das", "mit", "ist", "nicht"],
+    "fr": ["le", "la", "les", "des", "et", "un", "une", "du", "que", "est"],
+    "es": ["el", "los", "las", "y", "en", "una", "por", "con", "para", "no"],
+}
 
 # Measure, smallest and largest value a kept text may have; None leaves a side open.
 RULES = [
@@ -69,30 +69,37 @@ def _covered_words(starts: Column) -> Column:
 
 
 def compile_rules(rules: Sequence[tuple[str, float | None, float | None]] = RULES) -> Column:
-    """One condition that holds for rows whose measures lie within all thresholds."""
+    """One condition that holds for rows whose measures lie within all thresholds; a null measure does."""
     sides = [F.col(name) >= low for name, low, _ in rules if low is not None]
     sides += [F.col(name) <= high for name, _, high in rules if high is not None]
-    return reduce(lambda a, b: a & b, sides, F.lit(True))
+    return reduce(lambda a, b: a & F.coalesce(b, F.lit(True)), sides, F.lit(True))
 
 
-def judge_quality(docs: DataFrame, rules=RULES, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+def judge_quality(
+    docs: DataFrame, rules=RULES, id_column: str = "doc_id", text_column: str = "text", lang_column: str = "lang", stop_words: dict[str, list[str]] = STOP_WORDS
+) -> DataFrame:
     """One row per document: its counts, its ratios and whether the rules keep it.
 
     ``base_failed`` marks texts of fewer than 50 words or with more than half of
     the words inside repeated three-word windows; ``kept`` also needs every rule
-    of ``rules``.  A null or empty text has no words, so it fails.  Each text is
-    judged by itself: no shuffle, and other columns of ``docs`` are not read.
+    of ``rules``.  A null or empty text has no words, so it fails.  Stop words of all
+    languages count; in a language that ``stop_words`` lacks, the ratio is null and no
+    rule applies to it.  Without a language, or without that column, it is judged.
+    Each text is judged by itself, repeated rows too: no shuffle, and other columns of
+    ``docs`` are not read.
     """
-    text = docs.select(F.col(id_column).alias("id"), F.coalesce(text_column, F.lit("")).alias("text"))
+    lang = F.col(lang_column) if lang_column in docs.columns else F.lit(None).cast("string")
+    text = docs.select(F.col(id_column).alias("id"), F.coalesce(text_column, F.lit("")).alias("text"), (lang.isNull() | lang.isin(*stop_words)).alias("has_list"))
+    frequent = sorted({word for words in stop_words.values() for word in words})
     split = text.withColumn("words", _words(F.col("text")))
     lines = F.filter(F.split("text", "\n"), lambda line: F.btrim(line, F.lit(SPACES)) != "")
     counted = split.select(
-        "id",
+        "id", "has_list",
         F.size("words").cast("long").alias("n_words"),
         F.length(F.array_join("words", "")).cast("long").alias("word_chars"),
         F.regexp_count("text", F.lit("[#*$%&|<>]")).cast("long").alias("n_symbols"),
         lines.alias("lines"),
-        F.size(F.filter("words", lambda w: F.lower(w).isin(STOP_WORDS))).alias("n_stop_words"),
+        F.size(F.filter("words", lambda w: F.lower(w).isin(frequent))).alias("n_stop_words"),
         _window_hashes(F.col("words")).alias("windows"),
     )
     placed = counted.withColumn("n_lines", F.size("lines")).withColumn("n_dup_lines", (F.size("lines") - F.size(F.array_distinct("lines"))).cast("long"))
@@ -103,7 +110,7 @@ def judge_quality(docs: DataFrame, rules=RULES, id_column: str = "doc_id", text_
         .withColumns({
             "mean_word_chars": F.col("word_chars") / words,
             "symbols_per_word": F.col("n_symbols") / words,
-            "stop_word_ratio": F.col("n_stop_words") / words,
+            "stop_word_ratio": F.when(F.col("has_list"), F.col("n_stop_words") / words),
             "dup_line_ratio": F.col("n_dup_lines") / F.greatest("n_lines", F.lit(1)),
             "base_failed": (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words")),
         })

@@ -87,9 +87,11 @@ def test_few_unseen_pairs_are_found_in_a_filter_of_any_size(size):
     assert np.mean(known.reached(random.integers(0, 1 << 60, 100_000, dtype=np.uint64)) > 0) < 0.01
 
 
+@pytest.mark.parametrize("filter_bytes", [0, 32 << 20])
 @pytest.mark.parametrize("words_per_owner", [5, 2_000_000])
-def test_scores_mix_in_the_counts_of_pairs(spark, monkeypatch, words_per_owner):
+def test_scores_mix_in_the_counts_of_pairs(spark, monkeypatch, words_per_owner, filter_bytes):
     monkeypatch.setattr(ngram_scores, "WORDS_PER_OWNER", words_per_owner)
+    monkeypatch.setattr(ngram_scores, "FILTER_BYTES", filter_bytes)
     rows = [(i, " ".join(f"w{(i * k) % 11}" for k in range(30)), i % 4 > 0) for i in range(40)]
     found = {r.id: r.score for r in score_texts(spark.createDataFrame(rows, "id long, text string, learn boolean")).collect()}
     tokens = {i: [".", *text.split(), "."] for i, text, _ in rows}
@@ -110,6 +112,12 @@ def test_quality_counts(texts):
     assert (found[2].n_words, found[2].kept, found[4].n_words, found[3].kept) == (0, False, 0, True)
 
 
+def test_stop_words_are_asked_for_only_where_a_language_has_a_list(spark):
+    text = " ".join(f"слово{i}" for i in range(60))
+    rows = [(1, text, "ru"), (2, text, "en"), (3, text, None)]
+    assert {r.id: r.kept for r in judge_quality(spark.createDataFrame(rows, "doc_id long, text string, lang string")).collect()} == {1: True, 2: False, 3: False}
+
+
 def test_longest_rule_wins_and_aliases_inherit(spark):
     link = '<html><head><link rel="canonical" href="{}"></head></html>'
     pages = spark.createDataFrame([
