@@ -23,6 +23,7 @@ from sparkintake.llm.shared import keep
 PER_OWNER = 1_000_000
 PER_MESSAGE = 1_000_000
 SPARE_BITS = 14
+LARGE_GROUPS = 10_000
 MESSAGE = "sender long, owner long, n long, code binary, ids binary, entry binary, repeated binary"
 
 
@@ -119,6 +120,18 @@ def suspects(rows: DataFrame) -> DataFrame:
     )
 
 
+def with_groups(rows: DataFrame, groups: DataFrame) -> DataFrame:
+    """The ``rows(id, text_sha256)`` that have a group, with its ``keep_id`` and ``group_size``.
+
+    Groups of more than one in ``LARGE_GROUPS`` rows, of which there are fewer than
+    ``LARGE_GROUPS``, are broadcast.  So no task gets all copies of a frequent text.
+    """
+    large = F.col("group_size") * LARGE_GROUPS > rows.count()
+    looked_up = rows.join(F.broadcast(groups.where(large)), "text_sha256", "left")
+    others = looked_up.where("keep_id is null").select(rows.columns).join(groups.where(~large), "text_sha256")
+    return looked_up.where("keep_id is not null").unionByName(others)
+
+
 def duplicate_groups(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """One row per document: the row of its text that stays, and how many share the text.
 
@@ -131,9 +144,12 @@ def duplicate_groups(docs: DataFrame, id_column: str = "doc_id", text_column: st
     texts = docs.select(F.col(id_column).cast("long").alias("id"), F.coalesce(text_column, F.lit("")).alias("text"))
     marked = keep(suspects(texts.where("id is not null").select("id", F.xxhash64("text").alias("print"))), "suspects")
     compared = keep(texts.join(marked, "id", "left_semi").select("id", "text"), "suspect-texts")
-    groups = compared.groupBy("text").agg(F.max("id").alias("keep_id"), F.count("*").alias("group_size")).where("group_size > 1")
     digest = F.sha2(F.col("text").cast("binary"), 256).alias("text_sha256")
-    found = compared.join(groups, "text").select("id", digest, "keep_id", "group_size").distinct()
+    groups = keep(
+        compared.groupBy("text").agg(F.max("id").alias("keep_id"), F.count("*").alias("group_size")).where("group_size > 1").select(digest, "keep_id", "group_size"),
+        "equal-texts",
+    )
+    found = with_groups(compared.select("id", digest), groups).distinct()
     return (
         texts.select("id", digest).join(found, ["id", "text_sha256"], "left")
         .select(

@@ -26,9 +26,8 @@ from sparkintake.llm.shared import keep
 WINDOW = 2048
 END_ID = 1
 TERMS = 1 << 16
-SHARD = 2048
-QUERY_TERMS = 12
-TAILS_PER_PARTITION = 5000
+TAILS_PER_PARTITION = 8192
+SHARD = 12288  # so that a partition somewhat larger than planned is still one shard
 K1, B = 1.2, 0.75
 PIECE = "id long, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long"
 
@@ -99,16 +98,12 @@ class Neighbours:
         order = np.argsort(flat, kind="stable")
         self.texts, self.scores = texts[order], scores[order]
         self.bounds = np.searchsorted(flat[order], np.arange(TERMS + 1))
-        heads = np.append(0, np.cumsum(sizes))
-        self.queries = []
-        for a, b in zip(heads[:-1], heads[1:]):
-            best = np.argpartition(-scores[a:b], QUERY_TERMS)[:QUERY_TERMS] if b - a > QUERY_TERMS else np.arange(b - a)
-            self.queries.append(flat[a:b][best])
+        self.queries = terms
         self.unused = np.ones(len(terms), bool)
 
     def ranked(self, text: int) -> np.ndarray:
-        """Unused texts that share a query term with ``text``, best first; ties by position."""
-        terms = self.queries[text]
+        """Unused texts that share a term with ``text``, best first; ties by position."""
+        terms = self.queries[text].astype(np.int64)
         at = tb.ragged(self.bounds[terms], self.bounds[terms + 1] - self.bounds[terms])
         total = np.bincount(self.texts[at], weights=self.scores[at], minlength=len(self.unused)) * self.unused
         found = np.flatnonzero(total)

@@ -6,6 +6,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
+from sparkintake.llm import exact_dedup
 from sparkintake.llm.components import connected_components
 from sparkintake.llm.exact_dedup import duplicate_groups, golomb_decode, golomb_encode
 from sparkintake.llm.near_dedup import _only_marked, near_duplicates
@@ -94,3 +95,13 @@ def test_marked_rows_all_pass_and_few_others_do(spark):
     marks = rows.where("id % 40 = 0").select("id")
     passed = {r.id for r in _only_marked(rows, marks).collect()}
     assert set(range(-10_000, 10_000, 40)) <= passed and len(passed) < 600
+
+
+@pytest.mark.parametrize("large_groups", [1, 4, 10_000])
+def test_frequent_and_rare_texts_get_the_same_groups(texts, monkeypatch, large_groups):
+    monkeypatch.setattr(exact_dedup, "LARGE_GROUPS", large_groups)
+    rows = {i: "often" if i % 2 else f"text {i % 9}" for i in range(60)}
+    rows |= {60: None, 61: "", 62: "once"}
+    found = {r.id: (r.keep_id, r.group_size, r.kept) for r in duplicate_groups(texts(rows)).collect()}
+    same = {i: [j for j in rows if (rows[j] or "") == (rows[i] or "")] for i in rows}
+    assert found == {i: (max(same[i]), len(same[i]), i == max(same[i])) for i in rows}

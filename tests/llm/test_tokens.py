@@ -2,7 +2,7 @@
 
 import random
 import struct
-from collections import defaultdict
+from collections import Counter, defaultdict
 from zlib import crc32
 
 import pyarrow as pa
@@ -84,6 +84,25 @@ def test_neighbours_share_words():
     assert index.ranked(0).tolist() == [2, 3]
 
 
+def test_ranking_equals_bm25_of_every_pair():
+    import numpy as np
+
+    random.seed(4)
+    bags = [Counter(random.choices(range(60), k=random.randint(1, 40))) for _ in range(80)]
+    weights = np.random.default_rng(4).uniform(0.1, 5, packing.TERMS)
+    mean = sum(map(len, bags)) / len(bags)
+    index = packing.Neighbours([np.array(list(b), np.uint16) for b in bags], [np.array(list(b.values()), np.uint8) for b in bags], weights, mean)
+    for i, query in enumerate(bags[:20]):
+        index.unused[i] = False
+        scores = {
+            j: sum(weights[t] * b[t] * (packing.K1 + 1) / (b[t] + packing.K1 * (1 - packing.B + packing.B * b.total() / mean)) for t in query if t in b)
+            for j, b in enumerate(bags) if index.unused[j]
+        }
+        found = index.ranked(i).tolist()
+        assert set(found) == {j for j, score in scores.items() if score}
+        assert np.all(np.diff([scores[j] for j in found]) < 1e-5)
+
+
 def test_an_empty_table_gives_no_pieces(texts):
     assert packing.pack_texts(texts({})).count() == 0
     assert bpe.encode_texts(texts({})).count() == 0
