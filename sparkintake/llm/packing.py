@@ -9,6 +9,7 @@ next window.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -28,6 +29,8 @@ END_ID = 1
 TERMS = 1 << 16
 TAILS_PER_PARTITION = 8192
 SHARD = 12288  # so that a partition somewhat larger than planned is still one shard
+FREQUENT = 8
+SORTED_FIRST = 32
 K1, B = 1.2, 0.75
 PIECE = "id long, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long"
 
@@ -95,19 +98,44 @@ class Neighbours:
         texts = np.repeat(np.arange(len(terms)), sizes)
         length = np.bincount(texts, weights=tf, minlength=len(terms))
         scores = weights[flat] * tf * (K1 + 1) / (tf + K1 * (1 - B + B * length[texts] / mean_terms))
-        order = np.argsort(flat, kind="stable")
+        order = np.argsort(flat.astype(np.uint16), kind="stable")
         self.texts, self.scores = texts[order], scores[order]
         self.bounds = np.searchsorted(flat[order], np.arange(TERMS + 1))
         self.queries = terms
-        self.unused = np.ones(len(terms), bool)
-
-    def ranked(self, text: int) -> np.ndarray:
+        self.unused, self.members = np.ones(len(terms), bool), np.arange(len(terms))
+        # Terms that many texts have: a row of scores for all texts adds up faster than a list of places.
+        listed = np.diff(self.bounds)
+        frequent = np.flatnonzero(listed * FREQUENT > len(terms))
+        self.row = np.full(TERMS, -1)
+        self.row[frequent] = np.arange(len(frequent))
+        self.table = np.zeros((len(frequent), len(terms)), np.float32)
+        at = tb.ragged(self.bounds[frequent], listed[frequent])
+        self.table[np.repeat(np.arange(len(frequent)), listed[frequent]), self.texts[at]] = self.scores[at]
+
+    def _forget_used(self) -> None:
+        """Take used texts out of the index once they are half of it."""
+        left = self.unused[self.members]
+        if 2 * np.count_nonzero(left) > len(left):
+            return
+        kept = left[self.texts]
+        self.bounds = np.append(0, np.cumsum(kept))[self.bounds]
+        self.texts, self.scores = (np.cumsum(left) - 1)[self.texts[kept]], self.scores[kept]
+        self.table, self.members = self.table[:, left], self.members[left]
+
+    def ranked(self, text: int) -> Iterator[int]:
         """Unused texts that share a term with ``text``, best first; ties by position."""
-        terms = self.queries[text].astype(np.int64)
-        at = tb.ragged(self.bounds[terms], self.bounds[terms + 1] - self.bounds[terms])
-        total = np.bincount(self.texts[at], weights=self.scores[at], minlength=len(self.unused)) * self.unused
-        found = np.flatnonzero(total)
-        return found[np.argsort(-total[found], kind="stable")]
+        self._forget_used()
+        members, terms = self.members, self.queries[text].astype(np.int64)
+        rows, rare = self.row[terms], terms[self.row[terms] < 0]
+        at = tb.ragged(self.bounds[rare], self.bounds[rare + 1] - self.bounds[rare])
+        total = np.bincount(self.texts[at], weights=self.scores[at], minlength=len(members)).astype(np.float32)
+        for row in rows[rows >= 0]:
+            total += self.table[row]
+        total *= self.unused[members]
+        # The first ones usually fill the window, so the others are sorted only when asked for.
+        least = np.partition(total, -SORTED_FIRST)[-SORTED_FIRST] if len(total) > SORTED_FIRST else 0
+        for found in (np.flatnonzero((total >= least) & (total > 0)), np.flatnonzero((total < least) & (total > 0))):
+            yield from members[found[np.argsort(-total[found], kind="stable")]].tolist()
 
 
 def _pack(window: int, id_type: str, weights, mean_terms: float):
@@ -140,7 +168,7 @@ def _pack(window: int, id_type: str, weights, mean_terms: float):
                     if following == len(texts):
                         return done
                     chosen = following
-                    ranked = iter(index.ranked(chosen))
+                    ranked = index.ranked(chosen)
                 index.unused[chosen] = False
                 text, start = texts[chosen], 0
                 while start < text["size"]:
@@ -150,7 +178,7 @@ def _pack(window: int, id_type: str, weights, mean_terms: float):
                     if not room:
                         done += close(open_pieces)
                         open_pieces, room = [], window
-                        ranked = iter(index.ranked(chosen)) if start < text["size"] else iter(())
+                        ranked = index.ranked(chosen) if start < text["size"] else iter(())
 
         def batch(pieces):
             return pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in zip(*pieces)], [f.split()[0] for f in PIECE.split(", ")])

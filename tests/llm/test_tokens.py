@@ -81,7 +81,7 @@ def test_neighbours_share_words():
     terms = [np.array(t, np.uint16) for t in ([1, 2, 3], [7, 8], [2, 3, 9], [3])]
     index = packing.Neighbours(terms, [np.ones(len(t), np.uint8) for t in terms], np.ones(packing.TERMS), 2.0)
     index.unused[0] = False
-    assert index.ranked(0).tolist() == [2, 3]
+    assert list(index.ranked(0)) == [2, 3]
 
 
 def test_ranking_equals_bm25_of_every_pair():
@@ -92,13 +92,13 @@ def test_ranking_equals_bm25_of_every_pair():
     weights = np.random.default_rng(4).uniform(0.1, 5, packing.TERMS)
     mean = sum(map(len, bags)) / len(bags)
     index = packing.Neighbours([np.array(list(b), np.uint16) for b in bags], [np.array(list(b.values()), np.uint8) for b in bags], weights, mean)
-    for i, query in enumerate(bags[:20]):
+    for i, query in enumerate(bags[:70]):
         index.unused[i] = False
         scores = {
             j: sum(weights[t] * b[t] * (packing.K1 + 1) / (b[t] + packing.K1 * (1 - packing.B + packing.B * b.total() / mean)) for t in query if t in b)
             for j, b in enumerate(bags) if index.unused[j]
         }
-        found = index.ranked(i).tolist()
+        found = list(index.ranked(i))
         assert set(found) == {j for j, score in scores.items() if score}
         assert np.all(np.diff([scores[j] for j in found]) < 1e-5)
 
