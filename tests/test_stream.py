@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from sparkintake.spec import ColumnSpec, FeedSpec
 from sparkintake.streaming.compaction import merge_batches, read_target
-from sparkintake.streaming.incremental import BatchLoader, run_stream, text_file_stream
+from sparkintake.streaming.incremental import BatchLoader, files_per_batch, run_stream, text_file_stream
 
 # A made-up two-column feed with a header and a trailer per file.
 SPEC = FeedSpec(
@@ -58,6 +58,18 @@ def test_stream_loads_each_file_once_and_gates_per_file(spark, scratch):
     assert rejected.count() == 1 and rejected.first()["failed_columns"] == ["day"]
 
 
+def test_a_backlog_takes_few_batches_however_many_files_wait(spark, scratch):
+    base = os.path.join(scratch, "backlog-" + uuid.uuid4().hex[:8])
+    os.makedirs(f"{base}/in")
+    for n in range(12):
+        _write(f"{base}/in", f"demo_{n}.txt", [])
+    seen = []
+    stream = text_file_stream(spark, f"{base}/in", files_per_batch(12, least=1, batches=3))
+    run_stream(stream, lambda batch, _: seen.append(batch.select("file_path").distinct().count()), f"{base}/ckpt")
+    assert seen == [4, 4, 4]
+    assert files_per_batch(12, least=20) == 20
+
+
 def test_files_that_failed_their_gate_load_once_when_they_pass(spark, scratch):
     base = os.path.join(scratch, "retry-" + uuid.uuid4().hex[:8])
     landing, target, ckpt = f"{base}/in", f"{base}/out", f"{base}/ckpt"
