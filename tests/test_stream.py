@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from sparkintake.spec import ColumnSpec, FeedSpec
-from sparkintake.streaming.compaction import merge_batches, read_target
+from sparkintake.streaming.compaction import _few_files, merge_batches, read_target
 from sparkintake.streaming.incremental import BatchLoader, files_per_batch, run_stream, text_file_stream
 
 # A made-up two-column feed with a header and a trailer per file.
@@ -121,3 +121,9 @@ def test_merged_batches_are_read_once_from_few_files(spark, scratch, monkeypatch
     add(-1)  # files that were tried again
     merge_batches(spark, target, "day", everything=True, rows_per_file=100)
     assert state()[:2] == (420, 420) and 2 <= state()[2] <= 6
+
+
+def test_a_merge_shuffles_its_rows_once(spark):
+    rows = spark.range(100).select("id", (F.col("id") % 2).alias("day"), F.lit("f").alias("source_file"), F.col("id").alias("record_pos"))
+    plan = _few_files(rows, "day", 10)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 1
