@@ -57,3 +57,14 @@ def test_json_arrays_give_one_row_per_element(spark, folder):
     schema = T.StructType.fromDDL("id bigint, who struct<first:string,last:string>, tags array<struct<k:string>>, gone string")
     rows = read_json_arrays(spark, f"{folder}/in", schema).orderBy("element").collect()
     assert [(r.element, r.id, r.who and tuple(r.who), r.tags, r.gone) for r in rows] == [(1, 1, ("A\u00e9", None), [], None), (2, 2, None, None, None)]
+
+
+def test_a_file_that_arrives_during_a_load_waits_for_the_next(spark, tmp_path):
+    folder = tmp_path / "in"
+    folder.mkdir()
+    (folder / "a.txt").write_text("one\n")
+    landing = FileLanding(spark, str(folder), str(tmp_path))
+    assert landing.table("landed_lines").count() == 1
+    (folder / "b.txt").write_text("two\n")
+    assert [r.file_path for r in landing.all_files().collect()] == ["/a.txt"]
+    assert landing.table("landed_lines").count() == 1
