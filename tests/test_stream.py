@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from sparkintake.spec import ColumnSpec, FeedSpec
 from sparkintake.streaming.compaction import _few_files, merge_batches, read_target
-from sparkintake.streaming.incremental import BatchLoader, files_per_batch, run_stream, text_file_stream
+from sparkintake.streaming.incremental import LISTING_TASKS, BatchLoader, files_per_batch, run_stream, text_file_stream
 
 # A made-up two-column feed with a header and a trailer per file.
 SPEC = FeedSpec(
@@ -70,6 +70,22 @@ def test_a_backlog_takes_few_batches_however_many_files_wait(spark, scratch):
     assert files_per_batch(12, least=20) == 20
 
 
+def test_many_folders_are_listed_in_few_tasks(spark, scratch):
+    base = os.path.join(scratch, "folders-" + uuid.uuid4().hex[:8])
+    for n in range(40):
+        os.makedirs(f"{base}/in/day={n}")
+        _write(f"{base}/in/day={n}", f"demo_{n}.txt", [])
+    tracker, usual, seen = spark.sparkContext.statusTracker(), spark.conf.get(LISTING_TASKS), []
+    before = set(tracker.getJobIdsForGroup(None))
+    stream = text_file_stream(spark, f"{base}/in")
+    listings = [tracker.getStageInfo(s).numTasks for j in set(tracker.getJobIdsForGroup(None)) - before for s in tracker.getJobInfo(j).stageIds]
+    run_stream(stream, lambda batch, _: seen.append((batch.count(), batch.sparkSession.conf.get(LISTING_TASKS))), f"{base}/ckpt")
+    few = 4 * spark.sparkContext.defaultParallelism
+    assert listings and max(listings) <= few < 40
+    assert seen == [(80, str(few))]
+    assert spark.conf.get(LISTING_TASKS) == usual
+
+
 def test_files_that_failed_their_gate_load_once_when_they_pass(spark, scratch):
     base = os.path.join(scratch, "retry-" + uuid.uuid4().hex[:8])
     landing, target, ckpt = f"{base}/in", f"{base}/out", f"{base}/ckpt"
