@@ -5,7 +5,7 @@ and get corpus counts back.  Counts of word pairs are quantised to powers of two
 and kept in a Bloom filter that holds a pair once for every level it reaches, so
 a few membership probes read a count back.  The filter is written as a table while
 learning and grows with the corpus.  For scoring it is broadcast; one that is too
-large for that stays in parts, and the blocks send their pairs there.
+large for that is probed part by part, for the pairs that the blocks sent there.
 """
 
 from __future__ import annotations
@@ -103,24 +103,26 @@ def _tokens(row: dict) -> np.ndarray:
     return np.frombuffer(row["words"], np.uint64)[np.frombuffer(row["tokens"], np.uint32)]
 
 
-def _pair_messages(width: int, owner_bits: int, learned: bool):
-    """The distinct word pairs of each block, or of its learning texts, compressed and cut by owner.
+def _pair_messages(width: int, owner_bits: int):
+    """The distinct word pairs of each block, compressed and cut by owner.
 
-    ``other`` has the places and counts of the pairs that do not occur just once.
+    ``seen`` has a bit for each pair, set where the block's learning texts have it; ``other``
+    has the places and counts of those that occur there more than once.
     """
 
     def run(stream):
         for batch in stream:
             for row in batch.to_pylist():
-                pairs = _pairs(_tokens(row), width)
-                if learned:
-                    pairs = pairs[np.repeat(np.frombuffer(row["learn"], bool), np.frombuffer(row["sizes"], np.uint32))]
-                pairs, counts = np.unique(pairs, return_counts=True)
+                learn = np.repeat(np.frombuffer(row["learn"], bool), np.frombuffer(row["sizes"], np.uint32))
+                marked = np.sort(_pairs(_tokens(row), width) << np.uint64(1) | learn)  # the last bit tells whether it is learned
+                firsts = np.flatnonzero(np.append(True, np.diff(marked >> np.uint64(1)) != 0))
+                pairs, counts = marked[firsts] >> np.uint64(1), np.add.reduceat(marked & np.uint64(1), firsts)
                 for owner, part, low in _by_owner(pairs, width, owner_bits):
-                    other = np.flatnonzero(counts[part] != 1)
+                    other = np.flatnonzero(counts[part] > 1)
                     yield pa.RecordBatch.from_pydict({
                         "owner": pa.array([owner], pa.int64()), "block": pa.array([row["block"]], pa.int64()), "n": pa.array([part.stop - part.start], pa.int64()),
                         "code": [golomb_encode(pairs[part] - low, 1 << (width - owner_bits))],
+                        "seen": [np.packbits(counts[part] > 0).tobytes()],
                         "other": [np.stack([other, counts[part][other]]).astype(np.uint32).tobytes()],
                     })
 
@@ -170,16 +172,20 @@ class PairFilter:
 
 
 def _filter_part(messages: pd.DataFrame) -> pd.DataFrame:
-    """Enter the learned pairs of one owner into its part of the filter."""
+    """Enter the learned pairs of one owner into its part of the filter; what the blocks sent stays beside it."""
     counted = []
-    for n, other in zip(messages["n"], messages["other"]):
-        counts = np.ones(n, np.int64)
+    for n, seen, other in zip(messages["n"], messages["seen"], messages["other"]):
+        counts = np.unpackbits(np.frombuffer(seen, np.uint8), count=n).astype(np.int64)
         at, values = np.frombuffer(other, np.uint32).reshape(2, -1)
         counts[at] = values
         counted.append(counts)
     pairs, entry = np.unique(np.concatenate([golomb_decode(c, n) for c, n in zip(messages["code"], messages["n"])]), return_inverse=True)
-    part = PairFilter(pairs, np.bincount(entry, weights=np.concatenate(counted)).astype(np.int64))
-    return pd.DataFrame({"owner": messages["owner"].iloc[:1], "levels": part.levels, "bits": [part.bits.tobytes()]})
+    counts = np.bincount(entry, weights=np.concatenate(counted)).astype(np.int64)
+    part = PairFilter(pairs[counts > 0], counts[counts > 0])
+    return pd.DataFrame({
+        "owner": messages["owner"].iloc[:1], "levels": part.levels, "bits": [part.bits.tobytes()],
+        "blocks": [messages["block"].tolist()], "sizes": [messages["n"].tolist()], "codes": [messages["code"].tolist()],
+    })
 
 
 def _probe_broadcast(width: int, owner_bits: int, parts):
@@ -198,25 +204,29 @@ def _probe_broadcast(width: int, owner_bits: int, parts):
     return run
 
 
-def _probe_part(asked: pd.DataFrame, part: pd.DataFrame) -> pd.DataFrame:
-    """Look up the pairs that the blocks sent to one owner in its part of the filter."""
-    known = PairFilter.load(part["bits"].iloc[0], int(part["levels"].iloc[0])) if len(part) else PairFilter(np.empty(0, np.uint64), np.empty(0, np.int64))
-    reached = [known.reached(golomb_decode(c, n)).tobytes() for c, n in zip(asked["code"], asked["n"])]
-    return pd.DataFrame({"block": asked["block"], "owner": asked["owner"], "counts": reached})
+def _probe_parts(stream):
+    """Look up the pairs that the blocks sent to each owner in its part of the filter."""
+    for batch in stream:
+        for at in range(len(batch)):
+            row = batch.slice(at, 1).to_pylist()[0]
+            known = PairFilter.load(row["bits"], row["levels"])
+            for block, n, code in zip(row["blocks"], row["sizes"], row["codes"]):
+                reached = known.reached(golomb_decode(code, n)).tobytes()
+                yield pa.RecordBatch.from_arrays([pa.array([block]), pa.array([row["owner"]]), pa.array([reached])], ["block", "owner", "counts"])
 
 
 def _pair_levels(blocks: DataFrame, tokens: int) -> tuple[DataFrame, int]:
     """Learn the filter, then read back what each block's pairs reach; also the width of their hashes."""
     width, owner_bits = min(60, ceil(log2(tokens + 2)) + 10), ceil(log2(tokens / WORDS_PER_OWNER + 1))
-    rows, message = blocks.select("block", "words", "tokens", "learn", "sizes"), "owner long, block long, n long, code binary, other binary"
-    learned = rows.mapInArrow(_pair_messages(width, owner_bits, True), message).drop("block")
-    filters = keep(learned.groupBy("owner").applyInPandas(_filter_part, "owner long, levels long, bits binary"), "pair-filter")
+    rows = blocks.select("block", "words", "tokens", "learn", "sizes")
+    sent = rows.mapInArrow(_pair_messages(width, owner_bits), "owner long, block long, n long, code binary, seen binary, other binary")
+    part = "owner long, levels long, bits binary, blocks array<long>, sizes array<long>, codes array<binary>"
+    filters = keep(sent.groupBy("owner").applyInPandas(_filter_part, part), "pair-filter")
     answer = "block long, owner long, counts binary"
     if (filters.agg(F.sum(F.octet_length("bits").cast("long"))).first()[0] or 0) <= FILTER_BYTES:
-        parts = blocks.sparkSession.sparkContext.broadcast({r["owner"]: PairFilter.load(r["bits"], r["levels"]) for r in filters.collect()})
+        parts = blocks.sparkSession.sparkContext.broadcast({r["owner"]: PairFilter.load(r["bits"], r["levels"]) for r in filters.select("owner", "levels", "bits").collect()})
         return rows.mapInArrow(_probe_broadcast(width, owner_bits, parts), answer), width
-    asked = rows.mapInArrow(_pair_messages(width, owner_bits, False), message).drop("other")
-    return asked.groupBy("owner").cogroup(filters.groupBy("owner")).applyInPandas(_probe_part, answer), width
+    return filters.mapInArrow(_probe_parts, answer), width
 
 
 def score_texts(docs: DataFrame, weight: float = PAIR_WEIGHT) -> DataFrame:

@@ -105,6 +105,16 @@ def test_scores_mix_in_the_counts_of_pairs(spark, monkeypatch, words_per_owner,
     assert right >= 36  # the filter may take a few unseen pairs for seen ones
 
 
+def test_blocks_send_their_pairs_once_for_a_filter_in_parts(spark, monkeypatch):
+    sent, send = [], ngram_scores._pair_messages
+    monkeypatch.setattr(ngram_scores, "FILTER_BYTES", 0)
+    monkeypatch.setattr(ngram_scores, "_pair_messages", lambda *a: sent.append(a) or send(*a))
+    rows = [(1, "a b a b", True), (2, "a b c", False), (3, "c d", False)]
+    found = {r.id: r for r in score_texts(spark.createDataFrame(rows, "id long, text string, learn boolean")).collect()}
+    assert len(sent) == 1
+    assert found[1].score > found[1].base_score and found[3].score < found[3].base_score
+
+
 def test_quality_counts(texts):
     text = "the a b c a b c x\n the a b c a b c x \nthe a b c a b c x\n##\n\n"
     found = {r.id: r for r in judge_quality(texts({1: text, 2: None, 3: "of the people and " + " ".join(f"word{i}" for i in range(60)), 4: " \n"})).collect()}
